@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcover import config
 from cellcover.operators import counters as C
+from cellcover.operators import manifest as M
 from cellcover.operators import reports as R
 from cellcover.operators import samples as S
 from cellcover.plans.context import as_date, latest_day
@@ -193,3 +195,80 @@ def district_opponent_cells(spark: SparkSession, folder: str, day=None) -> DataF
 
 def district_base_join(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return R.district_base_join(_daily(spark, folder, day), _inventory(spark, folder))
+
+
+# -- landing listing and ledger --------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mr_landing")
+
+
+def _sources(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mr_sources")
+
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mr_ledger")
+
+
+def _run_hour(landing: DataFrame, hour=None) -> dt.datetime:
+    return M.hour_value(hour) if hour is not None else M.latest_file_hour(landing)
+
+
+def source_config_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return M.source_config_scan(_sources(spark, folder))
+
+
+def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return M.manifest_scan(_landing(spark, folder))
+
+
+def filename_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return M.filename_metadata(_landing(spark, folder))
+
+
+def valid_file_filter(spark: SparkSession, folder: str, hour=None) -> DataFrame:
+    landing = _landing(spark, folder)
+    return M.valid_file_filter(landing, _sources(spark, folder), _run_hour(landing, hour))
+
+
+def vendor_route(spark: SparkSession, folder: str) -> DataFrame:
+    return M.vendor_route(_landing(spark, folder))
+
+
+def source_filter(spark: SparkSession, folder: str, source_ids=None) -> DataFrame:
+    """Listing rows of the given sources; by default the configured ones."""
+    if source_ids is None:
+        rows = M.resolve_sources(_sources(spark, folder)).select("nid").collect()
+        source_ids = [r["nid"] for r in rows]
+    return M.source_filter(_landing(spark, folder), source_ids)
+
+
+def source_hour_plan(spark: SparkSession, folder: str, hours=None) -> DataFrame:
+    """Sources x hours; by default the four hours ending at the latest file hour."""
+    if hours is None:
+        h = M.latest_file_hour(_landing(spark, folder))
+        hours = [h - dt.timedelta(hours=i) for i in range(4)]
+    return M.source_hour_plan(spark, _sources(spark, folder), [M.hour_value(h) for h in hours])
+
+
+def new_file_anti_join(spark: SparkSession, folder: str) -> DataFrame:
+    return M.new_file_anti_join(_landing(spark, folder), _ledger(spark, folder))
+
+
+def lookback_filter(spark: SparkSession, folder: str, as_of=None, hours: int = 4) -> DataFrame:
+    landing = _landing(spark, folder)
+    return M.lookback_filter(landing, _run_hour(landing, as_of), hours)
+
+
+def ledger_state(spark: SparkSession, folder: str) -> DataFrame:
+    return M.ledger_state(_ledger(spark, folder))
+
+
+def backfill_scan(spark: SparkSession, folder: str, vendors=None, dates=None) -> DataFrame:
+    """Listed MRO files of chosen vendors and dates; by default every known
+    vendor on the first listed day."""
+    landing = _landing(spark, folder)
+    vendors = list(config.VENDOR_LAYOUTS) if vendors is None else vendors
+    dates = [M.first_listed_day(landing)] if dates is None else dates
+    return M.backfill_scan(landing, _sources(spark, folder), vendors, dates)

@@ -58,6 +58,9 @@ def assert_same(df, folder: str, sql: str):
     assert list(df.columns) == cols, (df.columns, cols)
     got = bag(df.collect())
     want = bag(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, (i, g, w)
+    if got != want:
+        from collections import Counter
+
+        extra = list((Counter(got) - Counter(want)).elements())[:5]
+        missing = list((Counter(want) - Counter(got)).elements())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; unexpected {extra}; missing {missing}")
