@@ -13,11 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cellcover import config
+from cellcover.operators import assemble as P
 from cellcover.operators import counters as C
+from cellcover.operators import geo as G
 from cellcover.operators import manifest as M
 from cellcover.operators import reports as R
+from cellcover.operators import rollups as U
 from cellcover.operators import samples as S
 from cellcover.plans.context import as_date, latest_day
+from cellcover.sources import archives as A
+from cellcover.sources import mro_xml as X
 from cellcover.sources.tables import read_table
 
 
@@ -272,3 +277,87 @@ def backfill_scan(spark: SparkSession, folder: str, vendors=None, dates=None) ->
     vendors = list(config.VENDOR_LAYOUTS) if vendors is None else vendors
     dates = [M.first_listed_day(landing)] if dates is None else dates
     return M.backfill_scan(landing, _sources(spark, folder), vendors, dates)
+
+
+# -- location and grid -------------------------------------------------------
+
+def _geo_inputs(spark: SparkSession, folder: str):
+    return _samples(spark, folder), read_table(spark, folder, "site_positions"), read_table(spark, folder, "sector_azimuths")
+
+
+def site_azimuth_join(spark: SparkSession, folder: str) -> DataFrame:
+    return G.site_azimuth_join(*_geo_inputs(spark, folder)).drop("serving")
+
+
+def ta_aoa_locate(spark: SparkSession, folder: str, jitter: bool = False, seed: int = 0) -> DataFrame:
+    return G.ta_aoa_locate(*_geo_inputs(spark, folder), jitter=jitter, seed=seed)
+
+
+def _origin(spark: SparkSession, folder: str, origin):
+    return origin if origin is not None else G.site_origin(read_table(spark, folder, "site_positions"))
+
+
+def grid_bin(spark: SparkSession, folder: str, origin=None, size: float = 100.0) -> DataFrame:
+    located = G.locate(G.site_azimuth_join(*_geo_inputs(spark, folder)))
+    return G.grid_bin(located, _origin(spark, folder, origin), size)
+
+
+def grid_coverage_map(spark: SparkSession, folder: str, origin=None, size: float = 100.0) -> DataFrame:
+    located = G.locate(G.site_azimuth_join(*_geo_inputs(spark, folder)))
+    return G.grid_coverage_map(located, _origin(spark, folder, origin), size)
+
+
+# -- rollups from samples ----------------------------------------------------
+
+def neighbour_rollup(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    return U.neighbour_rollup(_samples(spark, folder), grain)
+
+
+def top_neighbours(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return U.top_neighbours(_samples(spark, folder), k)
+
+
+def sample_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return U.sample_daily_rollup(_samples(spark, folder))
+
+
+# -- archives ----------------------------------------------------------------
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mr_archives")
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return A.bundle_expand(_archives(spark, folder))
+
+
+def bundle_expand(spark: SparkSession, folder: str) -> DataFrame:
+    return _documents(spark, folder)
+
+
+def single_file_read(spark: SparkSession, folder: str) -> DataFrame:
+    return A.single_file_read(_archives(spark, folder))
+
+
+def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return P.corrupt_quarantine(_archives(spark, folder))
+
+
+def report_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return X.report_scan(_documents(spark, folder))
+
+
+def header_bind(spark: SparkSession, folder: str) -> DataFrame:
+    return X.header_bind(_documents(spark, folder))
+
+
+def block_classify(spark: SparkSession, folder: str) -> DataFrame:
+    return X.block_classify(_documents(spark, folder))
+
+
+def sample_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    return P.sample_assemble(_documents(spark, folder))
+
+
+def secondary_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return P.secondary_merge(_documents(spark, folder))
