@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellcover import config
 from cellcover.operators import assemble as P
@@ -20,7 +21,8 @@ from cellcover.operators import manifest as M
 from cellcover.operators import reports as R
 from cellcover.operators import rollups as U
 from cellcover.operators import samples as S
-from cellcover.plans.context import as_date, latest_day
+from cellcover.plans import flows as FL
+from cellcover.plans.context import as_date, latest_day, work_dir
 from cellcover.sources import archives as A
 from cellcover.sources import mro_xml as X
 from cellcover.sources.tables import read_table
@@ -361,3 +363,62 @@ def sample_assemble(spark: SparkSession, folder: str) -> DataFrame:
 
 def secondary_merge(spark: SparkSession, folder: str) -> DataFrame:
     return P.secondary_merge(_documents(spark, folder))
+
+
+# -- end-to-end flows and sinks ---------------------------------------------------
+
+def archive_to_counters(spark: SparkSession, folder: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Archives to samples, counter tables, serving detail and quarantine."""
+    out = out or work_dir(spark, "archive_to_counters")
+    return FL.archive_to_counters(
+        _archives(spark, folder), read_table(spark, folder, "enb_watchlist"), out,
+        as_date(as_of) if as_of is not None else None,
+    )
+
+
+def counter_csv_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return FL.counter_csv_write(_samples(spark, folder), out or work_dir(spark, "sccounter_csv"))
+
+
+def counter_file_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "cmpcounter_load")
+    return FL.counter_file_load(_counters(spark, folder), out + "/files", out + "/table")
+
+
+def daily_report_build(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
+    counters = _counters(spark, folder)
+    return FL.daily_report_build(
+        counters, _inventory(spark, folder), report_day(counters, day), out or work_dir(spark, "daily_report")
+    )
+
+
+def report_export(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
+    counters = _counters(spark, folder)
+    return FL.report_export(counters, report_day(counters, day), out or work_dir(spark, "report_export"))
+
+
+def hourly_discovery(spark: SparkSession, folder: str, as_of=None, ledger_path: str | None = None) -> DataFrame:
+    """This hour's new files, recorded as sent in the ledger (by default a
+    fresh ledger extension in the work folder)."""
+    landing = _landing(spark, folder)
+    ledger_path = ledger_path or work_dir(spark, "ledger")
+    return FL.hourly_discovery(landing, _sources(spark, folder), _ledger(spark, folder), ledger_path,
+                               _run_hour(landing, as_of))
+
+
+def ledger_append(spark: SparkSession, folder: str, sent_at=None, ledger_path: str | None = None) -> DataFrame:
+    landing = _landing(spark, folder)
+    sent_at = M.hour_value(sent_at) if sent_at is not None else M.latest_listing(landing)
+    return FL.ledger_append(landing, _ledger(spark, folder), ledger_path or work_dir(spark, "ledger"), sent_at)
+
+
+def late_backfill(spark: SparkSession, folder: str, days=None, out: str | None = None) -> DataFrame:
+    """Rebuild the daily rollup of chosen days from every archive whose
+    documents start on them; by default the earliest day of the archives."""
+    out = out or work_dir(spark, "late_backfill")
+    archives = _archives(spark, folder)
+    if days is None:
+        docs = X.parse_documents(A.bundle_expand(archives))
+        days = [docs.agg(F.min(F.to_date("starttime")).alias("d")).first()["d"]]
+    days = [as_date(d) for d in days]
+    return FL.late_backfill(archives, days, out, out + "/ledger", M.latest_listing(_landing(spark, folder)))
