@@ -24,6 +24,7 @@ from cellcover.operators import samples as S
 from cellcover.plans import flows as FL
 from cellcover.plans.context import as_date, latest_day, work_dir
 from cellcover.sources import archives as A
+from cellcover.streaming import ingest as ST
 from cellcover.sources import mro_xml as X
 from cellcover.sources.tables import read_table
 
@@ -422,3 +423,24 @@ def late_backfill(spark: SparkSession, folder: str, days=None, out: str | None =
         days = [docs.agg(F.min(F.to_date("starttime")).alias("d")).first()["d"]]
     days = [as_date(d) for d in days]
     return FL.late_backfill(archives, days, out, out + "/ledger", M.latest_listing(_landing(spark, folder)))
+
+
+# -- streams -------------------------------------------------------------------------
+
+def incremental_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the archive stream until every landed archive is processed; return
+    the per-file serving counters it keeps."""
+    out = out or work_dir(spark, "incremental_ingest")
+    q = ST.start_incremental_ingest(ST.archive_stream(spark, folder, "mr_archives.parquet", 1), out)
+    q.awaitTermination()
+    return ST.read_ingested(spark, out)
+
+
+def tumbling_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the sample stream to the end; return the daily serving totals."""
+    from cellcover import schemas
+
+    out = out or work_dir(spark, "tumbling_rollup")
+    q = ST.start_tumbling_rollup(ST.sample_stream(spark, folder, schemas.SAMPLES, "mr_samples.parquet", 1), out)
+    q.awaitTermination()
+    return ST.read_rollup(spark, out)
