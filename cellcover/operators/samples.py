@@ -142,3 +142,52 @@ def neighbour_detail(samples: DataFrame) -> DataFrame:
         F.col("n.gsm_bcc").alias("gsmncellbcc"),
         F.col("n.gsm_rssi").alias("gsmncellcarrierrssi"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in plain SQL (DuckDB dialect) over the stored
+# samples table.
+
+_DEDUP_CTE = "s AS (" + SAMPLE_DEDUP_SQL + ")"
+
+RSRP_DECODE_SQL = "WITH " + _DEDUP_CTE + """
+SELECT file_id, ue_id, ts, eci, CASE WHEN serving.rsrp <> 141 THEN serving.rsrp - 141 END AS sc,
+       list_transform(neighbours, lambda n: CASE WHEN n.rsrp <> 141 THEN n.rsrp - 141 END) AS nc
+FROM s
+"""
+
+MAX_GSM_RSSI_SQL = "WITH " + _DEDUP_CTE + """
+SELECT file_id, ue_id, ts, eci,
+       list_max(list_filter(list_transform(neighbours, lambda n: n.gsm_rssi), lambda x: x >= 0)) AS maxgsmrssi
+FROM s
+"""
+
+RETENTION_FILTER_SQL = """
+SELECT file_id, ue_id, ts, eci, object_pos, CAST(starttime AS DATE) + 93 AS dw_end_date FROM mr_samples
+"""
+
+WATCHLIST_SEMI_JOIN_SQL = """
+SELECT file_id, enbid, eci, ue_id, ts, object_pos FROM mr_samples
+WHERE enbid IN (SELECT enbid FROM enb_watchlist)
+"""
+
+SERVING_DETAIL_SQL = "WITH " + _DEDUP_CTE + """
+SELECT CAST(starttime AS DATE) + 93 AS dw_end_date, ts AS timestamp, ue_id AS mmeues1apid,
+       enbid AS enodebid, eci AS id,
+       list_max(list_filter(list_transform(neighbours, lambda n: n.gsm_rssi), lambda x: x >= 0)) AS maxgsmrssi,
+       serving.rsrp AS ltescrsrp, serving.rsrq AS ltescrsrq, serving.tadv AS ltesctadv,
+       serving.aoa AS ltescaoa, serving.phr AS ltescphr, serving.sinr_ul AS ltescsinrul,
+       serving.ri1 AS ltescri1, serving.ri2 AS ltescri2, serving.ri4 AS ltescri4, serving.ri8 AS ltescri8,
+       serving.plr_ul_qci1 AS ltescplrulqci1, serving.plr_dl_qci1 AS ltescplrdlqci1
+FROM s WHERE enbid IN (SELECT enbid FROM enb_watchlist)
+"""
+
+NEIGHBOUR_DETAIL_SQL = "WITH " + _DEDUP_CTE + """,
+n AS (SELECT starttime AS st, ts, ue_id, enbid, eci, unnest(neighbours) AS n FROM s)
+SELECT CAST(st AS DATE) + 93 AS dw_end_date, ts AS starttime, ue_id AS mmeues1apid, enbid AS enodebid,
+       eci AS id, n.earfcn AS ltencearfcn, n.pci AS ltencpci, n.rsrp AS ltencrsrp, n.gsm_bcch AS gsmncellbcch,
+       n.gsm_ncc AS gsmncellncc, n.gsm_bcc AS gsmncellbcc, n.gsm_rssi AS gsmncellcarrierrssi
+FROM n
+"""
+
+DIMENSION_SCAN_SQL = "SELECT DISTINCT enbid FROM enb_watchlist"

@@ -232,3 +232,21 @@ def late_backfill(
     manifest.ledger_rows(rows, replayed_at).write.mode("append").parquet(ledger_path)
     result = spark.read.schema(schemas.CMPCOUNTER + ", day date").parquet(table)
     return result.where(F.col("day").isin(days)).drop("day")
+
+
+# ---------------------------------------------------------------------------
+# What the flows return, stated in plain SQL (DuckDB dialect) over the stored
+# tables, for the flows that start from stored tables.
+
+COUNTER_CSV_WRITE_SQL = (
+    "SELECT " + ", ".join(schemas.SCCOUNTER_COLUMNS) + " FROM (" + counters.SERVING_COUNTERS_SQL + ")"
+)
+
+COUNTER_FILE_LOAD_SQL = "SELECT " + ", ".join(schemas.CMPCOUNTER_COLUMNS) + " FROM cell_counters"
+
+REPORT_EXPORT_SQL = (
+    "SELECT starttime, enbid, eci, rsrp_count_cmcc, rsrp_weak_cmcc, rsrp_count_chun, rsrp_count_chte FROM ("
+    + reports.DAILY_ROLLUP_SQL + ")"
+)
+
+DAILY_REPORT_BUILD_SQL = reports.CELL_KPIS_SQL
