@@ -17,24 +17,22 @@ from pyspark.sql import functions as F
 
 from cellcover import config
 from cellcover.functions import radio
-from cellcover.operators.samples import SAMPLE_KEY, sample_dedup, with_best_levels
+from cellcover.operators.samples import SAMPLE_KEY, best_levels, sample_dedup, with_win, zipped_neighbours
 
 FILE_CELL = ("file_id", "eci")
 
 
-def _dedup(samples: DataFrame) -> DataFrame:
-    return sample_dedup(
-        samples, ["file_id", "ue_id", "ts", "eci", "starttime", "enbid", "serving", "neighbours"]
-    )
+def _file_cols(**extra: F.Column) -> dict[str, F.Column]:
+    return {"starttime": F.col("starttime"), "enbid": F.col("enbid"), **extra}
+
+
+def _overlap() -> F.Column:
+    return radio.overlap_flag(radio.sc_dbm(), zipped_neighbours("rsrp"))
 
 
 def serving_counters(samples: DataFrame) -> DataFrame:
     """Per file and serving cell: samples, covered, weak, level sum, overlap."""
-    s = _dedup(samples).select(
-        "file_id", "eci", "starttime", "enbid",
-        radio.sc_dbm().alias("sc"),
-        radio.overlap_flag(radio.sc_dbm(), F.col("neighbours")).alias("overlap"),
-    )
+    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), overlap=_overlap()))
     agg = s.groupBy(*FILE_CELL).agg(
         F.min("starttime").alias("starttime"),
         F.min("enbid").alias("enodebid"),
@@ -60,16 +58,15 @@ def serving_counters(samples: DataFrame) -> DataFrame:
 
 def overlap_coverage(samples: DataFrame) -> DataFrame:
     """Per file and cell: samples and samples with more than 3 close neighbours."""
-    s = _dedup(samples).select(
-        "file_id", "eci", radio.overlap_flag(radio.sc_dbm(), F.col("neighbours")).alias("overlap")
-    )
+    s = sample_dedup(samples, {"overlap": _overlap()})
     return s.groupBy(*FILE_CELL).agg(
         F.count(F.lit(1)).alias("samples"), radio.count_true(F.col("overlap")).cast("long").alias("overlap")
     )
 
 
 def _neighbour_rows(samples: DataFrame) -> DataFrame:
-    s = _dedup(samples)
+    s = sample_dedup(samples, _file_cols(serving=F.struct(F.col("serving.rsrp").alias("rsrp")),
+                                          neighbours=zipped_neighbours("rsrp", "earfcn", "pci")))
     return s.select(
         "file_id", "eci", "starttime", "enbid",
         radio.sc_dbm().alias("sc"),
@@ -151,9 +148,8 @@ def frequency_coverage(samples: DataFrame) -> DataFrame:
     array functions, so there is a single shuffle (on file, cell, frequency)
     after deduplication. A NULL EARFCN is a frequency of its own.
     """
-    s = _dedup(samples).select(
-        "file_id", "eci", "starttime", "enbid", radio.sc_dbm().alias("sc"), "neighbours"
-    ).where(F.col("sc").isNotNull())
+    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), neighbours=zipped_neighbours("rsrp", "earfcn")))
+    s = s.where(F.col("sc").isNotNull())
     present = F.filter(
         F.transform(F.col("neighbours"), lambda n: F.struct(n["earfcn"].alias("earfcn"), radio.decode_rsrp(n["rsrp"]).alias("nc"))),
         lambda x: x["nc"].isNotNull(),
@@ -190,6 +186,12 @@ def _earfcn_entry(earfcn) -> F.Column:
     return F.when(earfcn.isNotNull(), F.struct(key.alias("op"), earfcn.alias("earfcn")))
 
 
+def _sample_entries() -> F.Column:
+    """Distinct (operator key, EARFCN) pairs of one sample's neighbour rows."""
+    e = F.filter(F.col("neighbours.earfcn"), lambda x: x.isNotNull())
+    return F.array_distinct(F.transform(e, _earfcn_entry))
+
+
 def format_earfcn_sets(entries) -> F.Column:
     """JSON object of operator key to ascending distinct EARFCNs.
 
@@ -209,9 +211,9 @@ def format_earfcn_sets(entries) -> F.Column:
 
 def earfcn_sets(samples: DataFrame) -> DataFrame:
     """Per file and cell, the distinct neighbour EARFCNs grouped by operator."""
-    s = sample_dedup(samples, ["file_id", "ue_id", "ts", "eci", "neighbours"])
-    r = s.select("file_id", "eci", F.explode("neighbours").alias("n")).where(F.col("n.earfcn").isNotNull())
-    agg = r.groupBy(*FILE_CELL).agg(F.collect_set(_earfcn_entry(F.col("n.earfcn"))).alias("e"))
+    s = sample_dedup(samples, {"e": _sample_entries()})
+    r = s.select("file_id", "eci", F.explode("e").alias("x"))
+    agg = r.groupBy(*FILE_CELL).agg(F.collect_set("x").alias("e"))
     return agg.select("file_id", "eci", format_earfcn_sets(F.col("e")).alias("arfcn_str"))
 
 
@@ -223,10 +225,10 @@ def competitor_counters(samples: DataFrame) -> DataFrame:
     neighbour rows (kept once when it has none); sample-level measures are
     taken from the first row only, while the EARFCN set uses every row.
     """
-    s = with_best_levels(_dedup(samples))
+    s = with_win(sample_dedup(samples, _file_cols(**best_levels(), e=_sample_entries())))
     r = s.select(
         "file_id", "eci", "starttime", "enbid", "sc", "own", "chun", "chte", "win",
-        F.posexplode_outer("neighbours").alias("pos", "n"),
+        F.posexplode_outer("e").alias("pos", "x"),
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
 
@@ -251,7 +253,7 @@ def competitor_counters(samples: DataFrame) -> DataFrame:
         F.sum(on_first(F.when(win, own))).cast("double").alias("rsrp_avg_inter_cmcc_nume"),
         radio.count_true(first & win).cast("double").alias("rsrp_count_inter_cmcc"),
         radio.count_true(first & win & (own < config.WEAK_DBM)).cast("double").alias("rsrp_weak_inter_cmcc"),
-        F.collect_set(_earfcn_entry(F.col("n.earfcn"))).alias("e"),
+        F.collect_set("x").alias("e"),
         F.sum(on_first(own)).cast("double").alias("rsrp_maxavg_cmcc"),
     )
     return agg.select(
@@ -271,16 +273,14 @@ def competitor_counters_corrected(samples: DataFrame) -> DataFrame:
     Plain maxima (a missing level is skipped, not a reset), an absent
     competitor loses, and counts of nothing are 0 rather than NULL.
     """
-    s = _dedup(samples)
-    nb = F.col("neighbours")
+    nb = zipped_neighbours("rsrp", "earfcn")
     sc = radio.sc_dbm()
-    s = s.select(
-        "file_id", "eci",
-        sc.alias("sc"),
-        F.greatest(sc, radio.plain_best(nb, 0)).alias("own"),
-        radio.plain_best(nb, 1).alias("chun"),
-        radio.plain_best(nb, 2).alias("chte"),
-    )
+    s = sample_dedup(samples, {
+        "sc": sc,
+        "own": F.greatest(sc, radio.plain_best(nb, 0)),
+        "chun": radio.plain_best(nb, 1),
+        "chte": radio.plain_best(nb, 2),
+    })
     own, chun, chte = F.col("own"), F.col("chun"), F.col("chte")
     win = own.isNotNull() & (chun.isNull() | (own > chun)) & (chte.isNull() | (own > chte))
     s = s.withColumn("win", win)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcover.functions import radio
@@ -18,22 +18,42 @@ from cellcover.functions import radio
 SAMPLE_KEY = ("file_id", "ue_id", "ts", "eci")
 
 
-def sample_dedup(samples: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+def sample_dedup(samples: DataFrame, columns=None) -> DataFrame:
     """First sample per key within each file (lowest object position).
 
-    Implemented as a hash aggregate with ``min_by`` so that repeated keys and
-    loaded-twice files are combined map-side before the shuffle; a hot key is
-    never gathered raw in one task. Pass ``columns`` to carry only what the
-    caller needs (nested Parquet pruning then reads only those fields).
+    ``columns`` lists what to carry: column names, or ``{name: Column}`` for
+    values computed from the row. Any function of a single row may be
+    computed before deduplication, so callers pass only the few derived
+    values they need: the shuffle then carries small rows, and the Parquet
+    scan reads only the nested fields those values use.
+
+    Implemented as an aggregate with ``min_by`` keyed by the sample key, so
+    repeated keys and loaded-twice files are combined map-side before the
+    shuffle; a hot key is never gathered raw in one task.
     """
-    cols = list(columns) if columns is not None else [c for c in samples.columns]
-    rest = [c for c in cols if c not in SAMPLE_KEY and c != "object_pos"]
-    carried = F.struct(*[F.col(c) for c in rest + ["object_pos"]])
+    if columns is None:
+        columns = list(samples.columns)
+    if isinstance(columns, dict):
+        named = dict(columns)
+    else:
+        named = {c: F.col(c) for c in columns}
+    named.pop("object_pos", None)
+    payload = {k: v for k, v in named.items() if k not in SAMPLE_KEY}
+    carried = F.struct(*[v.alias(k) for k, v in payload.items()], F.col("object_pos").alias("object_pos"))
     out = samples.groupBy(*SAMPLE_KEY).agg(F.min_by(carried, F.col("object_pos")).alias("_s"))
-    order = [c for c in cols] if columns is not None else samples.columns
+    order = list(columns) if not isinstance(columns, dict) else list(SAMPLE_KEY) + list(payload)
     return out.select(*[F.col(c) if c in SAMPLE_KEY else F.col(f"_s.{c}").alias(c) for c in order])
 
 
+def zipped_neighbours(*fields: str) -> Column:
+    """The neighbour rows reduced to the given fields, in order.
+
+    Built from ``neighbours.<field>`` arrays so that the scan reads only
+    those nested fields.
+    """
+    return F.arrays_zip(*[F.col(f"neighbours.{f}").alias(f) for f in fields])
+
+
 SAMPLE_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY file_id, ue_id, ts, eci ORDER BY object_pos) AS rn
@@ -43,33 +63,35 @@ SELECT * EXCLUDE (rn) FROM (
 
 def rsrp_decode(samples: DataFrame) -> DataFrame:
     """Decoded serving level and the decoded neighbour levels of each sample."""
-    s = sample_dedup(samples, ["file_id", "ue_id", "ts", "eci", "serving", "neighbours"])
-    return s.select(*SAMPLE_KEY, radio.sc_dbm().alias("sc"), radio.nc_levels().alias("nc"))
+    return sample_dedup(samples, {
+        "sc": radio.sc_dbm(),
+        "nc": F.transform(F.col("neighbours.rsrp"), radio.decode_rsrp),
+    })
 
 
 def max_gsm_rssi(samples: DataFrame) -> DataFrame:
-    s = sample_dedup(samples, ["file_id", "ue_id", "ts", "eci", "neighbours"])
-    return s.select(*SAMPLE_KEY, radio.max_gsm_rssi(F.col("neighbours")).alias("maxgsmrssi"))
+    return sample_dedup(samples, {"maxgsmrssi": radio.max_gsm_rssi(zipped_neighbours("gsm_rssi"))})
+
+
+def best_levels(nb: Column | None = None) -> dict[str, Column]:
+    """Per-row serving level, best own and competitor levels and the win flag."""
+    nb = zipped_neighbours("rsrp", "earfcn") if nb is None else nb
+    sc = radio.sc_dbm()
+    own = radio.own_best(sc, nb)
+    chun = radio.competitor_best(nb, 1)
+    chte = radio.competitor_best(nb, 2)
+    return {"sc": sc, "own": own, "chun": chun, "chte": chte}
+
+
+def with_win(df: DataFrame) -> DataFrame:
+    return df.withColumn(
+        "win", F.coalesce((F.col("own") > F.col("chun")) & (F.col("own") > F.col("chte")), F.lit(False))
+    )
 
 
 def best_per_operator(samples: DataFrame) -> DataFrame:
     """Per sample: serving level, best own level, each competitor's best, win."""
-    s = sample_dedup(samples, ["file_id", "ue_id", "ts", "eci", "serving", "neighbours"])
-    return with_best_levels(s).select(*SAMPLE_KEY, "sc", "own", "chun", "chte", "win")
-
-
-def with_best_levels(s: DataFrame) -> DataFrame:
-    nb = F.col("neighbours")
-    return (
-        s.withColumn("sc", radio.sc_dbm())
-        .withColumn("own", radio.own_best(F.col("sc"), nb))
-        .withColumn("chun", radio.competitor_best(nb, 1))
-        .withColumn("chte", radio.competitor_best(nb, 2))
-        .withColumn(
-            "win",
-            F.coalesce((F.col("own") > F.col("chun")) & (F.col("own") > F.col("chte")), F.lit(False)),
-        )
-    )
+    return with_win(sample_dedup(samples, best_levels()))
 
 
 def retention_filter(samples: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -93,7 +115,8 @@ def serving_detail(samples: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One detail row per deduplicated sample of a watchlisted eNB."""
     s = sample_dedup(
         watchlist_semi_join(samples, watchlist),
-        ["file_id", "ue_id", "ts", "eci", "starttime", "enbid", "serving", "neighbours"],
+        {"starttime": F.col("starttime"), "enbid": F.col("enbid"), "serving": F.col("serving"),
+         "maxgsmrssi": radio.max_gsm_rssi(zipped_neighbours("gsm_rssi"))},
     )
     def sv(field: str):
         return F.col(f"serving.{field}")
@@ -104,7 +127,7 @@ def serving_detail(samples: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.col("ue_id").alias("mmeues1apid"),
         F.col("enbid").alias("enodebid"),
         F.col("eci").alias("id"),
-        radio.max_gsm_rssi(F.col("neighbours")).alias("maxgsmrssi"),
+        "maxgsmrssi",
         sv("rsrp").alias("ltescrsrp"),
         sv("rsrq").alias("ltescrsrq"),
         sv("tadv").alias("ltesctadv"),
@@ -126,7 +149,8 @@ def neighbour_detail(samples: DataFrame) -> DataFrame:
     Its ``starttime`` is the sample's own timestamp, as the detail table has
     always been filled.
     """
-    s = sample_dedup(samples, ["file_id", "ue_id", "ts", "eci", "starttime", "enbid", "neighbours"])
+    nb = zipped_neighbours("earfcn", "pci", "rsrp", "gsm_bcch", "gsm_ncc", "gsm_bcc", "gsm_rssi")
+    s = sample_dedup(samples, {"starttime": F.col("starttime"), "enbid": F.col("enbid"), "neighbours": nb})
     n = s.select("*", F.explode("neighbours").alias("n"))
     return n.select(
         radio.dw_end_date(F.col("starttime")).alias("dw_end_date"),

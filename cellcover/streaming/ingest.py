@@ -90,7 +90,7 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-SAMPLE_COLUMNS = ("file_id", "ue_id", "ts", "eci", "object_pos", "starttime", "enbid", "serving")
+SAMPLE_COLUMNS = ("file_id", "ue_id", "ts", "eci", "object_pos", "starttime", "enbid", "serving.rsrp")
 
 
 def sample_stream(
@@ -106,8 +106,8 @@ def sample_stream(
 def daily_serving_totals(staged: DataFrame) -> DataFrame:
     """Per day, eNB and cell: samples, samples with a serving level, weak
     samples and the level sum, each sample in its file header's day."""
-    s = sample_dedup(staged, ["file_id", "ue_id", "ts", "eci", "starttime", "enbid", "serving"])
-    s = s.select(F.to_date("starttime").alias("day"), "enbid", "eci", radio.sc_dbm().alias("sc"))
+    s = sample_dedup(staged, {"starttime": F.col("starttime"), "enbid": F.col("enbid"), "sc": radio.sc_dbm()})
+    s = s.select(F.to_date("starttime").alias("day"), "enbid", "eci", "sc")
     sc = F.col("sc")
     return s.groupBy("day", "enbid", "eci").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -121,7 +121,8 @@ def _rollup_batch(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = _join(out, "staged")
-        sinks.append_batch(batch.select(*SAMPLE_COLUMNS), staged, batch_id)
+        staged_rows = batch.select(*SAMPLE_COLUMNS[:-1], F.struct(F.col("serving.rsrp").alias("rsrp")).alias("serving"))
+        sinks.append_batch(staged_rows, staged, batch_id)
         # The days this batch touched: a handful of dates, bounded by the
         # time span of one batch.
         days = [r["d"] for r in batch.select(F.to_date("starttime").alias("d")).distinct().collect()]
