@@ -35,6 +35,37 @@ def nc_levels(neighbours: str = "neighbours") -> Column:
     return F.transform(F.col(neighbours), lambda n: decode_rsrp(n["rsrp"]))
 
 
+def decoded_neighbours(neighbours: Column) -> Column:
+    """Each neighbour row as (nc, op, earfcn): decoded level, operator code
+    and carrier, computed once per row for the per-operator bests."""
+    return F.transform(
+        neighbours,
+        lambda n: F.struct(
+            decode_rsrp(n["rsrp"]).alias("nc"), operator_code(n["earfcn"]).alias("op"), n["earfcn"].alias("earfcn")
+        ),
+    )
+
+
+def own_best_decoded(sc: Column, rows: Column) -> Column:
+    """``own_best`` over rows of ``decoded_neighbours``."""
+    own_rows = F.filter(rows, lambda x: x["op"] == 0)
+    any_missing = F.exists(own_rows, lambda x: x["nc"].isNull())
+    best_nc = F.array_max(F.transform(own_rows, lambda x: x["nc"]))
+    return F.when(sc.isNull() | any_missing, F.lit(None).cast("int")).otherwise(F.greatest(sc, best_nc))
+
+
+def competitor_best_decoded(rows: Column, op: int) -> Column:
+    """``competitor_best`` over rows of ``decoded_neighbours``."""
+    return F.aggregate(
+        rows,
+        F.lit(None).cast("int"),
+        lambda acc, x: F.when(
+            x["op"] == op,
+            F.when(x["nc"].isNull(), F.lit(None).cast("int")).otherwise(F.greatest(acc, x["nc"])),
+        ).otherwise(acc),
+    )
+
+
 def own_best(sc: Column, neighbours: Column) -> Column:
     """Best own-network level of a sample, with the parser's missing rules.
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from cellcover import config
 from cellcover.functions import radio
-from cellcover.operators.samples import SAMPLE_KEY, best_levels, sample_dedup, with_win, zipped_neighbours
+from cellcover.operators.samples import (
+    SAMPLE_KEY, best_levels, sample_dedup, with_decoded_neighbours, with_win, zipped_neighbours,
+)
 
 FILE_CELL = ("file_id", "eci")
 
@@ -186,10 +188,15 @@ def _earfcn_entry(earfcn) -> F.Column:
     return F.when(earfcn.isNotNull(), F.struct(key.alias("op"), earfcn.alias("earfcn")))
 
 
-def _sample_entries() -> F.Column:
+def _sample_entries(decoded: F.Column | None = None) -> F.Column:
     """Distinct (operator key, EARFCN) pairs of one sample's neighbour rows."""
-    e = F.filter(F.col("neighbours.earfcn"), lambda x: x.isNotNull())
-    return F.array_distinct(F.transform(e, _earfcn_entry))
+    if decoded is None:
+        e = F.filter(F.col("neighbours.earfcn"), lambda x: x.isNotNull())
+        return F.array_distinct(F.transform(e, _earfcn_entry))
+    e = F.filter(decoded, lambda x: x["earfcn"].isNotNull())
+    return F.array_distinct(F.transform(e, lambda x: F.struct(
+        F.coalesce(x["op"].cast("string"), F.lit("unknown")).alias("op"), x["earfcn"].alias("earfcn")
+    )))
 
 
 def format_earfcn_sets(entries) -> F.Column:
@@ -225,7 +232,8 @@ def competitor_counters(samples: DataFrame) -> DataFrame:
     neighbour rows (kept once when it has none); sample-level measures are
     taken from the first row only, while the EARFCN set uses every row.
     """
-    s = with_win(sample_dedup(samples, _file_cols(**best_levels(), e=_sample_entries())))
+    d = with_decoded_neighbours(samples)
+    s = with_win(sample_dedup(d, _file_cols(**best_levels(F.col("decoded")), e=_sample_entries(F.col("decoded")))))
     r = s.select(
         "file_id", "eci", "starttime", "enbid", "sc", "own", "chun", "chte", "win",
         F.posexplode_outer("e").alias("pos", "x"),

@@ -73,14 +73,29 @@ def max_gsm_rssi(samples: DataFrame) -> DataFrame:
     return sample_dedup(samples, {"maxgsmrssi": radio.max_gsm_rssi(zipped_neighbours("gsm_rssi"))})
 
 
-def best_levels(nb: Column | None = None) -> dict[str, Column]:
-    """Per-row serving level, best own and competitor levels and the win flag."""
-    nb = zipped_neighbours("rsrp", "earfcn") if nb is None else nb
+def best_levels(rows: Column | None = None) -> dict[str, Column]:
+    """Per-row serving level, best own level and each competitor's best.
+
+    ``rows`` is the sample's ``decoded_neighbours`` (computed here when not
+    given).
+    """
+    rows = radio.decoded_neighbours(zipped_neighbours("rsrp", "earfcn")) if rows is None else rows
     sc = radio.sc_dbm()
-    own = radio.own_best(sc, nb)
-    chun = radio.competitor_best(nb, 1)
-    chte = radio.competitor_best(nb, 2)
-    return {"sc": sc, "own": own, "chun": chun, "chte": chte}
+    return {
+        "sc": sc,
+        "own": radio.own_best_decoded(sc, rows),
+        "chun": radio.competitor_best_decoded(rows, 1),
+        "chte": radio.competitor_best_decoded(rows, 2),
+    }
+
+
+def with_decoded_neighbours(samples: DataFrame) -> DataFrame:
+    """Samples with a ``decoded`` column: each neighbour row's level,
+    operator and carrier, projected once so later expressions share it."""
+    return samples.select(
+        *SAMPLE_KEY, "object_pos", "starttime", "enbid", "serving",
+        radio.decoded_neighbours(zipped_neighbours("rsrp", "earfcn")).alias("decoded"),
+    )
 
 
 def with_win(df: DataFrame) -> DataFrame:
@@ -91,7 +106,7 @@ def with_win(df: DataFrame) -> DataFrame:
 
 def best_per_operator(samples: DataFrame) -> DataFrame:
     """Per sample: serving level, best own level, each competitor's best, win."""
-    return with_win(sample_dedup(samples, best_levels()))
+    return with_win(sample_dedup(with_decoded_neighbours(samples), best_levels(F.col("decoded"))))
 
 
 def retention_filter(samples: DataFrame, as_of: dt.date | None = None) -> DataFrame:

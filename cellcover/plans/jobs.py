@@ -327,7 +327,14 @@ def sample_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 # -- archives ----------------------------------------------------------------
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "mr_archives")
+    """The stored archive table, spread over the cluster's cores by path.
+
+    A stored table packs many archives into few row groups, so without this
+    one task would inflate and parse them all. (Landed files read with the
+    binary file source are already one file per task split.)
+    """
+    archives = read_table(spark, folder, "mr_archives")
+    return archives.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
