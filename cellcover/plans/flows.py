@@ -10,6 +10,7 @@ not the whole chain from the raw archives.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,7 +173,7 @@ def hourly_discovery(
     ledger = read_ledger(spark, base_ledger, ledger_path)
     found = manifest.hourly_discovery(landing, sources, ledger, as_of)
     run_at = as_of.replace(minute=20, second=0, microsecond=0)
-    staged = _join(ledger_path, f"_run={run_at:%Y%m%d%H%M%S}")
+    staged = _join(ledger_path, f"_run={run_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}")
     found.write.mode("overwrite").parquet(staged)
     found = spark.read.parquet(staged)
     manifest.ledger_rows(found, run_at).write.mode("append").parquet(ledger_path)

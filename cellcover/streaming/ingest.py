@@ -37,7 +37,7 @@ def archive_stream(
 ) -> DataFrame:
     """Stored archive rows (path, modification_time, length, content) as a
     stream over the Parquet files of ``folder`` that match ``glob``."""
-    r = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", glob)
+    r = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
@@ -97,7 +97,7 @@ def sample_stream(
     spark: SparkSession, folder: str, schema: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Staged sample rows as a stream over the Parquet files of ``folder``."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    r = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
