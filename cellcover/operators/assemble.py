@@ -167,3 +167,21 @@ def corrupt_quarantine(archives: DataFrame) -> DataFrame:
     docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
     objs, doc_problems = objects_of(docs)
     return failed.unionByName(doc_problems).unionByName(object_problems(objs))
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Per source, file day and problem kind: how many distinct archives and
+    problems could not be loaded, to watch each vendor's file quality.
+
+    The source and day come from the landing path (``<date dir>/<nid>/...``).
+    """
+    from cellcover.operators.manifest import date_dir_day
+
+    q = quarantine.select(
+        F.get(F.split("path", "/"), 1).try_cast("int").alias("nid"),
+        date_dir_day(F.col("path")).alias("day"),
+        "kind", "path",
+    )
+    return q.groupBy("nid", "day", "kind").agg(
+        F.countDistinct("path").alias("archives"), F.count(F.lit(1)).alias("problems")
+    )

@@ -185,8 +185,13 @@ def hourly_discovery(
         & (fh <= F.lit(h).cast("timestamp_ntz"))
     )
     c = l.where(ok).select("nid", "path", "filename").distinct()
-    done = ledger.where(F.col("taskend").isNotNull()).select("filename").distinct()
-    c = c.join(done, "filename", "left_anti")
+    # The ledger grows without end while an hour's candidates are few: look
+    # up only the candidates' names in it (the candidate side is small enough
+    # to broadcast, so the ledger streams through without a shuffle), then
+    # drop the finished ones.
+    names = c.select("filename").distinct()
+    done = ledger.where(F.col("taskend").isNotNull()).select("filename").join(names, "filename", "left_semi")
+    c = c.join(done.distinct(), "filename", "left_anti")
     v = files.vendor_token(name)
     return c.select("nid", "path", "filename", v.alias("vendor"), fh.alias("filetime"), files.vendor_route(v).alias("route"))
 
@@ -424,3 +429,34 @@ FROM l JOIN src s ON l.nid = s.nid
 WHERE s.vendor IN ('HUAWEI', 'ZTE', 'POTEVO', 'ERICSSON', 'NSN', 'DATANG')
   AND contains(l.filename, 'MRO') AND CAST(try_strptime(dd, '%Y%m%d') AS DATE) = (SELECT d FROM d0)
 """
+
+
+def ledger_latency(ledger: DataFrame) -> DataFrame:
+    """Per source and file hour: files, files finished, and the mean minutes
+    from the file hour to the latest send, begin and end of processing.
+
+    Built on ``ledger_state`` so a file sent twice counts once, with its
+    latest state.
+    """
+    s = ledger_state(ledger)
+
+    def minutes(c: str) -> Column:
+        return (F.unix_timestamp(F.col(c)) - F.unix_timestamp(F.col("filetime"))) / 60.0
+
+    return s.groupBy("nid", "filetime").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("finished"), F.lit(1))).alias("finished"),
+        F.avg(minutes("tasksend")).alias("send_minutes"),
+        F.avg(minutes("taskbegin")).alias("begin_minutes"),
+        F.avg(minutes("taskend")).alias("end_minutes"),
+    )
+
+
+LEDGER_LATENCY_SQL = """
+WITH st AS (""" + LEDGER_STATE_SQL + """)
+SELECT nid, filetime, count(*) AS files, count(*) FILTER (WHERE finished) AS finished,
+       avg(epoch(tasksend) - epoch(filetime)) / 60.0 AS send_minutes,
+       avg(epoch(taskbegin) - epoch(filetime)) / 60.0 AS begin_minutes,
+       avg(epoch(taskend) - epoch(filetime)) / 60.0 AS end_minutes
+FROM st GROUP BY nid, filetime
+"""

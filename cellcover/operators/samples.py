@@ -120,10 +120,11 @@ def retention_filter(samples: DataFrame, as_of: dt.date | None = None) -> DataFr
 def watchlist_semi_join(samples: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Samples of watchlisted eNBs only.
 
-    The watchlist is a dimension of a few thousand ids; a left-semi join never
-    repeats a sample, and the broadcast keeps the sample side unshuffled.
+    A left-semi join never repeats a sample, whatever repeats the watchlist
+    holds. The watchlist is a small dimension, so Catalyst broadcasts it by
+    its measured size and the sample side stays unshuffled.
     """
-    return samples.join(F.broadcast(watchlist.select("enbid")), "enbid", "left_semi")
+    return samples.join(watchlist.select("enbid"), "enbid", "left_semi")
 
 
 def serving_detail(samples: DataFrame, watchlist: DataFrame) -> DataFrame:

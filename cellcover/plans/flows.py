@@ -202,6 +202,12 @@ def late_backfill(
     """
     spark = archives.sparkSession
     days = sorted({d for d in days})
+    # Prune by the time in the file name before inflating anything: a
+    # document of day D lands in a file named within a day of it. Files
+    # whose name carries no time are kept and decided by their header.
+    name_day = F.to_date(files.file_time(files.base_name(F.col("path"))))
+    lo, hi = days[0] - dt.timedelta(days=1), days[-1] + dt.timedelta(days=2)
+    archives = archives.where(name_day.isNull() | name_day.between(F.lit(lo), F.lit(hi)))
     documents = stage_documents(archives, out)
     sample_df, _ = stage_samples(documents, out)
     sample_df = sample_df.where(F.to_date("starttime").isin(days))

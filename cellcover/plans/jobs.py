@@ -451,3 +451,13 @@ def tumbling_rollup(spark: SparkSession, folder: str, out: str | None = None) ->
     q = ST.start_tumbling_rollup(ST.sample_stream(spark, folder, schemas.SAMPLES, "mr_samples.parquet", 1), out)
     q.awaitTermination()
     return ST.read_rollup(spark, out)
+
+
+def ledger_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Processing latency of the ledger per source and file hour."""
+    return M.ledger_latency(_ledger(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unloadable archives and problems per source, day and kind."""
+    return P.quarantine_summary(P.corrupt_quarantine(_archives(spark, folder)))
