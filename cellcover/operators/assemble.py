@@ -35,7 +35,16 @@ def _int_field(header: Column, values: Column, name: str) -> Column:
 
 def objects_of(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Object rows of the readable documents, and the document problems."""
-    parsed = mro_xml.parse_documents(docs)
+    return objects_from_parsed(mro_xml.parse_documents(docs))
+
+
+def objects_from_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Object rows and document problems of already parsed documents.
+
+    Sample assembly reads the objects twice (primary samples and secondary
+    merge), so callers that parse large inputs should stage ``parsed`` as a
+    table or checkpoint first.
+    """
     objs = mro_xml.object_rows(mro_xml.block_rows(mro_xml.good_documents(parsed)))
     return objs, mro_xml.document_problems(parsed)
 
@@ -143,6 +152,10 @@ def sample_assemble(docs: DataFrame) -> DataFrame:
 def secondary_merge(docs: DataFrame) -> DataFrame:
     """Samples that received secondary fields, with their merged loss rates."""
     objs, _ = objects_of(docs)
+    return merged_secondary(objs)
+
+
+def merged_secondary(objs: DataFrame) -> DataFrame:
     first = sample_dedup(primary_samples(objs))
     upd = secondary_updates(objs, first)
     merged = merge_secondary(first.join(upd.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_semi"), upd)
@@ -160,13 +173,21 @@ def corrupt_quarantine(archives: DataFrame) -> DataFrame:
     from cellcover.sources import archives as A
 
     expanded = A.expand_archives(archives)
-    failed = expanded.where(F.col("error_kind").isNotNull()).select(
+    docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
+    return quarantine_of(expanded, mro_xml.parse_documents(docs))
+
+
+def expansion_problems(expanded: DataFrame) -> DataFrame:
+    return expanded.where(F.col("error_kind").isNotNull()).select(
         "path", "member", F.col("error_kind").alias("kind"), F.lit(None).cast("int").alias("object_pos"),
         F.col("error").alias("reason"),
     )
-    docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
-    objs, doc_problems = objects_of(docs)
-    return failed.unionByName(doc_problems).unionByName(object_problems(objs))
+
+
+def quarantine_of(expanded: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The quarantine from expansion results and the parsed documents."""
+    objs, doc_problems = objects_from_parsed(parsed)
+    return expansion_problems(expanded).unionByName(doc_problems).unionByName(object_problems(objs))
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:

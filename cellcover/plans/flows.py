@@ -28,26 +28,25 @@ def _join(folder: str, *parts: str) -> str:
 
 # -- archives to per-file counters --------------------------------------------
 
-def stage_documents(archives: DataFrame, out: str) -> DataFrame:
-    """Expand archives once and keep documents and unreadable inputs as a table."""
+def stage_documents(archives: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Expand archives and parse their documents once, keeping the parsed
+    documents and the expansion results (errors only) as tables."""
+    from cellcover.sources import mro_xml
+
     spark = archives.sparkSession
-    arch.expand_archives(archives).write.mode("overwrite").parquet(_join(out, "documents"))
-    return spark.read.parquet(_join(out, "documents"))
+    arch.expand_archives(archives).write.mode("overwrite").parquet(_join(out, "expanded"))
+    expanded = spark.read.parquet(_join(out, "expanded"))
+    docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
+    mro_xml.parse_documents(docs).write.mode("overwrite").parquet(_join(out, "parsed"))
+    return spark.read.parquet(_join(out, "parsed")), expanded.where(F.col("error_kind").isNotNull())
 
 
-def stage_samples(documents: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Assemble samples from staged documents; write samples and quarantine."""
-    spark = documents.sparkSession
-    docs = documents.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
-    objs, doc_problems = assemble.objects_of(docs)
+def stage_samples(parsed: DataFrame, expanded: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Assemble samples from the parsed documents; write samples and quarantine."""
+    spark = parsed.sparkSession
+    objs, _ = assemble.objects_from_parsed(parsed)
     assemble.assemble_samples(objs).write.mode("overwrite").parquet(_join(out, "samples"))
-    failed = documents.where(F.col("error_kind").isNotNull()).select(
-        "path", "member", F.col("error_kind").alias("kind"), F.lit(None).cast("int").alias("object_pos"),
-        F.col("error").alias("reason"),
-    )
-    failed.unionByName(doc_problems).unionByName(assemble.object_problems(objs)).write.mode("overwrite").parquet(
-        _join(out, "quarantine")
-    )
+    assemble.quarantine_of(expanded, parsed).write.mode("overwrite").parquet(_join(out, "quarantine"))
     return spark.read.parquet(_join(out, "samples")), spark.read.parquet(_join(out, "quarantine"))
 
 
@@ -76,8 +75,8 @@ def archive_to_counters(
     Returns one row per written table with its row count.
     """
     spark = archives.sparkSession
-    documents = stage_documents(archives, out)
-    sample_df, _ = stage_samples(documents, out)
+    parsed, expanded = stage_documents(archives, out)
+    sample_df, _ = stage_samples(parsed, expanded, out)
     written = ["samples", "quarantine"]
     for name, df in counter_tables(sample_df, as_of).items():
         df.write.mode("overwrite").parquet(_join(out, name))
@@ -208,8 +207,8 @@ def late_backfill(
     name_day = F.to_date(files.file_time(files.base_name(F.col("path"))))
     lo, hi = days[0] - dt.timedelta(days=1), days[-1] + dt.timedelta(days=2)
     archives = archives.where(name_day.isNull() | name_day.between(F.lit(lo), F.lit(hi)))
-    documents = stage_documents(archives, out)
-    sample_df, _ = stage_samples(documents, out)
+    parsed, expanded = stage_documents(archives, out)
+    sample_df, _ = stage_samples(parsed, expanded, out)
     sample_df = sample_df.where(F.to_date("starttime").isin(days))
     per_file = counters.competitor_counters(sample_df)
     day_ts = F.date_trunc("day", F.col("starttime")).cast("timestamp_ntz")
@@ -226,9 +225,7 @@ def late_backfill(
     for d in days:
         part = spark.read.schema(schemas.CMPCOUNTER + ", day date").parquet(staged).where(F.col("day") == F.lit(d))
         sinks.overwrite_day(part, table, d)
-    from cellcover.sources import mro_xml
-
-    doc_ids = mro_xml.with_file_id(documents.where(F.col("error_kind").isNull())).select("path", "file_id")
+    doc_ids = parsed.select("path", "file_id")
     replayed = doc_ids.join(sample_df.select("file_id").distinct(), "file_id", "left_semi").select(
         F.get(F.split("path", "/"), 1).try_cast("int").alias("nid"), files.base_name(F.col("path")).alias("filename")
     ).distinct()

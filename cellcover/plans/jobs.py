@@ -22,7 +22,7 @@ from cellcover.operators import reports as R
 from cellcover.operators import rollups as U
 from cellcover.operators import samples as S
 from cellcover.plans import flows as FL
-from cellcover.plans.context import as_date, latest_day, work_dir
+from cellcover.plans.context import as_date, checkpoint_root, latest_day, work_dir
 from cellcover.sources import archives as A
 from cellcover.streaming import ingest as ST
 from cellcover.sources import mro_xml as X
@@ -349,8 +349,17 @@ def single_file_read(spark: SparkSession, folder: str) -> DataFrame:
     return A.single_file_read(_archives(spark, folder))
 
 
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed documents, checkpointed to the shared checkpoint folder so
+    that the queries reading them twice parse each document once."""
+    checkpoint_root(spark)
+    return X.parse_documents(_documents(spark, folder)).checkpoint()
+
+
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return P.corrupt_quarantine(_archives(spark, folder))
+    expanded = A.expand_archives(_archives(spark, folder)).checkpoint()
+    docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
+    return P.quarantine_of(expanded, X.parse_documents(docs))
 
 
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,11 +375,13 @@ def block_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_assemble(spark: SparkSession, folder: str) -> DataFrame:
-    return P.sample_assemble(_documents(spark, folder))
+    objs, _ = P.objects_from_parsed(_parsed(spark, folder))
+    return P.assemble_samples(objs)
 
 
 def secondary_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return P.secondary_merge(_documents(spark, folder))
+    objs, _ = P.objects_from_parsed(_parsed(spark, folder))
+    return P.merged_secondary(objs)
 
 
 # -- end-to-end flows and sinks ---------------------------------------------------
@@ -460,4 +471,4 @@ def ledger_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Unloadable archives and problems per source, day and kind."""
-    return P.quarantine_summary(P.corrupt_quarantine(_archives(spark, folder)))
+    return P.quarantine_summary(corrupt_quarantine(spark, folder))
