@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellcover.functions import radio
 
@@ -39,12 +40,31 @@ def sample_dedup(samples: DataFrame, columns=None) -> DataFrame:
         named = {c: F.col(c) for c in columns}
     named.pop("object_pos", None)
     payload = {k: v for k, v in named.items() if k not in SAMPLE_KEY}
-    carried = F.struct(*[v.alias(k) for k, v in payload.items()], F.col("object_pos").alias("object_pos"))
-    out = samples.groupBy(*SAMPLE_KEY).agg(F.min_by(carried, F.col("object_pos")).alias("_s"))
     order = list(columns) if not isinstance(columns, dict) else list(SAMPLE_KEY) + list(payload)
+    pos = F.col("object_pos")
+    if _all_fixed_width(samples, payload):
+        # One min_by per scalar keeps every aggregation buffer fixed-width, so
+        # Spark runs a hash aggregate (no sort on either side of the shuffle).
+        out = samples.groupBy(*SAMPLE_KEY).agg(
+            *[F.min_by(v, pos).alias(k) for k, v in payload.items()], F.min(pos).alias("object_pos")
+        )
+        return out.select(*order)
+    carried = F.struct(*[v.alias(k) for k, v in payload.items()], pos.alias("object_pos"))
+    out = samples.groupBy(*SAMPLE_KEY).agg(F.min_by(carried, pos).alias("_s"))
     return out.select(*[F.col(c) if c in SAMPLE_KEY else F.col(f"_s.{c}").alias(c) for c in order])
 
 
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def _all_fixed_width(samples: DataFrame, payload: dict) -> bool:
+    types = samples.select(*[v.alias(k) for k, v in payload.items()]).schema
+    return all(isinstance(f.dataType, _FIXED_WIDTH) for f in types)
+
+
 def zipped_neighbours(*fields: str) -> Column:
     """The neighbour rows reduced to the given fields, in order.
 
