@@ -15,6 +15,8 @@ quarantine keeps and the document stream drops.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,3 +148,26 @@ def single_file_read(archives: DataFrame) -> DataFrame:
         base,
     )
     return e.select("path", doc_name.alias("doc_name"), "xml")
+
+
+def list_landed_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """The listing of a landing tree: one row per file with its source id,
+    path relative to ``root``, name, size and modification time.
+
+    Only file metadata is selected, so the binary file source does not read
+    file contents. Paths follow ``<date dir>/<nid>/[<sub>/]<file>``.
+    """
+    df = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob).load(root)
+        .select("path", "length", "modificationTime")
+    )
+    base = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split(":", 1)[-1].lstrip("/")), "")
+    return df.select(
+        F.get(F.split(rel, "/"), 1).try_cast("int").alias("nid"),
+        rel.alias("path"),
+        F.substring_index(F.col("path"), "/", -1).alias("filename"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+    )
