@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellcover import config
 from cellcover.functions import radio
 from cellcover.operators.samples import (
-    SAMPLE_KEY, best_levels, sample_dedup, with_decoded_neighbours, with_win, zipped_neighbours,
+    best_levels, sample_dedup, with_decoded_neighbours, with_win, zipped_neighbours,
 )
 
 FILE_CELL = ("file_id", "eci")
@@ -324,7 +324,7 @@ def operator_classify(samples: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "SAMPLE_KEY", "serving_counters", "overlap_coverage", "neighbour_counters", "neighbour_coverage",
+    "serving_counters", "overlap_coverage", "neighbour_counters", "neighbour_coverage",
     "frequency_coverage", "earfcn_sets", "competitor_counters", "competitor_counters_corrected",
     "operator_classify",
 ]

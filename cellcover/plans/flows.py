@@ -30,15 +30,17 @@ def _join(folder: str, *parts: str) -> str:
 
 def stage_documents(archives: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Expand archives and parse their documents once, keeping the parsed
-    documents and the expansion results (errors only) as tables."""
+    documents and the expansion results as tables in a stage folder of this
+    run (below ``out/_stages``)."""
     from cellcover.sources import mro_xml
 
     spark = archives.sparkSession
-    arch.expand_archives(archives).write.mode("overwrite").parquet(_join(out, "expanded"))
-    expanded = spark.read.parquet(_join(out, "expanded"))
+    stage = _join(out, "_stages", uuid.uuid4().hex[:12])
+    arch.expand_archives(archives).write.parquet(_join(stage, "expanded"))
+    expanded = spark.read.parquet(_join(stage, "expanded"))
     docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
-    mro_xml.parse_documents(docs).write.mode("overwrite").parquet(_join(out, "parsed"))
-    return spark.read.parquet(_join(out, "parsed")), expanded.where(F.col("error_kind").isNotNull())
+    mro_xml.parse_documents(docs).write.parquet(_join(stage, "parsed"))
+    return spark.read.parquet(_join(stage, "parsed")), expanded.where(F.col("error_kind").isNotNull())
 
 
 def stage_samples(parsed: DataFrame, expanded: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
