@@ -32,9 +32,9 @@ def _overlap() -> F.Column:
     return radio.overlap_flag(radio.sc_dbm(), zipped_neighbours("rsrp"))
 
 
-def serving_counters(samples: DataFrame) -> DataFrame:
+def serving_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file and serving cell: samples, covered, weak, level sum, overlap."""
-    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), overlap=_overlap()))
+    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), overlap=_overlap()), unique)
     agg = s.groupBy(*FILE_CELL).agg(
         F.min("starttime").alias("starttime"),
         F.min("enbid").alias("enodebid"),
@@ -58,17 +58,17 @@ def serving_counters(samples: DataFrame) -> DataFrame:
     )
 
 
-def overlap_coverage(samples: DataFrame) -> DataFrame:
+def overlap_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file and cell: samples and samples with more than 3 close neighbours."""
-    s = sample_dedup(samples, {"overlap": _overlap()})
+    s = sample_dedup(samples, {"overlap": _overlap()}, unique)
     return s.groupBy(*FILE_CELL).agg(
         F.count(F.lit(1)).alias("samples"), radio.count_true(F.col("overlap")).cast("long").alias("overlap")
     )
 
 
-def _neighbour_rows(samples: DataFrame) -> DataFrame:
+def _neighbour_rows(samples: DataFrame, unique: bool = False) -> DataFrame:
     s = sample_dedup(samples, _file_cols(serving=F.struct(F.col("serving.rsrp").alias("rsrp")),
-                                          neighbours=zipped_neighbours("rsrp", "earfcn", "pci")))
+                                          neighbours=zipped_neighbours("rsrp", "earfcn", "pci")), unique)
     return s.select(
         "file_id", "eci", "starttime", "enbid",
         radio.sc_dbm().alias("sc"),
@@ -81,14 +81,14 @@ def _neighbour_rows(samples: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_counters(samples: DataFrame) -> DataFrame:
+def neighbour_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file, cell and neighbour relation (EARFCN, PCI): level sums and
     counts of rows within 3, 6, 10 and 12 dB of the serving level.
 
     ``diff = coalesce(sc, 0) - nc`` is signed, so a stronger neighbour passes
     every threshold; a missing serving level acts as 0 dBm.
     """
-    r = _neighbour_rows(samples).withColumn("diff", F.coalesce(F.col("sc"), F.lit(0)) - F.col("nc"))
+    r = _neighbour_rows(samples, unique).withColumn("diff", F.coalesce(F.col("sc"), F.lit(0)) - F.col("nc"))
     d = F.col("diff")
     agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
         F.min("starttime").alias("starttime"),
@@ -121,9 +121,9 @@ def neighbour_counters(samples: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_coverage(samples: DataFrame) -> DataFrame:
+def neighbour_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file, cell and relation, over rows where both levels are present."""
-    r = _neighbour_rows(samples).where(F.col("sc").isNotNull() & F.col("nc").isNotNull())
+    r = _neighbour_rows(samples, unique).where(F.col("sc").isNotNull() & F.col("nc").isNotNull())
     nc = F.col("nc")
     agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
         F.min("starttime").alias("starttime"),
@@ -142,7 +142,7 @@ def neighbour_coverage(samples: DataFrame) -> DataFrame:
     )
 
 
-def frequency_coverage(samples: DataFrame) -> DataFrame:
+def frequency_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file, cell and neighbour EARFCN: the best neighbour level of each
     sample on that frequency, counted and summed.
 
@@ -150,7 +150,7 @@ def frequency_coverage(samples: DataFrame) -> DataFrame:
     array functions, so there is a single shuffle (on file, cell, frequency)
     after deduplication. A NULL EARFCN is a frequency of its own.
     """
-    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), neighbours=zipped_neighbours("rsrp", "earfcn")))
+    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), neighbours=zipped_neighbours("rsrp", "earfcn")), unique)
     s = s.where(F.col("sc").isNotNull())
     present = F.filter(
         F.transform(F.col("neighbours"), lambda n: F.struct(n["earfcn"].alias("earfcn"), radio.decode_rsrp(n["rsrp"]).alias("nc"))),
@@ -216,15 +216,15 @@ def format_earfcn_sets(entries) -> F.Column:
     return F.when(F.size(entries) > 0, F.to_json(m))
 
 
-def earfcn_sets(samples: DataFrame) -> DataFrame:
+def earfcn_sets(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file and cell, the distinct neighbour EARFCNs grouped by operator."""
-    s = sample_dedup(samples, {"e": _sample_entries()})
+    s = sample_dedup(samples, {"e": _sample_entries()}, unique)
     r = s.select("file_id", "eci", F.explode("e").alias("x"))
     agg = r.groupBy(*FILE_CELL).agg(F.collect_set("x").alias("e"))
     return agg.select("file_id", "eci", format_earfcn_sets(F.col("e")).alias("arfcn_str"))
 
 
-def competitor_counters(samples: DataFrame) -> DataFrame:
+def competitor_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Per file and cell: own and competitor level sums, counts and weak
     counts, own-better-than-both counts, and the EARFCN sets.
 
@@ -233,7 +233,7 @@ def competitor_counters(samples: DataFrame) -> DataFrame:
     taken from the first row only, while the EARFCN set uses every row.
     """
     d = with_decoded_neighbours(samples)
-    s = with_win(sample_dedup(d, _file_cols(**best_levels(F.col("decoded")), e=_sample_entries(F.col("decoded")))))
+    s = with_win(sample_dedup(d, _file_cols(**best_levels(F.col("decoded")), e=_sample_entries(F.col("decoded"))), unique))
     r = s.select(
         "file_id", "eci", "starttime", "enbid", "sc", "own", "chun", "chte", "win",
         F.posexplode_outer("e").alias("pos", "x"),
@@ -275,7 +275,7 @@ def competitor_counters(samples: DataFrame) -> DataFrame:
     )
 
 
-def competitor_counters_corrected(samples: DataFrame) -> DataFrame:
+def competitor_counters_corrected(samples: DataFrame, unique: bool = False) -> DataFrame:
     """Competitor counters with the evident intent of the formulas.
 
     Plain maxima (a missing level is skipped, not a reset), an absent
@@ -288,7 +288,7 @@ def competitor_counters_corrected(samples: DataFrame) -> DataFrame:
         "own": F.greatest(sc, radio.plain_best(nb, 0)),
         "chun": radio.plain_best(nb, 1),
         "chte": radio.plain_best(nb, 2),
-    })
+    }, unique)
     own, chun, chte = F.col("own"), F.col("chun"), F.col("chte")
     win = own.isNotNull() & (chun.isNull() | (own > chun)) & (chte.isNull() | (own > chte))
     s = s.withColumn("win", win)

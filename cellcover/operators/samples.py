@@ -19,7 +19,7 @@ from cellcover.functions import radio
 SAMPLE_KEY = ("file_id", "ue_id", "ts", "eci")
 
 
-def sample_dedup(samples: DataFrame, columns=None) -> DataFrame:
+def sample_dedup(samples: DataFrame, columns=None, unique: bool = False) -> DataFrame:
     """First sample per key within each file (lowest object position).
 
     ``columns`` lists what to carry: column names, or ``{name: Column}`` for
@@ -31,6 +31,9 @@ def sample_dedup(samples: DataFrame, columns=None) -> DataFrame:
     Implemented as an aggregate with ``min_by`` keyed by the sample key, so
     repeated keys and loaded-twice files are combined map-side before the
     shuffle; a hot key is never gathered raw in one task.
+
+    ``unique=True`` declares that the input already holds one row per key
+    (as assembled samples do); the values are then only projected.
     """
     if columns is None:
         columns = list(samples.columns)
@@ -42,6 +45,9 @@ def sample_dedup(samples: DataFrame, columns=None) -> DataFrame:
     payload = {k: v for k, v in named.items() if k not in SAMPLE_KEY}
     order = list(columns) if not isinstance(columns, dict) else list(SAMPLE_KEY) + list(payload)
     pos = F.col("object_pos")
+    if unique:
+        cols = {**{k: F.col(k) for k in SAMPLE_KEY}, **payload, "object_pos": pos}
+        return samples.select(*[cols[c].alias(c) for c in order])
     if _all_fixed_width(samples, payload):
         # One min_by per scalar keeps every aggregation buffer fixed-width, so
         # Spark runs a hash aggregate (no sort on either side of the shuffle).

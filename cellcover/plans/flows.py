@@ -53,18 +53,19 @@ def stage_samples(parsed: DataFrame, expanded: DataFrame, out: str) -> tuple[Dat
 
 
 def counter_tables(sample_df: DataFrame, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """The five per-file counter tables of a samples frame.
+    """The five per-file counter tables of assembled samples (one row per
+    sample key, so no counter deduplicates again).
 
     Retention (``as_of``) applies to every table but the frequency counters,
     as it always has.
     """
     kept = samples.retention_filter(sample_df, as_of).drop("dw_end_date") if as_of else sample_df
     return {
-        "sccounter": counters.serving_counters(kept),
-        "nccounter": counters.neighbour_counters(kept),
-        "cmpcounter": counters.competitor_counters(kept),
-        "nccmpcounter": counters.neighbour_coverage(kept),
-        "freqcounter": counters.frequency_coverage(sample_df),
+        "sccounter": counters.serving_counters(kept, unique=True),
+        "nccounter": counters.neighbour_counters(kept, unique=True),
+        "cmpcounter": counters.competitor_counters(kept, unique=True),
+        "nccmpcounter": counters.neighbour_coverage(kept, unique=True),
+        "freqcounter": counters.frequency_coverage(sample_df, unique=True),
     }
 
 
@@ -212,7 +213,7 @@ def late_backfill(
     parsed, expanded = stage_documents(archives, out)
     sample_df, _ = stage_samples(parsed, expanded, out)
     sample_df = sample_df.where(F.to_date("starttime").isin(days))
-    per_file = counters.competitor_counters(sample_df)
+    per_file = counters.competitor_counters(sample_df, unique=True)
     day_ts = F.date_trunc("day", F.col("starttime")).cast("timestamp_ntz")
     daily = per_file.groupBy(day_ts.alias("starttime"), "enbid", "eci").agg(
         *[F.sum(m).alias(m) for m in schemas.CMP_MEASURES]

@@ -64,7 +64,7 @@ def _ingest_batch(out: str):
         mine = spark.read.parquet(_join(seen, f"batch_id={batch_id}"))
         files = batch.join(mine, "path", "left_semi").dropDuplicates(["path"])
         samples = assemble.sample_assemble(arch.bundle_expand(files))
-        sinks.append_batch(counters.serving_counters(samples), _join(out, "sccounter"), batch_id)
+        sinks.append_batch(counters.serving_counters(samples, unique=True), _join(out, "sccounter"), batch_id)
 
     return run
 

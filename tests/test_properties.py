@@ -95,3 +95,11 @@ def test_repeated_header_name_keeps_first_position(spark):
     df = spark.createDataFrame([("a/" + NAME, doc)], "path string, content binary")
     s = {r.ue_id: r for r in assemble.sample_assemble(archives.bundle_expand(df)).collect()}
     assert s[1].serving.rsrp == 51 and s[1].serving.aoa is None
+
+
+def test_assembled_samples_need_no_second_dedup(spark, odd_dir):
+    s = assemble.sample_assemble(archives.bundle_expand(read_table(spark, odd_dir, "mr_archives")))
+    s = s.checkpoint()
+    for fn in (counters.serving_counters, counters.neighbour_counters, counters.competitor_counters,
+               counters.neighbour_coverage, counters.frequency_coverage):
+        assert bag(fn(s, unique=True).collect()) == bag(fn(s).collect()), fn.__name__
