@@ -96,5 +96,3 @@ NEIGHBOUR_FIELDS = (
 
 # A block whose header names this field holds the primary samples.
 PRIMARY_FIELD = "LteScRSRP"
-
-MODES = ("reference", "corrected")

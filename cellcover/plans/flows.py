@@ -69,11 +69,29 @@ def counter_tables(sample_df: DataFrame, as_of: dt.date | None = None) -> dict[s
     }
 
 
+TABLE_COLUMNS = {
+    "sccounter": schemas.SCCOUNTER_COLUMNS,
+    "nccounter": schemas.NCCOUNTER_COLUMNS,
+    "cmpcounter": schemas.CMPCOUNTER_COLUMNS,
+    "nccmpcounter": schemas.NCCMPCOUNTER_COLUMNS,
+    "freqcounter": schemas.FREQCOUNTER_COLUMNS,
+}
+
+
+def publish_counter_csv(tables: dict[str, DataFrame], folder: str) -> None:
+    """Publish counter tables as headerless ``*.<table>.csv`` files in their
+    table column order (the per-file key is not a table column), NIL for
+    NULL, each file visible only once complete."""
+    for name, df in tables.items():
+        sinks.publish_csv(df.select(*TABLE_COLUMNS[name]), folder, name)
+
+
 def archive_to_counters(
-    archives: DataFrame, watchlist: DataFrame, out: str, as_of: dt.date | None = None,
+    archives: DataFrame, watchlist: DataFrame, out: str, as_of: dt.date | None = None, csv_folder: str | None = None,
 ) -> DataFrame:
     """Landed archives to samples, the five counter tables, serving detail
-    for watchlisted eNBs and the quarantine, all written under ``out``.
+    for watchlisted eNBs and the quarantine, all written under ``out`` (and,
+    with ``csv_folder``, the counters also as CSV files for bulk loading).
 
     Returns one row per written table with its row count.
     """
@@ -84,6 +102,8 @@ def archive_to_counters(
     for name, df in counter_tables(sample_df, as_of).items():
         df.write.mode("overwrite").parquet(_join(out, name))
         written.append(name)
+    if csv_folder:
+        publish_counter_csv({t: spark.read.parquet(_join(out, t)) for t in TABLE_COLUMNS}, csv_folder)
     detail = samples.serving_detail(sample_df, watchlist)
     if as_of:
         detail = detail.where(F.col("dw_end_date") > F.lit(as_of))

@@ -160,3 +160,16 @@ def test_tumbling_rollup_equals_batch_across_batches(spark, odd_dir, tmp_path):
     s.where("object_pos % 2 = 1").write.parquet(str(src / "b"))
     ingest.start_tumbling_rollup(ingest.sample_stream(spark, str(src), schemas.SAMPLES, "*.parquet"), out).awaitTermination()
     assert_same(ingest.read_rollup(spark, out), odd_dir, ingest.TUMBLING_ROLLUP_SQL)
+
+
+def test_archive_flow_publishes_five_counter_tables(spark, odd_dir, tmp_path):
+    out, csv = str(tmp_path / "out"), str(tmp_path / "csv")
+    summary = {r.table: r.rows for r in flows.archive_to_counters(
+        read_table(spark, odd_dir, "mr_archives"), read_table(spark, odd_dir, "enb_watchlist"), out, csv_folder=csv
+    ).collect()}
+    assert summary["samples"] > 0 and summary["quarantine"] > 0
+    for table, cols in flows.TABLE_COLUMNS.items():
+        written = spark.read.parquet(out + "/" + table).select(*cols)
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in written.schema)
+        back = sinks.read_counter_csv(spark, csv, table, schema)
+        assert bag(back.collect()) == bag(written.collect()), table
