@@ -139,7 +139,9 @@ def source_hour_plan(spark: SparkSession, sources: DataFrame, hours) -> DataFram
 
 
 def finished_files(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("taskend").isNotNull()).select("nid", "filename")
+    """(nid, filename) pairs the ledger records as finished, each once, so a
+    file sent many times cannot skew the join that uses them."""
+    return ledger.where(F.col("taskend").isNotNull()).select("nid", "filename").distinct()
 
 
 def new_file_anti_join(landing: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcover import config
+from cellcover.functions import files
 from cellcover.operators import assemble as P
 from cellcover.operators import counters as C
 from cellcover.operators import geo as G
@@ -437,8 +438,10 @@ def late_backfill(spark: SparkSession, folder: str, days=None, out: str | None =
     out = out or work_dir(spark, "late_backfill")
     archives = _archives(spark, folder)
     if days is None:
-        docs = X.parse_documents(A.bundle_expand(archives))
-        days = [docs.agg(F.min(F.to_date("starttime")).alias("d")).first()["d"]]
+        # The earliest day named by the archives' file names: read from the
+        # paths alone, without inflating any archive.
+        name_day = F.to_date(files.file_time(files.base_name(F.col("path"))))
+        days = [read_table(spark, folder, "mr_archives", "path").agg(F.min(name_day).alias("d")).first()["d"]]
     days = [as_date(d) for d in days]
     return FL.late_backfill(archives, days, out, out + "/ledger", M.latest_listing(_landing(spark, folder)))
 

@@ -22,6 +22,7 @@ from cellcover.operators import assemble, counters
 from cellcover.operators.samples import sample_dedup
 from cellcover.sinks import files as sinks
 from cellcover.sources import archives as arch
+from cellcover.sources import mro_xml
 
 ARCHIVE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 HOURLY = {"processingTime": "1 hour"}
@@ -63,7 +64,11 @@ def _ingest_batch(out: str):
         sinks.append_batch(new, seen, batch_id)
         mine = spark.read.parquet(_join(seen, f"batch_id={batch_id}"))
         files = batch.join(mine, "path", "left_semi").dropDuplicates(["path"])
-        samples = assemble.sample_assemble(arch.bundle_expand(files))
+        # Parse the batch's documents once; sample assembly reads them twice.
+        parsed = mro_xml.parse_documents(arch.bundle_expand(files))
+        sinks.append_batch(parsed, _join(out, "_parsed"), batch_id)
+        parsed = spark.read.parquet(_join(out, "_parsed", f"batch_id={batch_id}"))
+        samples = assemble.assemble_samples(assemble.objects_from_parsed(parsed)[0])
         sinks.append_batch(counters.serving_counters(samples, unique=True), _join(out, "sccounter"), batch_id)
 
     return run
