@@ -124,12 +124,14 @@ def max_gsm_rssi(neighbours: Column) -> Column:
     )
 
 
-def overlap_flag(sc: Column, neighbours: Column) -> Column:
-    """More than three neighbours within 6 dB of serving (missing sc acts as 0)."""
+def overlap_flag(sc: Column, neighbours: Column, missing_sc_as_zero: bool = True) -> Column:
+    """More than three neighbours within 6 dB of serving (a missing serving
+    level acts as 0 dBm unless ``missing_sc_as_zero`` is off)."""
+    base = F.coalesce(sc, F.lit(0)) if missing_sc_as_zero else sc
     close = F.filter(
         neighbours,
         lambda n: decode_rsrp(n["rsrp"]).isNotNull()
-        & ((F.coalesce(sc, F.lit(0)) - decode_rsrp(n["rsrp"])) <= config.OVERLAP_DB),
+        & F.coalesce((base - decode_rsrp(n["rsrp"])) <= config.OVERLAP_DB, F.lit(False)),
     )
     return F.size(close) > config.OVERLAP_MIN_NEIGHBOURS
 

@@ -23,26 +23,38 @@ from cellcover.operators.samples import (
 
 FILE_CELL = ("file_id", "eci")
 
+# "reference" keeps the established reading (a counter that never fired is
+# NULL; a missing serving level acts as 0 dBm in differences); "corrected"
+# counts nothing as 0 and leaves the difference of such a row out.
+MODES = ("reference", "corrected")
+
+
+def _n(mode: str):
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    return radio.count_true if mode == "reference" else radio.count_true0
+
 
 def _file_cols(**extra: F.Column) -> dict[str, F.Column]:
     return {"starttime": F.col("starttime"), "enbid": F.col("enbid"), **extra}
 
 
-def _overlap() -> F.Column:
-    return radio.overlap_flag(radio.sc_dbm(), zipped_neighbours("rsrp"))
+def _overlap(mode: str = "reference") -> F.Column:
+    return radio.overlap_flag(radio.sc_dbm(), zipped_neighbours("rsrp"), missing_sc_as_zero=(mode == "reference"))
 
 
-def serving_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
+def serving_counters(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
     """Per file and serving cell: samples, covered, weak, level sum, overlap."""
-    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), overlap=_overlap()), unique)
+    n = _n(mode)
+    s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), overlap=_overlap(mode)), unique)
     agg = s.groupBy(*FILE_CELL).agg(
         F.min("starttime").alias("starttime"),
         F.min("enbid").alias("enodebid"),
-        radio.count_true(F.col("sc") >= config.WEAK_DBM).cast("int").alias("sc_rsrp_valid_counter"),
+        n(F.col("sc") >= config.WEAK_DBM).cast("int").alias("sc_rsrp_valid_counter"),
         F.count(F.lit(1)).cast("int").alias("sc_rsrp_counter"),
         F.sum("sc").cast("double").alias("sc_rsrp_numerator"),
-        radio.count_true(F.col("overlap")).cast("int").alias("sc_overlapcoverage_counter"),
-        radio.count_true(F.col("sc") < config.WEAK_DBM).cast("int").alias("sc_rsrp_invalid_counter"),
+        n(F.col("overlap")).cast("int").alias("sc_overlapcoverage_counter"),
+        n(F.col("sc") < config.WEAK_DBM).cast("int").alias("sc_rsrp_invalid_counter"),
     )
     return agg.select(
         "file_id",
@@ -58,11 +70,12 @@ def serving_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def overlap_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
+def overlap_coverage(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
     """Per file and cell: samples and samples with more than 3 close neighbours."""
-    s = sample_dedup(samples, {"overlap": _overlap()}, unique)
+    n = _n(mode)
+    s = sample_dedup(samples, {"overlap": _overlap(mode)}, unique)
     return s.groupBy(*FILE_CELL).agg(
-        F.count(F.lit(1)).alias("samples"), radio.count_true(F.col("overlap")).cast("long").alias("overlap")
+        F.count(F.lit(1)).alias("samples"), n(F.col("overlap")).cast("long").alias("overlap")
     )
 
 
@@ -81,14 +94,16 @@ def _neighbour_rows(samples: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def neighbour_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
+def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
     """Per file, cell and neighbour relation (EARFCN, PCI): level sums and
     counts of rows within 3, 6, 10 and 12 dB of the serving level.
 
     ``diff = coalesce(sc, 0) - nc`` is signed, so a stronger neighbour passes
     every threshold; a missing serving level acts as 0 dBm.
     """
-    r = _neighbour_rows(samples, unique).withColumn("diff", F.coalesce(F.col("sc"), F.lit(0)) - F.col("nc"))
+    n = _n(mode)
+    sc = F.coalesce(F.col("sc"), F.lit(0)) if mode == "reference" else F.col("sc")
+    r = _neighbour_rows(samples, unique).withColumn("diff", sc - F.col("nc"))
     d = F.col("diff")
     agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
         F.min("starttime").alias("starttime"),
@@ -96,11 +111,11 @@ def neighbour_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
         F.sum("nc").cast("double").alias("nc_rsrp_numerator"),
         F.count(F.lit(1)).cast("int").alias("nc_rsrp_counter"),
         F.sum("diff").cast("double").alias("nc_rsrpdiff_numerator"),
-        radio.count_true(d <= 3).cast("int").alias("nc_rsrp_diff3_counter"),
-        radio.count_true(d <= 6).cast("int").alias("nc_rsrp_diff6_counter"),
-        radio.count_true(d <= 12).cast("int").alias("nc_rsrp_diff12_counter"),
-        radio.count_true((d <= 6) & (F.col("sc") > config.WEAK_DBM)).cast("int").alias("nc_rsrp_diff6_valid_counter"),
-        radio.count_true(d <= 10).cast("int").alias("nc_rsrp_diff10_counter"),
+        n(d <= 3).cast("int").alias("nc_rsrp_diff3_counter"),
+        n(d <= 6).cast("int").alias("nc_rsrp_diff6_counter"),
+        n(d <= 12).cast("int").alias("nc_rsrp_diff12_counter"),
+        n((d <= 6) & (F.col("sc") > config.WEAK_DBM)).cast("int").alias("nc_rsrp_diff6_valid_counter"),
+        n(d <= 10).cast("int").alias("nc_rsrp_diff10_counter"),
     )
     return agg.select(
         "file_id",
@@ -121,8 +136,9 @@ def neighbour_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def neighbour_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
+def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
     """Per file, cell and relation, over rows where both levels are present."""
+    n = _n(mode)
     r = _neighbour_rows(samples, unique).where(F.col("sc").isNotNull() & F.col("nc").isNotNull())
     nc = F.col("nc")
     agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
@@ -130,8 +146,8 @@ def neighbour_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
         F.min("enbid").alias("enbid"),
         F.count(F.lit(1)).cast("double").alias("nc_rsrp_count"),
         F.sum(nc).cast("double").alias("nc_rsrp_accumulate"),
-        radio.count_true(nc < config.WEAK_DBM).cast("double").alias("nc_weakcount_110"),
-        radio.count_true(nc < config.WEAK_DBM_STRICT).cast("double").alias("nc_weakcount_113"),
+        n(nc < config.WEAK_DBM).cast("double").alias("nc_weakcount_110"),
+        n(nc < config.WEAK_DBM_STRICT).cast("double").alias("nc_weakcount_113"),
     )
     return agg.select(
         "file_id", "starttime", "enbid", "eci",
@@ -142,7 +158,7 @@ def neighbour_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def frequency_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
+def frequency_coverage(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
     """Per file, cell and neighbour EARFCN: the best neighbour level of each
     sample on that frequency, counted and summed.
 
@@ -150,6 +166,7 @@ def frequency_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
     array functions, so there is a single shuffle (on file, cell, frequency)
     after deduplication. A NULL EARFCN is a frequency of its own.
     """
+    n = _n(mode)
     s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), neighbours=zipped_neighbours("rsrp", "earfcn")), unique)
     s = s.where(F.col("sc").isNotNull())
     present = F.filter(
@@ -172,8 +189,8 @@ def frequency_coverage(samples: DataFrame, unique: bool = False) -> DataFrame:
         F.min("enbid").alias("enbid"),
         F.count(b).cast("double").alias("freq_rsrp_count"),
         F.sum(b).cast("double").alias("freq_rsrp_accumulate"),
-        radio.count_true(b < config.WEAK_DBM).cast("double").alias("freq_weakcount_110"),
-        radio.count_true(b < config.WEAK_DBM_STRICT).cast("double").alias("freq_weakcount_113"),
+        n(b < config.WEAK_DBM).cast("double").alias("freq_weakcount_110"),
+        n(b < config.WEAK_DBM_STRICT).cast("double").alias("freq_weakcount_113"),
     )
     return agg.select(
         "file_id", "starttime", "enbid", "eci", "freq",

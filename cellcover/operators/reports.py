@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellcover import config, schemas
 from cellcover.functions import radio
-from cellcover.functions.rates import rate, safe_div
+from cellcover.functions.rates import rate, rate_filled, safe_div
 
 CELL = ("enbid", "eci")
 DISTRICT = ("city", "country")
@@ -34,21 +34,23 @@ def _sum_measures(measures=schemas.CMP_MEASURES) -> list[Column]:
     return [F.sum(m).alias(m) for m in measures]
 
 
-def daily_rollup(counters: DataFrame, day: dt.date) -> DataFrame:
+def daily_rollup(counters: DataFrame, day: dt.date, mode: str = "reference") -> DataFrame:
     """One row per eNB and cell for one day: the 14 measures summed.
 
     Rows with starttime in [day, day + 1) count, repeats each time (the
     filter reaches the Parquet scan). As the daily table has always been
-    filled, ``arfcn_str`` and ``rsrp_maxavg_cmcc`` stay NULL.
+    filled, ``arfcn_str`` and ``rsrp_maxavg_cmcc`` stay NULL; the corrected
+    reading sums ``rsrp_maxavg_cmcc`` too.
     """
     start = _midnight(day)
     end = _midnight(day + dt.timedelta(days=1))
     d = counters.where((F.col("starttime") >= start) & (F.col("starttime") < end))
-    agg = d.groupBy(*CELL).agg(*_sum_measures())
+    agg = d.groupBy(*CELL).agg(*_sum_measures(), F.sum("rsrp_maxavg_cmcc").alias("maxavg"))
+    maxavg = F.col("maxavg") if mode == "corrected" else F.lit(None).cast("double")
     return agg.select(
         start.alias("starttime"), *CELL, *schemas.CMP_MEASURES,
         F.lit(None).cast("string").alias("arfcn_str"),
-        F.lit(None).cast("double").alias("rsrp_maxavg_cmcc"),
+        maxavg.alias("rsrp_maxavg_cmcc"),
     )
 
 
@@ -71,15 +73,19 @@ def monthly_rollup(counters: DataFrame) -> DataFrame:
     return period_rollup(counters, "month")
 
 
-def _rates(c: str = "") -> dict[str, Column]:
-    """Own and competitor coverage rates of a cell-day (or of district sums)."""
-    def col(name: str) -> Column:
-        return F.col(c + name)
+def _rates(mode: str = "reference") -> dict[str, Column]:
+    """Own and competitor coverage rates of a cell-day (or of district sums).
 
-    out = {"r": rate(col("rsrp_weak_cmcc"), col("rsrp_count_cmcc"))}
+    The corrected reading takes a missing weak count as 0, so a cell without
+    weak samples covers at 1.0 instead of NULL.
+    """
+    fn = rate if mode == "reference" else rate_filled
+    c = F.col
+    out = {"r": fn(c("rsrp_weak_cmcc"), c("rsrp_count_cmcc")),
+           "r_inter": fn(c("rsrp_weak_inter_cmcc"), c("rsrp_count_inter_cmcc"))}
     for x in ("chun", "chte"):
         for t in ("110", "113"):
-            out[f"r{x}_{t}"] = rate(col(f"rsrp_weak_{x}_{t}"), col(f"rsrp_count_{x}"))
+            out[f"r{x}_{t}"] = fn(c(f"rsrp_weak_{x}_{t}"), c(f"rsrp_count_{x}"))
     return out
 
 
@@ -100,9 +106,23 @@ def _opponent_level(r: Column, competitors: list[Column]) -> Column:
     )
 
 
-def cell_metrics(daily: DataFrame) -> DataFrame:
+def _smaller_lead(r: Column, rt: dict[str, Column], mode: str) -> Column:
+    """The smaller own lead over a competitor at -113 dBm.
+
+    The established report compares a weak count with a rate (so it picks
+    competitor 1 whenever both rates exist); the corrected reading takes the
+    least of the two leads.
+    """
+    if mode == "corrected":
+        return F.least(r - rt["rchun_113"], r - rt["rchte_113"])
+    return F.when(
+        _true((r - F.col("rsrp_weak_chun_113")) < (r - rt["rchte_113"])), r - rt["rchun_113"]
+    ).otherwise(r - rt["rchte_113"])
+
+
+def cell_metrics(daily: DataFrame, mode: str = "reference") -> DataFrame:
     """All derived per-cell-day columns of the daily cell report."""
-    rt = _rates()
+    rt = _rates(mode)
     r = rt["r"]
     c = F.col
     m = daily.select(
@@ -112,7 +132,7 @@ def cell_metrics(daily: DataFrame) -> DataFrame:
         safe_div(c("rsrp_avg_chte_nume"), c("rsrp_count_chte")).alias("rsrp_avg_chte"),
         safe_div(c("rsrp_avg_inter_cmcc_nume"), c("rsrp_count_inter_cmcc")).alias("rsrp_avg_inter_cmcc"),
         r.alias("rsrp_coverage_rate_cmcc"),
-        rate(c("rsrp_weak_inter_cmcc"), c("rsrp_count_inter_cmcc")).alias("rsrp_coverage_rate_inter_cmcc"),
+        rt["r_inter"].alias("rsrp_coverage_rate_inter_cmcc"),
         rt["rchun_110"].alias("rsrp_coverage_rate_chun_110"),
         rt["rchte_110"].alias("rsrp_coverage_rate_chte_110"),
         rt["rchun_113"].alias("rsrp_coverage_rate_chun_113"),
@@ -125,19 +145,14 @@ def cell_metrics(daily: DataFrame) -> DataFrame:
         _opponent_level(r, [rt["rchun_113"], rt["rchte_113"]]).alias("opponent_level_113"),
         _opponent_level(r, [rt["rchun_113"]]).alias("opponent_level_113_chun"),
         _opponent_level(r, [rt["rchte_113"]]).alias("opponent_level_113_chte"),
-        # The smaller lead over a competitor at -113 dBm, chosen the way the
-        # report has always chosen it: the first comparison sets a weak count
-        # against a rate (so it picks chun whenever both rates exist).
-        F.when(
-            _true((r - c("rsrp_weak_chun_113")) < (r - rt["rchte_113"])), r - rt["rchun_113"]
-        ).otherwise(r - rt["rchte_113"]).alias("opponent_coverage_rate_min"),
+        _smaller_lead(r, rt, mode).alias("opponent_coverage_rate_min"),
         radio.coverage_group(c("eci")).alias("cell_coverage_id"),
     )
     return m
 
 
-def cell_rates(daily: DataFrame) -> DataFrame:
-    return cell_metrics(daily).select(
+def cell_rates(daily: DataFrame, mode: str = "reference") -> DataFrame:
+    return cell_metrics(daily, mode).select(
         "starttime", *CELL, "rsrp_avg", "rsrp_avg_chun", "rsrp_avg_chte", "rsrp_avg_inter_cmcc",
         "rsrp_coverage_rate_cmcc", "rsrp_coverage_rate_inter_cmcc",
         "rsrp_coverage_rate_chun_110", "rsrp_coverage_rate_chte_110",
@@ -145,32 +160,32 @@ def cell_rates(daily: DataFrame) -> DataFrame:
     )
 
 
-def cell_flags(daily: DataFrame) -> DataFrame:
-    return cell_metrics(daily).select(
+def cell_flags(daily: DataFrame, mode: str = "reference") -> DataFrame:
+    return cell_metrics(daily, mode).select(
         "starttime", *CELL, "efct_cell_cmcc", "efct_cell_chun", "efct_cell_chte", "weak_cell_cmcc"
     )
 
 
-def opponent_levels(daily: DataFrame) -> DataFrame:
-    return cell_metrics(daily).select(
+def opponent_levels(daily: DataFrame, mode: str = "reference") -> DataFrame:
+    return cell_metrics(daily, mode).select(
         "starttime", *CELL, "opponent_level_110", "opponent_level_113",
         "opponent_level_113_chun", "opponent_level_113_chte",
     )
 
 
-def min_advantage(daily: DataFrame) -> DataFrame:
-    return cell_metrics(daily).select("starttime", *CELL, "opponent_coverage_rate_min")
+def min_advantage(daily: DataFrame, mode: str = "reference") -> DataFrame:
+    return cell_metrics(daily, mode).select("starttime", *CELL, "opponent_coverage_rate_min")
 
 
-def cell_kpis(daily: DataFrame) -> DataFrame:
+def cell_kpis(daily: DataFrame, mode: str = "reference") -> DataFrame:
     """The 31-column daily cell report."""
-    return cell_metrics(daily).select(*schemas.CELL_REPORT_COLUMNS)
+    return cell_metrics(daily, mode).select(*schemas.CELL_REPORT_COLUMNS)
 
 
-def weak_cell_competitor_check(daily: DataFrame) -> DataFrame:
+def weak_cell_competitor_check(daily: DataFrame, mode: str = "reference") -> DataFrame:
     """Cells whose own coverage is weak, and whether a competitor covers them
     better (its -113 dBm coverage rate above 0.8)."""
-    m = cell_metrics(daily).where(F.col("weak_cell_cmcc"))
+    m = cell_metrics(daily, mode).where(F.col("weak_cell_cmcc"))
     return m.select(
         F.to_date("starttime").alias("day"), *CELL, "rsrp_count_cmcc",
         "rsrp_coverage_rate_cmcc", "rsrp_coverage_rate_chun_113", "rsrp_coverage_rate_chte_113",
@@ -214,8 +229,8 @@ def district_base_count(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy(*DISTRICT).agg(F.count(F.lit(1)).alias("sum_base_cell_cmcc"))
 
 
-def _district_cells(daily: DataFrame, inventory: DataFrame) -> DataFrame:
-    m = cell_metrics(daily)
+def _district_cells(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+    m = cell_metrics(daily, mode)
     return m.join(inventory.select("eci", "city", "country", "cover_type", "atu_database"), "eci")
 
 
@@ -238,15 +253,15 @@ def _district_measures(j: DataFrame, day_col: Column) -> DataFrame:
     )
 
 
-def _district_competitor_all(daily: DataFrame, inventory: DataFrame) -> DataFrame:
+def _district_competitor_all(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
     """Every column of the district competitor report, before selection.
 
     Districts with a NULL city or district drop out at the equi-join with
     the inventory counts, as the report has always dropped them.
     """
-    j = _district_cells(daily, inventory)
+    j = _district_cells(daily, inventory, mode)
     d = _district_measures(j, F.col("starttime")).join(district_base_count(inventory), list(DISTRICT))
-    rt = _rates()
+    rt = _rates(mode)
     c = F.col
     cells = c("sum_mro_cell_cmcc")
     out = d.select(
@@ -269,13 +284,11 @@ def _district_competitor_all(daily: DataFrame, inventory: DataFrame) -> DataFram
         chte = c("sta_rsrp_coverage_rate_cmcc") - c(f"sta_rsrp_coverage_rate_chte_{t}")
         out = out.withColumn(f"dif_sta_rsrp_coverage_rate_cmcc_chun_{t}", chun)
         out = out.withColumn(f"dif_sta_rsrp_coverage_rate_cmcc_chte_{t}", chte)
-        # CASE a < b THEN a ELSE b: a NULL side yields the competitor-2 gap.
-        out = out.withColumn(
-            f"opponent_coverage_{t}_min",
-            F.when(_true(c(f"dif_sta_rsrp_coverage_rate_cmcc_chun_{t}") < c(f"dif_sta_rsrp_coverage_rate_cmcc_chte_{t}")),
-                   c(f"dif_sta_rsrp_coverage_rate_cmcc_chun_{t}"))
-            .otherwise(c(f"dif_sta_rsrp_coverage_rate_cmcc_chte_{t}")),
-        )
+        a, b = c(f"dif_sta_rsrp_coverage_rate_cmcc_chun_{t}"), c(f"dif_sta_rsrp_coverage_rate_cmcc_chte_{t}")
+        # Established: CASE a < b THEN a ELSE b, so a NULL side yields the
+        # competitor-2 gap; corrected: the least gap, skipping a NULL one.
+        smaller = F.least(a, b) if mode == "corrected" else F.when(_true(a < b), a).otherwise(b)
+        out = out.withColumn(f"opponent_coverage_{t}_min", smaller)
     out = out.withColumn(
         "opponent_level_113_cell_proportion_min",
         F.when(_true(c("opponent_level_113_chun_cell_num") < c("opponent_level_113_chte_cell_num")),
@@ -285,13 +298,13 @@ def _district_competitor_all(daily: DataFrame, inventory: DataFrame) -> DataFram
     return out
 
 
-def district_competitor_report(daily: DataFrame, inventory: DataFrame) -> DataFrame:
+def district_competitor_report(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
     """The 27-column district report comparing own coverage with competitors."""
-    return _district_competitor_all(daily, inventory).select(*schemas.DISTRICT_COMPETITOR_COLUMNS)
+    return _district_competitor_all(daily, inventory, mode).select(*schemas.DISTRICT_COMPETITOR_COLUMNS)
 
 
-def district_rates(daily: DataFrame, inventory: DataFrame) -> DataFrame:
-    return _district_competitor_all(daily, inventory).select(
+def district_rates(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+    return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT, "sta_rsrp_coverage_rate_cmcc", "sta_rsrp_coverage_rate_chun_110",
         "sta_rsrp_coverage_rate_chte_110", "sta_rsrp_coverage_rate_chun_113",
         "sta_rsrp_coverage_rate_chte_113", "sum_rsrp_count_cmcc", "sum_rsrp_count_chun",
@@ -299,8 +312,8 @@ def district_rates(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def district_gaps(daily: DataFrame, inventory: DataFrame) -> DataFrame:
-    return _district_competitor_all(daily, inventory).select(
+def district_gaps(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+    return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT,
         "dif_sta_rsrp_coverage_rate_cmcc_chun_110", "dif_sta_rsrp_coverage_rate_cmcc_chte_110",
         "opponent_coverage_110_min",
@@ -309,8 +322,8 @@ def district_gaps(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def district_opponent_cells(daily: DataFrame, inventory: DataFrame) -> DataFrame:
-    return _district_competitor_all(daily, inventory).select(
+def district_opponent_cells(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+    return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT, "sum_mro_cell_cmcc", "opponent_level_113_cell_num",
         "opponent_level_113_chun_cell_num", "opponent_level_113_chte_cell_num",
         "opponent_level_113_cell_proportion", "opponent_level_113_chun_cell_proportion",
@@ -318,20 +331,20 @@ def district_opponent_cells(daily: DataFrame, inventory: DataFrame) -> DataFrame
     )
 
 
-def district_base_join(daily: DataFrame, inventory: DataFrame) -> DataFrame:
-    return _district_competitor_all(daily, inventory).select(
+def district_base_join(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+    return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT, "sum_base_cell_cmcc", "sum_mro_cell_cmcc", "cell_base_num_proportion"
     )
 
 
-def district_own_report(daily: DataFrame, inventory: DataFrame) -> DataFrame:
+def district_own_report(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
     """Per city and district: own samples, weak samples, reporting and
     effective cells, coverage rate and weak outdoor cells.
 
     Only inventory rows flagged ``atu_database`` take part; NULL keys form
     groups of their own here.
     """
-    m = cell_metrics(daily)
+    m = cell_metrics(daily, mode)
     inv = inventory.where(F.col("atu_database").eqNullSafe(True)).select("eci", "city", "country", "cover_type")
     j = m.join(inv, "eci")
     agg = j.groupBy(*DISTRICT).agg(
@@ -346,7 +359,8 @@ def district_own_report(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     return agg.select(
         "starttime", *DISTRICT, "sum_rsrp_count_cmcc", "sum_rsrp_weak_cmcc", "sum_mro_cell_cmcc",
         "sum_efct_cell_cmcc",
-        rate(F.col("sum_rsrp_weak_cmcc"), F.col("sum_rsrp_count_cmcc")).alias("sta_rsrp_coverage_rate_cmcc"),
+        (rate if mode == "reference" else rate_filled)(F.col("sum_rsrp_weak_cmcc"), F.col("sum_rsrp_count_cmcc"))
+        .alias("sta_rsrp_coverage_rate_cmcc"),
         "sum_weak_cell_cmcc",
     )
 

@@ -46,9 +46,9 @@ def report_day(counters: DataFrame, day=None) -> dt.date:
     return as_date(day) if day is not None else latest_day(counters)
 
 
-def _daily(spark: SparkSession, folder: str, day=None) -> DataFrame:
+def _daily(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
     counters = _counters(spark, folder)
-    return R.daily_rollup(counters, report_day(counters, day))
+    return R.daily_rollup(counters, report_day(counters, day), mode)
 
 
 # -- samples and per-file counters -----------------------------------------
@@ -70,24 +70,24 @@ def best_per_operator(spark: SparkSession, folder: str) -> DataFrame:
     return S.best_per_operator(_samples(spark, folder))
 
 
-def serving_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return C.serving_counters(_samples(spark, folder))
+def serving_counters(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    return C.serving_counters(_samples(spark, folder), mode=mode)
 
 
-def overlap_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return C.overlap_coverage(_samples(spark, folder))
+def overlap_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    return C.overlap_coverage(_samples(spark, folder), mode=mode)
 
 
-def neighbour_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return C.neighbour_counters(_samples(spark, folder))
+def neighbour_counters(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    return C.neighbour_counters(_samples(spark, folder), mode=mode)
 
 
-def neighbour_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return C.neighbour_coverage(_samples(spark, folder))
+def neighbour_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    return C.neighbour_coverage(_samples(spark, folder), mode=mode)
 
 
-def frequency_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return C.frequency_coverage(_samples(spark, folder))
+def frequency_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    return C.frequency_coverage(_samples(spark, folder), mode=mode)
 
 
 def earfcn_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,36 +134,36 @@ def dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- daily cell and district reports ---------------------------------------
 
-def daily_rollup(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return _daily(spark, folder, day)
+def daily_rollup(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return _daily(spark, folder, day, mode)
 
 
 def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return R.monthly_rollup(_counters(spark, folder))
 
 
-def cell_rates(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.cell_rates(_daily(spark, folder, day))
+def cell_rates(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.cell_rates(_daily(spark, folder, day, mode), mode)
 
 
-def cell_flags(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.cell_flags(_daily(spark, folder, day))
+def cell_flags(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.cell_flags(_daily(spark, folder, day, mode), mode)
 
 
-def opponent_levels(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.opponent_levels(_daily(spark, folder, day))
+def opponent_levels(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.opponent_levels(_daily(spark, folder, day, mode), mode)
 
 
-def min_advantage(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.min_advantage(_daily(spark, folder, day))
+def min_advantage(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.min_advantage(_daily(spark, folder, day, mode), mode)
 
 
-def cell_kpis(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.cell_kpis(_daily(spark, folder, day))
+def cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.cell_kpis(_daily(spark, folder, day, mode), mode)
 
 
-def weak_cell_competitor_check(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.weak_cell_competitor_check(_daily(spark, folder, day))
+def weak_cell_competitor_check(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.weak_cell_competitor_check(_daily(spark, folder, day, mode), mode)
 
 
 def cell_id_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,28 +182,28 @@ def district_base_count(spark: SparkSession, folder: str) -> DataFrame:
     return R.district_base_count(_inventory(spark, folder))
 
 
-def district_own_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.district_own_report(_daily(spark, folder, day), _inventory(spark, folder))
+def district_own_report(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.district_own_report(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_competitor_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.district_competitor_report(_daily(spark, folder, day), _inventory(spark, folder))
+def district_competitor_report(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.district_competitor_report(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_rates(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.district_rates(_daily(spark, folder, day), _inventory(spark, folder))
+def district_rates(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.district_rates(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_gaps(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.district_gaps(_daily(spark, folder, day), _inventory(spark, folder))
+def district_gaps(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.district_gaps(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_opponent_cells(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.district_opponent_cells(_daily(spark, folder, day), _inventory(spark, folder))
+def district_opponent_cells(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.district_opponent_cells(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_base_join(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    return R.district_base_join(_daily(spark, folder, day), _inventory(spark, folder))
+def district_base_join(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    return R.district_base_join(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
 # -- landing listing and ledger --------------------------------------------
@@ -475,3 +475,10 @@ def ledger_latency(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Unloadable archives and problems per source, day and kind."""
     return P.quarantine_summary(corrupt_quarantine(spark, folder))
+
+
+def cell_kpis_corrected(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """The 31-column cell report in the corrected reading: coverage 1.0 for
+    cells without weak samples, the least lead over a competitor, and the
+    daily own-best sum kept."""
+    return cell_kpis(spark, folder, day, "corrected")
