@@ -496,7 +496,7 @@ BEST_PER_OPERATOR_SQL = "WITH " + BEST_LEVELS_SQL + """
 SELECT file_id, ue_id, ts, eci, sc, own, chun, chte, win FROM bw
 """
 
-COMPETITOR_COUNTERS_SQL = "WITH " + BEST_LEVELS_SQL + "," + _EARFCN_JSON_SQL + """,
+COMPETITOR_COUNTERS_CTES = BEST_LEVELS_SQL + "," + _EARFCN_JSON_SQL + """,
 agg AS (
   SELECT file_id, eci, min(starttime) AS starttime, min(enbid) AS enbid,
          CAST(sum(sc) AS DOUBLE) AS rsrp_avg_cmcc,
@@ -514,7 +514,9 @@ agg AS (
          CAST(sum(CASE WHEN win THEN 1 END) AS DOUBLE) AS rsrp_count_inter_cmcc,
          CAST(sum(CASE WHEN win AND own < -110 THEN 1 END) AS DOUBLE) AS rsrp_weak_inter_cmcc,
          CAST(sum(own) AS DOUBLE) AS rsrp_maxavg_cmcc
-  FROM bw GROUP BY file_id, eci)
+  FROM bw GROUP BY file_id, eci)"""
+
+COMPETITOR_COUNTERS_SELECT = """
 SELECT agg.file_id, starttime, enbid, agg.eci, rsrp_avg_cmcc, rsrp_count_cmcc, rsrp_avg_chun_nume,
        rsrp_avg_chte_nume, rsrp_count_chun, rsrp_count_chte, rsrp_weak_cmcc, rsrp_weak_chun_110,
        rsrp_weak_chte_110, rsrp_weak_chun_113, rsrp_weak_chte_113, rsrp_avg_inter_cmcc_nume,
@@ -522,6 +524,8 @@ SELECT agg.file_id, starttime, enbid, agg.eci, rsrp_avg_cmcc, rsrp_count_cmcc, r
 FROM agg LEFT JOIN sets USING (file_id, eci)
 """
 
+COMPETITOR_COUNTERS_SQL = "WITH " + COMPETITOR_COUNTERS_CTES + "\n" + COMPETITOR_COUNTERS_SELECT
+
 COMPETITOR_COUNTERS_CORRECTED_SQL = "WITH " + NEIGHBOUR_ROWS_SQL + """,
 pb AS (
   SELECT file_id, ue_id, ts, eci,

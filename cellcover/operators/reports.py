@@ -575,3 +575,17 @@ SELECT starttime, city, country, sum_base_cell_cmcc, sum_mro_cell_cmcc,
        CASE WHEN sum_base_cell_cmcc <> 0 THEN sum_mro_cell_cmcc / sum_base_cell_cmcc END AS cell_base_num_proportion
 FROM dg
 """
+
+
+def _from_samples(sql: str) -> str:
+    """A statement over cell_counters, run instead over the per-file
+    competitor counters computed from the samples."""
+    from cellcover.operators import counters
+
+    return (
+        "WITH " + counters.COMPETITOR_COUNTERS_CTES + ",\nper_file AS (" + counters.COMPETITOR_COUNTERS_SELECT
+        + "),\n" + sql.strip()[len("WITH "):].replace("FROM cell_counters", "FROM per_file")
+    )
+
+
+SAMPLE_CELL_KPIS_SQL = _from_samples(CELL_KPIS_SQL)

@@ -482,3 +482,13 @@ def cell_kpis_corrected(spark: SparkSession, folder: str, day=None) -> DataFrame
     cells without weak samples, the least lead over a competitor, and the
     daily own-best sum kept."""
     return cell_kpis(spark, folder, day, "corrected")
+
+
+def sample_cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """The 31-column cell report built straight from samples: per-file
+    competitor counters, rolled up to the day's cells, then the KPIs. By
+    default the latest day the samples hold."""
+    samples = _samples(spark, folder)
+    day = as_date(day) if day is not None else latest_day(samples)
+    per_file = C.competitor_counters(samples)
+    return R.cell_kpis(R.daily_rollup(per_file, day, mode), mode)

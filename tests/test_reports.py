@@ -32,3 +32,9 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, name, sql):
     d = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sf_dir"])
+def test_cell_report_from_samples(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(jobs.sample_cell_kpis(spark, d), d, reports.SAMPLE_CELL_KPIS_SQL)
