@@ -65,15 +65,34 @@ def object_problems(objs: DataFrame) -> DataFrame:
     return p.select("path", "member", F.lit("object").alias("kind"), "object_pos", "reason")
 
 
+def _pos_col(name: str) -> str:
+    return f"_p_{name}"
+
+
+def _with_positions(objs: DataFrame, names) -> DataFrame:
+    """Each field's 0-based position in the object's header (its first
+    occurrence; NULL when absent), computed once per object so the per-row
+    lookups below are plain array indexing."""
+    header = F.col("header")
+    return objs.select(
+        "*", *[F.when(F.array_position(header, n) > 0, F.array_position(header, n) - 1).alias(_pos_col(n)) for n in names]
+    )
+
+
+def _at(values: Column, name: str) -> Column:
+    return F.get(values, F.col(_pos_col(name)))
+
+
 def primary_samples(objs: DataFrame) -> DataFrame:
     """One sample row per loadable primary object (not yet deduplicated)."""
     p = objs.where(F.col("primary")).where(_object_problem(objs).isNull())
+    p = _with_positions(p, KNOWN_FIELDS)
     header = F.col("header")
     rows = F.transform(F.col("v"), lambda x: mro_xml.split_values(x))
     first = F.get(rows, 0)
-    serving = F.struct(*[_int_field(header, first, n).alias(c) for n, c in config.SERVING_FIELDS])
+    serving = F.struct(*[_at(first, n).try_cast("int").alias(c) for n, c in config.SERVING_FIELDS])
     neighbours = F.transform(
-        rows, lambda r: F.struct(*[_int_field(header, r, n).alias(c) for n, c in config.NEIGHBOUR_FIELDS])
+        rows, lambda r: F.struct(*[_at(r, n).try_cast("int").alias(c) for n, c in config.NEIGHBOUR_FIELDS])
     )
     names = F.array_distinct(header)
     extra = F.transform(
