@@ -589,3 +589,18 @@ def _from_samples(sql: str) -> str:
 
 
 SAMPLE_CELL_KPIS_SQL = _from_samples(CELL_KPIS_SQL)
+
+
+def _corrected(sql: str) -> str:
+    """A daily-cell statement in the corrected reading: weak counts missing
+    as 0 in every rate, and the least lead over a competitor."""
+    out = sql
+    for weak in ("rsrp_weak_cmcc", "rsrp_weak_inter_cmcc", "rsrp_weak_chun_110", "rsrp_weak_chte_110",
+                 "rsrp_weak_chun_113", "rsrp_weak_chte_113"):
+        out = out.replace(f"THEN {weak} / ", f"THEN coalesce({weak}, 0) / ")
+    old = ("CASE WHEN (r - rsrp_weak_chun_113) < (r - rchte_113) THEN r - rchun_113 ELSE r - rchte_113 END")
+    assert old in out
+    return out.replace(old, "least(r - rchun_113, r - rchte_113)")
+
+
+CELL_KPIS_CORRECTED_SQL = _corrected(CELL_KPIS_SQL)

@@ -71,3 +71,12 @@ def test_corrected_daily_fill_sums_own_best(spark):
     ref = reports.daily_rollup(_cells(spark), DAY).agg(F.sum("rsrp_maxavg_cmcc")).first()[0]
     cor = reports.daily_rollup(_cells(spark), DAY, mode="corrected").agg(F.sum("rsrp_maxavg_cmcc")).first()[0]
     assert ref is None and cor == -15000.0
+
+
+def test_corrected_cell_report_matches_sql(spark, sf_dir, odd_dir):
+    from cellcover.plans import jobs
+
+    from .oracle import assert_same
+
+    for d in (sf_dir, odd_dir):
+        assert_same(jobs.cell_kpis_corrected(spark, d), d, reports.CELL_KPIS_CORRECTED_SQL)
