@@ -59,50 +59,62 @@ def sample_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rsrp_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sample, the serving and neighbour levels decoded to dBm (code 141 and NULL missing)."""
     return S.rsrp_decode(_samples(spark, folder))
 
 
 def max_gsm_rssi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sample, the strongest non-negative GSM neighbour RSSI (NULL when none), as kept in the serving detail."""
     return S.max_gsm_rssi(_samples(spark, folder))
 
 
 def best_per_operator(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sample: serving level, best own-network level, each competitor's best level and whether own beats both."""
     return S.best_per_operator(_samples(spark, folder))
 
 
 def serving_counters(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    """Per file and serving cell: samples, covered (>= -110 dBm) and weak samples, level sum and samples with overlapping coverage."""
     return C.serving_counters(_samples(spark, folder), mode=mode)
 
 
 def overlap_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    """Per file and cell: samples, and samples hearing more than three neighbours within 6 dB of the serving level."""
     return C.overlap_coverage(_samples(spark, folder), mode=mode)
 
 
 def neighbour_counters(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    """Per file, cell and neighbour relation: row count, level sums and rows within 3, 6, 10 and 12 dB of the serving level."""
     return C.neighbour_counters(_samples(spark, folder), mode=mode)
 
 
 def neighbour_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    """Per file, cell and relation with both levels present: rows, level sum, weak counts and the relation's operator."""
     return C.neighbour_coverage(_samples(spark, folder), mode=mode)
 
 
 def frequency_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+    """Per file, cell and neighbour carrier: samples whose best neighbour on it is present, the best-level sum and weak counts."""
     return C.frequency_coverage(_samples(spark, folder), mode=mode)
 
 
 def earfcn_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and cell: the distinct neighbour carriers heard, grouped by operator, as a JSON object."""
     return C.earfcn_sets(_samples(spark, folder))
 
 
 def competitor_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and cell: own and competitor level sums, counts and weak counts, own-better-than-both counts and the EARFCN sets."""
     return C.competitor_counters(_samples(spark, folder))
 
 
 def competitor_counters_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor counters in the corrected reading: plain maxima, an absent competitor loses, zero counts are 0."""
     return C.competitor_counters_corrected(_samples(spark, folder))
 
 
 def operator_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Every neighbour carrier heard, its operator by the band plan, and how many neighbour rows carry it."""
     return C.operator_classify(_samples(spark, folder))
 
 
@@ -113,6 +125,7 @@ def retention_filter(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 
 def watchlist_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample rows of watchlisted eNBs only."""
     w = read_table(spark, folder, "enb_watchlist")
     return S.watchlist_semi_join(_samples(spark, folder), w).select(
         "file_id", "enbid", "eci", "ue_id", "ts", "object_pos"
@@ -120,10 +133,12 @@ def watchlist_semi_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One detail row per sample of watchlisted eNBs: keys, strongest GSM RSSI and the raw serving fields."""
     return S.serving_detail(_samples(spark, folder), read_table(spark, folder, "enb_watchlist"))
 
 
 def neighbour_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One detail row per neighbour row of every sample, all-missing rows included."""
     return S.neighbour_detail(_samples(spark, folder))
 
 
@@ -135,74 +150,92 @@ def dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
 # -- daily cell and district reports ---------------------------------------
 
 def daily_rollup(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """One day's per-file competitor counters summed to one row per eNB and cell."""
     return _daily(spark, folder, day, mode)
 
 
 def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor counters summed per calendar month and cell."""
     return R.monthly_rollup(_counters(spark, folder))
 
 
 def cell_rates(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per cell-day: mean levels and coverage rates of the cell report."""
     return R.cell_rates(_daily(spark, folder, day, mode), mode)
 
 
 def cell_flags(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per cell-day: effective-cell flags per operator and the weak-cell flag."""
     return R.cell_flags(_daily(spark, folder, day, mode), mode)
 
 
 def opponent_levels(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per cell-day: four grades of how far own coverage trails the competitors."""
     return R.opponent_levels(_daily(spark, folder, day, mode), mode)
 
 
 def min_advantage(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per cell-day: the smallest own coverage lead over a competitor at -113 dBm."""
     return R.min_advantage(_daily(spark, folder, day, mode), mode)
 
 
 def cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """The day's 31-column cell report: mean levels, coverage rates, flags, opponent levels and smallest lead."""
     return R.cell_kpis(_daily(spark, folder, day, mode), mode)
 
 
 def weak_cell_competitor_check(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """The day's cells with weak own coverage, and whether a competitor covers them better."""
     return R.weak_cell_competitor_check(_daily(spark, folder, day, mode), mode)
 
 
 def cell_id_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector, co-coverage group and eNB of every cell id seen."""
     return R.cell_id_decode(_counters(spark, folder))
 
 
 def cell_inventory_join_atu(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """The day's cell rollups paired with inventory rows flagged for the own-network report."""
     return R.cell_inventory_join_atu(_daily(spark, folder, day), _inventory(spark, folder))
 
 
 def cell_inventory_join(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """The day's cell rollups paired with every inventory row of the same cell."""
     return R.cell_inventory_join(_daily(spark, folder, day), _inventory(spark, folder))
 
 
 def district_base_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory cells per city and district."""
     return R.district_base_count(_inventory(spark, folder))
 
 
 def district_own_report(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """The day's own-network district report: samples, weak samples, reporting and effective cells, coverage, weak outdoor cells."""
     return R.district_own_report(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
 def district_competitor_report(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """The day's 27-column district report comparing own coverage with both competitors."""
     return R.district_competitor_report(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
 def district_rates(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per district and day: the five coverage rates as ratios of summed counts, with sample totals."""
     return R.district_rates(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
 def district_gaps(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per district and day: own minus each competitor's coverage rate and the smaller gap."""
     return R.district_gaps(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
 def district_opponent_cells(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per district and day: reporting cells trailing a competitor at -113 dBm, and their share."""
     return R.district_opponent_cells(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
 def district_base_join(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+    """Per district and day: reporting cells against inventory cells, districts with a NULL key left out."""
     return R.district_base_join(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
@@ -225,23 +258,28 @@ def _run_hour(landing: DataFrame, hour=None) -> dt.datetime:
 
 
 def source_config_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Source ids, normalised vendors and connection fields of the configuration, without login secrets."""
     return M.source_config_scan(_sources(spark, folder))
 
 
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest listing of every landed file, with first and last listing time."""
     return M.manifest_scan(_landing(spark, folder))
 
 
 def filename_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor, eNB and file hour of every listed file name."""
     return M.filename_metadata(_landing(spark, folder))
 
 
 def valid_file_filter(spark: SparkSession, folder: str, hour=None) -> DataFrame:
+    """Listed MRO files of the run hour with their vendor's extension."""
     landing = _landing(spark, folder)
     return M.valid_file_filter(landing, _sources(spark, folder), _run_hour(landing, hour))
 
 
 def vendor_route(spark: SparkSession, folder: str) -> DataFrame:
+    """The dispatch route (single or bundle) of each listed file by vendor."""
     return M.vendor_route(_landing(spark, folder))
 
 
@@ -262,15 +300,18 @@ def source_hour_plan(spark: SparkSession, folder: str, hours=None) -> DataFrame:
 
 
 def new_file_anti_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed files that no finished ledger row has seen."""
     return M.new_file_anti_join(_landing(spark, folder), _ledger(spark, folder))
 
 
 def lookback_filter(spark: SparkSession, folder: str, as_of=None, hours: int = 4) -> DataFrame:
+    """Listed files whose hour is the run hour or one of the hours before it."""
     landing = _landing(spark, folder)
     return M.lookback_filter(landing, _run_hour(landing, as_of), hours)
 
 
 def ledger_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest processing state of every file in the ledger, with its number of sends."""
     return M.ledger_state(_ledger(spark, folder))
 
 
@@ -290,10 +331,12 @@ def _geo_inputs(spark: SparkSession, folder: str):
 
 
 def site_azimuth_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample with its site position and sector azimuth (0 when the sector has none)."""
     return G.site_azimuth_join(*_geo_inputs(spark, folder)).drop("serving")
 
 
 def ta_aoa_locate(spark: SparkSession, folder: str, jitter: bool = False, seed: int = 0) -> DataFrame:
+    """Each sample's estimated position from its site, sector azimuth, timing advance and angle of arrival."""
     return G.ta_aoa_locate(*_geo_inputs(spark, folder), jitter=jitter, seed=seed)
 
 
@@ -302,11 +345,13 @@ def _origin(spark: SparkSession, folder: str, origin):
 
 
 def grid_bin(spark: SparkSession, folder: str, origin=None, size: float = 100.0) -> DataFrame:
+    """Each located sample's grid square (100 m by default) around an origin, the south-west site corner by default."""
     located = G.locate(G.site_azimuth_join(*_geo_inputs(spark, folder)))
     return G.grid_bin(located, _origin(spark, folder, origin), size)
 
 
 def grid_coverage_map(spark: SparkSession, folder: str, origin=None, size: float = 100.0) -> DataFrame:
+    """Samples, serving-level counts and weak samples per 100 m grid square."""
     located = G.locate(G.site_azimuth_join(*_geo_inputs(spark, folder)))
     return G.grid_coverage_map(located, _origin(spark, folder, origin), size)
 
@@ -314,14 +359,17 @@ def grid_coverage_map(spark: SparkSession, folder: str, origin=None, size: float
 # -- rollups from samples ----------------------------------------------------
 
 def neighbour_rollup(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Neighbour-relation coverage summed per day (or calendar month) per cell and relation."""
     return U.neighbour_rollup(_samples(spark, folder), grain)
 
 
 def top_neighbours(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per day and cell, the ten relations reported most often, ranked."""
     return U.top_neighbours(_samples(spark, folder), k)
 
 
 def sample_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file competitor counters computed from samples and summed to one row per day and cell."""
     return U.sample_daily_rollup(_samples(spark, folder))
 
 
@@ -343,10 +391,12 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bundle_expand(spark: SparkSession, folder: str) -> DataFrame:
+    """Every readable XML document of the landed archives, decided by content: bundle members, single zips, gzips, plain XML."""
     return _documents(spark, folder)
 
 
 def single_file_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The single-document files (.xml.zip, .xml.gz, .xml), one document each with its name."""
     return A.single_file_read(_archives(spark, folder))
 
 
@@ -358,29 +408,35 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive, member, document and object that cannot be loaded, with the reason, so the rest still loads."""
     expanded = A.expand_archives(_archives(spark, folder)).checkpoint()
     docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
     return P.quarantine_of(expanded, X.parse_documents(docs))
 
 
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per <v> row of every readable document, with block header, object attributes and file period."""
     return X.report_scan(_documents(spark, folder))
 
 
 def header_bind(spark: SparkSession, folder: str) -> DataFrame:
+    """Each <v> row's values named by its block header and typed, NIL as missing."""
     return X.header_bind(_documents(spark, folder))
 
 
 def block_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Each measurement block marked primary (its header names LteScRSRP) or secondary, with its object count."""
     return X.block_classify(_documents(spark, folder))
 
 
 def sample_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed samples from the archives: first object per key wins, neighbours from every row, secondary fields merged."""
     objs, _ = P.objects_from_parsed(_parsed(spark, folder))
     return P.assemble_samples(objs)
 
 
 def secondary_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples that received fields from secondary blocks, with their merged packet-loss rates."""
     objs, _ = P.objects_from_parsed(_parsed(spark, folder))
     return P.merged_secondary(objs)
 
@@ -397,15 +453,18 @@ def archive_to_counters(spark: SparkSession, folder: str, out: str | None = None
 
 
 def counter_csv_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Serving counters published as NIL-coded ``*.sccounter.csv`` files and read back."""
     return FL.counter_csv_write(_samples(spark, folder), out or work_dir(spark, "sccounter_csv"))
 
 
 def counter_file_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Counters written as NIL-coded CSV files, then bulk-loaded back into a counter table."""
     out = out or work_dir(spark, "cmpcounter_load")
     return FL.counter_file_load(_counters(spark, folder), out + "/files", out + "/table")
 
 
 def daily_report_build(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
+    """One day's cell-day rollup, cell report and both district reports, written over that day and exported."""
     counters = _counters(spark, folder)
     return FL.daily_report_build(
         counters, _inventory(spark, folder), report_day(counters, day), out or work_dir(spark, "daily_report")
@@ -413,6 +472,7 @@ def daily_report_build(spark: SparkSession, folder: str, day=None, out: str | No
 
 
 def report_export(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
+    """One day of the daily cell rollup exported as gzip CSV with a header, read back."""
     counters = _counters(spark, folder)
     return FL.report_export(counters, report_day(counters, day), out or work_dir(spark, "report_export"))
 
@@ -427,6 +487,7 @@ def hourly_discovery(spark: SparkSession, folder: str, as_of=None, ledger_path:
 
 
 def ledger_append(spark: SparkSession, folder: str, sent_at=None, ledger_path: str | None = None) -> DataFrame:
+    """The ledger after recording listed files that are not yet finished as sent; a rerun adds nothing."""
     landing = _landing(spark, folder)
     sent_at = M.hour_value(sent_at) if sent_at is not None else M.latest_listing(landing)
     return FL.ledger_append(landing, _ledger(spark, folder), ledger_path or work_dir(spark, "ledger"), sent_at)
