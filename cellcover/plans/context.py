@@ -17,15 +17,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be configured (spark.checkpoint.dir); only a local
     session without one gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    master = spark.sparkContext.master or ""
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if configured:
+        # Named as a session setting only: hand it to the context so that
+        # DataFrame.checkpoint() writes there too.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="cellcover-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
