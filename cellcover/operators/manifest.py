@@ -198,6 +198,29 @@ def hourly_discovery(
     return c.select("nid", "path", "filename", v.alias("vendor"), fh.alias("filetime"), files.vendor_route(v).alias("route"))
 
 
+def first_discovery_hours(landing: DataFrame, sources: DataFrame, ledger: DataFrame,
+                          lookback: int = config.LOOKBACK_HOURS) -> DataFrame:
+    """For every listed path, the run hour that first discovers it (the hour
+    of its first listing), kept only when that run would offer it: a valid
+    MRO name with its vendor's extension, a file hour within the lookback,
+    and not yet finished in the ledger."""
+    first = landing.groupBy("path", "nid", "filename").agg(F.min("listed_at").alias("listed_at"))
+    l = with_source_vendor(first, sources)
+    name = F.col("filename")
+    run = files.hour_of(F.col("listed_at"))
+    fh = files.file_hour(name)
+    ok = (
+        name.contains("MRO")
+        & name.endswith(files.vendor_extension(F.col("vendor")))
+        & (files.ntokens(name) >= 4)
+        & (fh >= run - F.expr(f"INTERVAL {lookback - 1} HOURS"))
+        & (fh <= run)
+    )
+    c = l.where(ok).select("path", "filename", run.alias("run_hour"), fh.alias("file_hour"))
+    done = ledger.where(F.col("taskend").isNotNull()).select("filename").distinct()
+    return c.join(done, "filename", "left_anti")
+
+
 def ledger_rows(found: DataFrame, sent_at: dt.datetime) -> DataFrame:
     """New ledger rows for dispatched files: sent now, not begun or finished."""
     ts = F.lit(sent_at).cast("timestamp_ntz")

@@ -277,3 +277,48 @@ REPORT_EXPORT_SQL = (
 )
 
 DAILY_REPORT_BUILD_SQL = reports.CELL_KPIS_SQL
+
+
+# -- the hourly run ----------------------------------------------------------------
+
+def read_status_events(spark: SparkSession, events_path: str) -> DataFrame:
+    return spark.read.schema("nid int, filename string, kind string, at timestamp_ntz, batch_id string").parquet(
+        events_path
+    )
+
+
+def ledger_view(spark: SparkSession, base_ledger: DataFrame, ledger_path: str, events_path: str) -> DataFrame:
+    """The ledger as it stands: stored rows plus appended sends, with the
+    begin and end times of every recorded processing event applied."""
+    ledger = read_ledger(spark, base_ledger, ledger_path)
+    if not sinks.exists(spark, events_path):
+        return ledger
+    events = read_status_events(spark, events_path).drop("batch_id")
+    applied = manifest.apply_status_events(ledger, events)
+    return applied.select(*schemas.LEDGER_COLUMNS[:6], F.lit(None).cast("string").alias("status"), "route")
+
+
+def hourly_run(
+    landing: DataFrame, sources: DataFrame, base_ledger: DataFrame, archives: DataFrame, watchlist: DataFrame,
+    ledger_path: str, events_path: str, out: str, as_of: dt.datetime,
+) -> DataFrame:
+    """One hourly cycle: discover the hour's new files and record them as
+    sent, turn exactly those archives into counters, then record begin and
+    end events for them, so the next run sees them as finished.
+
+    ``archives`` holds the landed files' contents (the binary file source
+    over the landing tree, or a stored copy); only the discovered paths are
+    read. Events are keyed by the run hour, so rerunning the same hour
+    replaces its events. Returns the row counts of the written tables.
+    """
+    spark = landing.sparkSession
+    ledger = ledger_view(spark, base_ledger, ledger_path, events_path)
+    found = hourly_discovery(landing, sources, ledger, ledger_path, as_of)
+    began = dt.datetime.now().replace(microsecond=0)
+    picked = archives.join(found.select("path"), "path", "left_semi")
+    summary = archive_to_counters(picked, watchlist, out).collect()
+    ended = dt.datetime.now().replace(microsecond=0)
+    begin = found.select("nid", "filename", F.lit("begin").alias("kind"), F.lit(began).cast("timestamp_ntz").alias("at"))
+    end = found.select("nid", "filename", F.lit("end").alias("kind"), F.lit(ended).cast("timestamp_ntz").alias("at"))
+    sinks.append_batch(begin.unionByName(end), events_path, f"{as_of:%Y%m%d%H}")
+    return spark.createDataFrame(summary, "table string, rows long")

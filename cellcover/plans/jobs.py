@@ -553,3 +553,22 @@ def sample_cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "re
     day = as_date(day) if day is not None else latest_day(samples)
     per_file = C.competitor_counters(samples)
     return R.cell_kpis(R.daily_rollup(per_file, day, mode), mode)
+
+
+def hourly_run(spark: SparkSession, folder: str, as_of=None, out: str | None = None) -> DataFrame:
+    """One hourly cycle over the stored tables: discover new files, process
+    their archives into counters and mark them finished in the ledger. By
+    default the run hour is the one that first offers the newest stored
+    archive."""
+    out = out or work_dir(spark, "hourly_run")
+    archives = _archives(spark, folder)
+    if as_of is None:
+        # The run hour that first offers the newest stored archive.
+        hours = M.first_discovery_hours(_landing(spark, folder), _sources(spark, folder), _ledger(spark, folder))
+        stored = read_table(spark, folder, "mr_archives", "path")
+        newest = hours.join(stored, "path", "left_semi").orderBy(F.col("file_hour").desc(), "path").first()
+        as_of = newest["run_hour"] if newest else M.latest_file_hour(_landing(spark, folder))
+    return FL.hourly_run(
+        _landing(spark, folder), _sources(spark, folder), _ledger(spark, folder), archives,
+        read_table(spark, folder, "enb_watchlist"), out + "/ledger", out + "/events", out, M.hour_value(as_of),
+    )

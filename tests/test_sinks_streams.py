@@ -173,3 +173,19 @@ def test_archive_flow_publishes_five_counter_tables(spark, odd_dir, tmp_path):
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in written.schema)
         back = sinks.read_counter_csv(spark, csv, table, schema)
         assert bag(back.collect()) == bag(written.collect()), table
+
+
+def test_hourly_run_marks_processed_files_finished(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "run")
+    summary = {r.table: r.rows for r in jobs.hourly_run(spark, sf_dir, out=out).collect()}
+    assert summary["samples"] > 0
+    landing, sources = read_table(spark, sf_dir, "mr_landing"), read_table(spark, sf_dir, "mr_sources")
+    base = read_table(spark, sf_dir, "mr_ledger")
+    view = flows.ledger_view(spark, base, out + "/ledger", out + "/events")
+    finished = {r.filename for r in view.where("taskend IS NOT NULL").collect()}
+    events = flows.read_status_events(spark, out + "/events")
+    processed = {r.filename for r in events.where("kind = 'end'").collect()}
+    assert processed and processed <= finished
+    as_of = max(r.filetime for r in spark.read.parquet(out + "/ledger").collect())
+    again = manifest.hourly_discovery(landing, sources, view, as_of)
+    assert not ({r.filename for r in again.collect()} & processed)
