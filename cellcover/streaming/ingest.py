@@ -108,13 +108,16 @@ def sample_stream(
     return r.parquet(folder)
 
 
-def daily_serving_totals(staged: DataFrame) -> DataFrame:
-    """Per day, eNB and cell: samples, samples with a serving level, weak
-    samples and the level sum, each sample in its file header's day."""
+FILE_TOTAL_KEYS = ("file_id", "day", "enbid", "eci")
+
+
+def file_serving_totals(staged: DataFrame) -> DataFrame:
+    """Per file, day, eNB and cell: samples, samples with a serving level,
+    weak samples and the level sum, each sample in its file header's day."""
     s = sample_dedup(staged, {"starttime": F.col("starttime"), "enbid": F.col("enbid"), "sc": radio.sc_dbm()})
-    s = s.select(F.to_date("starttime").alias("day"), "enbid", "eci", "sc")
+    s = s.select("file_id", F.to_date("starttime").alias("day"), "enbid", "eci", "sc")
     sc = F.col("sc")
-    return s.groupBy("day", "enbid", "eci").agg(
+    return s.groupBy(*FILE_TOTAL_KEYS).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count(sc).alias("sc_count"),
         radio.count_true0(sc < config.WEAK_DBM).alias("weak"),
@@ -122,20 +125,38 @@ def daily_serving_totals(staged: DataFrame) -> DataFrame:
     )
 
 
+def daily_serving_totals(file_totals: DataFrame) -> DataFrame:
+    """Per-file totals summed to one row per day, eNB and cell."""
+    return file_totals.groupBy("day", "enbid", "eci").agg(
+        F.sum("samples").alias("samples"), F.sum("sc_count").alias("sc_count"),
+        F.sum("weak").alias("weak"), F.sum("sc_sum").alias("sc_sum"),
+    )
+
+
 def _rollup_batch(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = _join(out, "staged")
-        staged_rows = batch.select(*SAMPLE_COLUMNS[:-1], F.struct(F.col("serving.rsrp").alias("rsrp")).alias("serving"))
-        sinks.append_batch(staged_rows, staged, batch_id)
-        # The days this batch touched: a handful of dates, bounded by the
-        # time span of one batch.
-        days = [r["d"] for r in batch.select(F.to_date("starttime").alias("d")).distinct().collect()]
+        staged, partials = _join(out, "staged"), _join(out, "file_totals")
+        rows = batch.select(*SAMPLE_COLUMNS[:-1], F.struct(F.col("serving.rsrp").alias("rsrp")).alias("serving"))
+        rows = rows.withColumn("day", F.to_date("starttime"))
+        rows.write.mode("overwrite").partitionBy("day").parquet(_join(staged, f"batch_id={batch_id}"))
+        # The days and files this batch touched: a handful of days, bounded
+        # by the time span of one batch.
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
         if not days:
             return
-        rows = spark.read.parquet(staged).where(F.to_date("starttime").isin(days)).drop("batch_id")
+        touched = rows.select("file_id").distinct()
+        history = spark.read.parquet(staged).where(F.col("day").isin(days)).drop("batch_id", "day")
+        # Each touched file's totals over all of its staged samples so far.
+        totals = file_serving_totals(history.join(touched, "file_id", "left_semi"))
+        totals.write.mode("overwrite").partitionBy("day").parquet(_join(partials, f"batch_id={batch_id}"))
+        # A file's latest totals replace its earlier ones; the touched days
+        # are then the sum over their files.
+        t = spark.read.parquet(partials).where(F.col("day").isin(days))
+        latest = t.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+        current = t.join(latest, ["file_id", "batch_id"], "left_semi")
         (
-            daily_serving_totals(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            daily_serving_totals(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day").parquet(_join(out, "daily"))
         )
 
@@ -145,10 +166,13 @@ def _rollup_batch(out: str):
 def start_tumbling_rollup(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Daily serving totals per cell, kept current as samples stream in.
 
-    Each batch is staged under its id; the days it touches are then rebuilt
-    from every staged sample of those days, so the result does not depend on
-    how samples were split into batches, arrival order, or replays. A closed
-    day can also be rebuilt wholesale by the backfill.
+    Each batch is staged under its id and by day. For every file the batch
+    touched, totals are recomputed from all of that file's staged samples
+    (so repeated keys across batches still count once), the latest totals of
+    each file replace its earlier ones, and the touched days are summed from
+    those per-file totals. The result does not depend on batching, arrival
+    order or replays, and a batch rereads only its own files' samples. A
+    closed day can also be rebuilt wholesale by the backfill.
     """
     return (
         stream.writeStream.foreachBatch(_rollup_batch(out))
