@@ -59,7 +59,10 @@ def _ingest_batch(out: str):
         seen = _join(out, "seen")
         new = batch.select("path").distinct()
         if sinks.exists(spark, seen):
+            # The seen set grows with every batch while a batch's paths are
+            # few: look up only these paths in it, then drop the seen ones.
             earlier = spark.read.parquet(seen).where(F.col("batch_id") < batch_id).select("path")
+            earlier = earlier.join(new, "path", "left_semi").distinct()
             new = new.join(earlier, "path", "left_anti")
         sinks.append_batch(new, seen, batch_id)
         mine = spark.read.parquet(_join(seen, f"batch_id={batch_id}"))
