@@ -23,27 +23,27 @@ from cellcover.operators.samples import (
 
 FILE_CELL = ("file_id", "eci")
 
-# "reference" keeps the established reading (a counter that never fired is
+# "established" keeps the established reading (a counter that never fired is
 # NULL; a missing serving level acts as 0 dBm in differences); "corrected"
 # counts nothing as 0 and leaves the difference of such a row out.
-MODES = ("reference", "corrected")
+MODES = ("established", "corrected")
 
 
 def _n(mode: str):
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    return radio.count_true if mode == "reference" else radio.count_true0
+    return radio.count_true if mode == "established" else radio.count_true0
 
 
 def _file_cols(**extra: F.Column) -> dict[str, F.Column]:
     return {"starttime": F.col("starttime"), "enbid": F.col("enbid"), **extra}
 
 
-def _overlap(mode: str = "reference") -> F.Column:
-    return radio.overlap_flag(radio.sc_dbm(), zipped_neighbours("rsrp"), missing_sc_as_zero=(mode == "reference"))
+def _overlap(mode: str = "established") -> F.Column:
+    return radio.overlap_flag(radio.sc_dbm(), zipped_neighbours("rsrp"), missing_sc_as_zero=(mode == "established"))
 
 
-def serving_counters(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
+def serving_counters(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
     """Per file and serving cell: samples, covered, weak, level sum, overlap."""
     n = _n(mode)
     s = sample_dedup(samples, _file_cols(sc=radio.sc_dbm(), overlap=_overlap(mode)), unique)
@@ -70,7 +70,7 @@ def serving_counters(samples: DataFrame, unique: bool = False, mode: str = "refe
     )
 
 
-def overlap_coverage(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
+def overlap_coverage(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
     """Per file and cell: samples and samples with more than 3 close neighbours."""
     n = _n(mode)
     s = sample_dedup(samples, {"overlap": _overlap(mode)}, unique)
@@ -94,7 +94,7 @@ def _neighbour_rows(samples: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
+def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
     """Per file, cell and neighbour relation (EARFCN, PCI): level sums and
     counts of rows within 3, 6, 10 and 12 dB of the serving level.
 
@@ -102,7 +102,7 @@ def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "re
     every threshold; a missing serving level acts as 0 dBm.
     """
     n = _n(mode)
-    sc = F.coalesce(F.col("sc"), F.lit(0)) if mode == "reference" else F.col("sc")
+    sc = F.coalesce(F.col("sc"), F.lit(0)) if mode == "established" else F.col("sc")
     r = _neighbour_rows(samples, unique).withColumn("diff", sc - F.col("nc"))
     d = F.col("diff")
     agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
@@ -136,7 +136,7 @@ def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "re
     )
 
 
-def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
+def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
     """Per file, cell and relation, over rows where both levels are present."""
     n = _n(mode)
     r = _neighbour_rows(samples, unique).where(F.col("sc").isNotNull() & F.col("nc").isNotNull())
@@ -158,7 +158,7 @@ def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "re
     )
 
 
-def frequency_coverage(samples: DataFrame, unique: bool = False, mode: str = "reference") -> DataFrame:
+def frequency_coverage(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
     """Per file, cell and neighbour EARFCN: the best neighbour level of each
     sample on that frequency, counted and summed.
 

@@ -34,7 +34,7 @@ def _sum_measures(measures=schemas.CMP_MEASURES) -> list[Column]:
     return [F.sum(m).alias(m) for m in measures]
 
 
-def daily_rollup(counters: DataFrame, day: dt.date, mode: str = "reference") -> DataFrame:
+def daily_rollup(counters: DataFrame, day: dt.date, mode: str = "established") -> DataFrame:
     """One row per eNB and cell for one day: the 14 measures summed.
 
     Rows with starttime in [day, day + 1) count, repeats each time (the
@@ -73,13 +73,13 @@ def monthly_rollup(counters: DataFrame) -> DataFrame:
     return period_rollup(counters, "month")
 
 
-def _rates(mode: str = "reference") -> dict[str, Column]:
+def _rates(mode: str = "established") -> dict[str, Column]:
     """Own and competitor coverage rates of a cell-day (or of district sums).
 
     The corrected reading takes a missing weak count as 0, so a cell without
     weak samples covers at 1.0 instead of NULL.
     """
-    fn = rate if mode == "reference" else rate_filled
+    fn = rate if mode == "established" else rate_filled
     c = F.col
     out = {"r": fn(c("rsrp_weak_cmcc"), c("rsrp_count_cmcc")),
            "r_inter": fn(c("rsrp_weak_inter_cmcc"), c("rsrp_count_inter_cmcc"))}
@@ -120,7 +120,7 @@ def _smaller_lead(r: Column, rt: dict[str, Column], mode: str) -> Column:
     ).otherwise(r - rt["rchte_113"])
 
 
-def cell_metrics(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def cell_metrics(daily: DataFrame, mode: str = "established") -> DataFrame:
     """All derived per-cell-day columns of the daily cell report."""
     rt = _rates(mode)
     r = rt["r"]
@@ -151,7 +151,7 @@ def cell_metrics(daily: DataFrame, mode: str = "reference") -> DataFrame:
     return m
 
 
-def cell_rates(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def cell_rates(daily: DataFrame, mode: str = "established") -> DataFrame:
     return cell_metrics(daily, mode).select(
         "starttime", *CELL, "rsrp_avg", "rsrp_avg_chun", "rsrp_avg_chte", "rsrp_avg_inter_cmcc",
         "rsrp_coverage_rate_cmcc", "rsrp_coverage_rate_inter_cmcc",
@@ -160,29 +160,29 @@ def cell_rates(daily: DataFrame, mode: str = "reference") -> DataFrame:
     )
 
 
-def cell_flags(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def cell_flags(daily: DataFrame, mode: str = "established") -> DataFrame:
     return cell_metrics(daily, mode).select(
         "starttime", *CELL, "efct_cell_cmcc", "efct_cell_chun", "efct_cell_chte", "weak_cell_cmcc"
     )
 
 
-def opponent_levels(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def opponent_levels(daily: DataFrame, mode: str = "established") -> DataFrame:
     return cell_metrics(daily, mode).select(
         "starttime", *CELL, "opponent_level_110", "opponent_level_113",
         "opponent_level_113_chun", "opponent_level_113_chte",
     )
 
 
-def min_advantage(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def min_advantage(daily: DataFrame, mode: str = "established") -> DataFrame:
     return cell_metrics(daily, mode).select("starttime", *CELL, "opponent_coverage_rate_min")
 
 
-def cell_kpis(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def cell_kpis(daily: DataFrame, mode: str = "established") -> DataFrame:
     """The 31-column daily cell report."""
     return cell_metrics(daily, mode).select(*schemas.CELL_REPORT_COLUMNS)
 
 
-def weak_cell_competitor_check(daily: DataFrame, mode: str = "reference") -> DataFrame:
+def weak_cell_competitor_check(daily: DataFrame, mode: str = "established") -> DataFrame:
     """Cells whose own coverage is weak, and whether a competitor covers them
     better (its -113 dBm coverage rate above 0.8)."""
     m = cell_metrics(daily, mode).where(F.col("weak_cell_cmcc"))
@@ -229,7 +229,7 @@ def district_base_count(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy(*DISTRICT).agg(F.count(F.lit(1)).alias("sum_base_cell_cmcc"))
 
 
-def _district_cells(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def _district_cells(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     m = cell_metrics(daily, mode)
     return m.join(inventory.select("eci", "city", "country", "cover_type", "atu_database"), "eci")
 
@@ -253,7 +253,7 @@ def _district_measures(j: DataFrame, day_col: Column) -> DataFrame:
     )
 
 
-def _district_competitor_all(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def _district_competitor_all(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     """Every column of the district competitor report, before selection.
 
     Districts with a NULL city or district drop out at the equi-join with
@@ -298,12 +298,12 @@ def _district_competitor_all(daily: DataFrame, inventory: DataFrame, mode: str =
     return out
 
 
-def district_competitor_report(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def district_competitor_report(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     """The 27-column district report comparing own coverage with competitors."""
     return _district_competitor_all(daily, inventory, mode).select(*schemas.DISTRICT_COMPETITOR_COLUMNS)
 
 
-def district_rates(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def district_rates(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT, "sta_rsrp_coverage_rate_cmcc", "sta_rsrp_coverage_rate_chun_110",
         "sta_rsrp_coverage_rate_chte_110", "sta_rsrp_coverage_rate_chun_113",
@@ -312,7 +312,7 @@ def district_rates(daily: DataFrame, inventory: DataFrame, mode: str = "referenc
     )
 
 
-def district_gaps(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def district_gaps(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT,
         "dif_sta_rsrp_coverage_rate_cmcc_chun_110", "dif_sta_rsrp_coverage_rate_cmcc_chte_110",
@@ -322,7 +322,7 @@ def district_gaps(daily: DataFrame, inventory: DataFrame, mode: str = "reference
     )
 
 
-def district_opponent_cells(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def district_opponent_cells(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT, "sum_mro_cell_cmcc", "opponent_level_113_cell_num",
         "opponent_level_113_chun_cell_num", "opponent_level_113_chte_cell_num",
@@ -331,13 +331,13 @@ def district_opponent_cells(daily: DataFrame, inventory: DataFrame, mode: str =
     )
 
 
-def district_base_join(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def district_base_join(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     return _district_competitor_all(daily, inventory, mode).select(
         "starttime", *DISTRICT, "sum_base_cell_cmcc", "sum_mro_cell_cmcc", "cell_base_num_proportion"
     )
 
 
-def district_own_report(daily: DataFrame, inventory: DataFrame, mode: str = "reference") -> DataFrame:
+def district_own_report(daily: DataFrame, inventory: DataFrame, mode: str = "established") -> DataFrame:
     """Per city and district: own samples, weak samples, reporting and
     effective cells, coverage rate and weak outdoor cells.
 
@@ -359,7 +359,7 @@ def district_own_report(daily: DataFrame, inventory: DataFrame, mode: str = "ref
     return agg.select(
         "starttime", *DISTRICT, "sum_rsrp_count_cmcc", "sum_rsrp_weak_cmcc", "sum_mro_cell_cmcc",
         "sum_efct_cell_cmcc",
-        (rate if mode == "reference" else rate_filled)(F.col("sum_rsrp_weak_cmcc"), F.col("sum_rsrp_count_cmcc"))
+        (rate if mode == "established" else rate_filled)(F.col("sum_rsrp_weak_cmcc"), F.col("sum_rsrp_count_cmcc"))
         .alias("sta_rsrp_coverage_rate_cmcc"),
         "sum_weak_cell_cmcc",
     )

@@ -46,7 +46,7 @@ def report_day(counters: DataFrame, day=None) -> dt.date:
     return as_date(day) if day is not None else latest_day(counters)
 
 
-def _daily(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def _daily(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     counters = _counters(spark, folder)
     return R.daily_rollup(counters, report_day(counters, day), mode)
 
@@ -73,27 +73,27 @@ def best_per_operator(spark: SparkSession, folder: str) -> DataFrame:
     return S.best_per_operator(_samples(spark, folder))
 
 
-def serving_counters(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+def serving_counters(spark: SparkSession, folder: str, mode: str = "established") -> DataFrame:
     """Per file and serving cell: samples, covered (>= -110 dBm) and weak samples, level sum and samples with overlapping coverage."""
     return C.serving_counters(_samples(spark, folder), mode=mode)
 
 
-def overlap_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+def overlap_coverage(spark: SparkSession, folder: str, mode: str = "established") -> DataFrame:
     """Per file and cell: samples, and samples hearing more than three neighbours within 6 dB of the serving level."""
     return C.overlap_coverage(_samples(spark, folder), mode=mode)
 
 
-def neighbour_counters(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+def neighbour_counters(spark: SparkSession, folder: str, mode: str = "established") -> DataFrame:
     """Per file, cell and neighbour relation: row count, level sums and rows within 3, 6, 10 and 12 dB of the serving level."""
     return C.neighbour_counters(_samples(spark, folder), mode=mode)
 
 
-def neighbour_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+def neighbour_coverage(spark: SparkSession, folder: str, mode: str = "established") -> DataFrame:
     """Per file, cell and relation with both levels present: rows, level sum, weak counts and the relation's operator."""
     return C.neighbour_coverage(_samples(spark, folder), mode=mode)
 
 
-def frequency_coverage(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+def frequency_coverage(spark: SparkSession, folder: str, mode: str = "established") -> DataFrame:
     """Per file, cell and neighbour carrier: samples whose best neighbour on it is present, the best-level sum and weak counts."""
     return C.frequency_coverage(_samples(spark, folder), mode=mode)
 
@@ -149,7 +149,7 @@ def dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- daily cell and district reports ---------------------------------------
 
-def daily_rollup(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def daily_rollup(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """One day's per-file competitor counters summed to one row per eNB and cell."""
     return _daily(spark, folder, day, mode)
 
@@ -159,32 +159,32 @@ def monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return R.monthly_rollup(_counters(spark, folder))
 
 
-def cell_rates(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def cell_rates(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per cell-day: mean levels and coverage rates of the cell report."""
     return R.cell_rates(_daily(spark, folder, day, mode), mode)
 
 
-def cell_flags(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def cell_flags(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per cell-day: effective-cell flags per operator and the weak-cell flag."""
     return R.cell_flags(_daily(spark, folder, day, mode), mode)
 
 
-def opponent_levels(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def opponent_levels(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per cell-day: four grades of how far own coverage trails the competitors."""
     return R.opponent_levels(_daily(spark, folder, day, mode), mode)
 
 
-def min_advantage(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def min_advantage(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per cell-day: the smallest own coverage lead over a competitor at -113 dBm."""
     return R.min_advantage(_daily(spark, folder, day, mode), mode)
 
 
-def cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """The day's 31-column cell report: mean levels, coverage rates, flags, opponent levels and smallest lead."""
     return R.cell_kpis(_daily(spark, folder, day, mode), mode)
 
 
-def weak_cell_competitor_check(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def weak_cell_competitor_check(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """The day's cells with weak own coverage, and whether a competitor covers them better."""
     return R.weak_cell_competitor_check(_daily(spark, folder, day, mode), mode)
 
@@ -209,32 +209,32 @@ def district_base_count(spark: SparkSession, folder: str) -> DataFrame:
     return R.district_base_count(_inventory(spark, folder))
 
 
-def district_own_report(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def district_own_report(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """The day's own-network district report: samples, weak samples, reporting and effective cells, coverage, weak outdoor cells."""
     return R.district_own_report(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_competitor_report(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def district_competitor_report(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """The day's 27-column district report comparing own coverage with both competitors."""
     return R.district_competitor_report(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_rates(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def district_rates(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per district and day: the five coverage rates as ratios of summed counts, with sample totals."""
     return R.district_rates(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_gaps(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def district_gaps(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per district and day: own minus each competitor's coverage rate and the smaller gap."""
     return R.district_gaps(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_opponent_cells(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def district_opponent_cells(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per district and day: reporting cells trailing a competitor at -113 dBm, and their share."""
     return R.district_opponent_cells(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
-def district_base_join(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def district_base_join(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """Per district and day: reporting cells against inventory cells, districts with a NULL key left out."""
     return R.district_base_join(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
@@ -545,7 +545,7 @@ def cell_kpis_corrected(spark: SparkSession, folder: str, day=None) -> DataFrame
     return cell_kpis(spark, folder, day, "corrected")
 
 
-def sample_cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "reference") -> DataFrame:
+def sample_cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "established") -> DataFrame:
     """The 31-column cell report built straight from samples: per-file
     competitor counters, rolled up to the day's cells, then the KPIs. By
     default the latest day the samples hold."""
