@@ -299,26 +299,46 @@ def ledger_view(spark: SparkSession, base_ledger: DataFrame, ledger_path: str, e
 
 
 def hourly_run(
-    landing: DataFrame, sources: DataFrame, base_ledger: DataFrame, archives: DataFrame, watchlist: DataFrame,
-    ledger_path: str, events_path: str, out: str, as_of: dt.datetime,
+    landing: DataFrame, sources: DataFrame, base_ledger: DataFrame, archives: DataFrame | None, watchlist: DataFrame,
+    ledger_path: str, events_path: str, out: str, as_of: dt.datetime, landing_root: str | None = None,
 ) -> DataFrame:
     """One hourly cycle: discover the hour's new files and record them as
     sent, turn exactly those archives into counters, then record begin and
     end events for them, so the next run sees them as finished.
 
-    ``archives`` holds the landed files' contents (the binary file source
-    over the landing tree, or a stored copy); only the discovered paths are
-    read. Events are keyed by the run hour, so rerunning the same hour
+    ``archives`` holds the landed files' contents (a stored copy); with
+    ``landing_root`` instead, only the discovered files are read from the
+    landing folder. Events are keyed by the run hour, so rerunning the same hour
     replaces its events. Returns the row counts of the written tables.
     """
     spark = landing.sparkSession
     ledger = ledger_view(spark, base_ledger, ledger_path, events_path)
     found = hourly_discovery(landing, sources, ledger, ledger_path, as_of)
     began = dt.datetime.now().replace(microsecond=0)
-    picked = archives.join(found.select("path"), "path", "left_semi")
+    if landing_root:
+        picked = read_found_files(spark, landing_root, found)
+    else:
+        picked = archives.join(found.select("path"), "path", "left_semi")
     summary = archive_to_counters(picked, watchlist, out).collect()
     ended = dt.datetime.now().replace(microsecond=0)
     begin = found.select("nid", "filename", F.lit("begin").alias("kind"), F.lit(began).cast("timestamp_ntz").alias("at"))
     end = found.select("nid", "filename", F.lit("end").alias("kind"), F.lit(ended).cast("timestamp_ntz").alias("at"))
     sinks.append_batch(begin.unionByName(end), events_path, f"{as_of:%Y%m%d%H}")
     return spark.createDataFrame(summary, "table string, rows long")
+
+
+def read_found_files(spark: SparkSession, root: str, found: DataFrame) -> DataFrame:
+    """The contents of the discovered files only, read with the binary file
+    source from the landing folder ``root``.
+
+    The hour's discovered paths are a bounded list (one listing hour of
+    files), so they are handed to the reader directly and nothing else in
+    the landing tree is listed or read.
+    """
+    paths = [f"{root.rstrip('/')}/{r['path']}" for r in found.select("path").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], "path string, modification_time timestamp_ntz, length bigint, content binary")
+    df = spark.read.format("binaryFile").load(paths)
+    rel = F.expr(f"substring(path, instr(path, '{root.rstrip('/')}/') + {len(root.rstrip('/')) + 1})")
+    return df.select(rel.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+                     "length", "content")

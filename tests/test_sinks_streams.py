@@ -189,3 +189,17 @@ def test_hourly_run_marks_processed_files_finished(spark, sf_dir, tmp_path):
     as_of = max(r.filetime for r in spark.read.parquet(out + "/ledger").collect())
     again = manifest.hourly_discovery(landing, sources, view, as_of)
     assert not ({r.filename for r in again.collect()} & processed)
+
+
+def test_found_files_are_read_from_the_landing_folder(spark, tmp_path):
+    root = tmp_path / "landing"
+    rows = []
+    for rel, data in _containers()[:3]:
+        p = root / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(data)
+        rows.append((rel,))
+    found = spark.createDataFrame(rows[:2], "path string")
+    got = flows.read_found_files(spark, str(root), found)
+    assert sorted(r.path for r in got.collect()) == sorted(r[0] for r in rows[:2])
+    assert all(r.length > 0 for r in got.collect())
