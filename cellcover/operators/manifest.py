@@ -121,14 +121,14 @@ def source_filter(landing: DataFrame, source_ids) -> DataFrame:
 
 
 def source_hour_plan(spark: SparkSession, sources: DataFrame, hours) -> DataFrame:
-    """Every configured source crossed with every requested hour.
+    """Every configured source paired with every requested hour.
 
-    Both sides are bounded: sources is a configuration dimension and hours a
-    parameter list, so the cross product is small by construction.
+    The requested hours are a parameter list, so each source row simply
+    expands into one row per hour (no join).
     """
     s = resolve_sources(sources).where(F.col("vendor").isin(*config.VENDOR_LAYOUTS))
-    h = spark.createDataFrame([(hr,) for hr in hours], "hour timestamp_ntz")
-    p = s.crossJoin(F.broadcast(h))
+    hour_list = F.array(*[F.lit(h).cast("timestamp_ntz") for h in hours]) if hours else F.array().cast("array<timestamp_ntz>")
+    p = s.select("nid", "vendor", F.explode(hour_list).alias("hour"))
     v = F.col("vendor")
     return p.select(
         "nid", "hour", "vendor",
