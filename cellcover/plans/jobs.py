@@ -378,12 +378,17 @@ def sample_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
     """The stored archive table, spread over the cluster's cores by path.
 
-    A stored table packs many archives into few row groups, so without this
-    one task would inflate and parse them all. (Landed files read with the
-    binary file source are already one file per task split.)
+    A small stored table packs many archives into few row groups, so one
+    task would inflate and parse them all; it is spread by path when the
+    scan yields fewer tasks than cores. A large table already splits into
+    many row-group tasks and is left as read (landed files read with the
+    binary file source are likewise split by file).
     """
     archives = read_table(spark, folder, "mr_archives")
-    return archives.repartition(spark.sparkContext.defaultParallelism, "path")
+    cores = spark.sparkContext.defaultParallelism
+    if archives.rdd.getNumPartitions() >= cores:
+        return archives
+    return archives.repartition(cores, "path")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
