@@ -34,23 +34,57 @@ def _sum_measures(measures=schemas.CMP_MEASURES) -> list[Column]:
     return [F.sum(m).alias(m) for m in measures]
 
 
+def printed_sets(text: Column) -> Column:
+    """The (operator key, EARFCN) entries of a stored ``arfcn_str``.
+
+    Stored sets are printed text such as ``{'0': {38400, 3660}, '2': {2446}}``
+    in any order, possibly holding 'None' or 'NIL' entries; non-integer
+    entries are dropped and the key 'None' becomes 'unknown'.
+    """
+    groups = F.regexp_extract_all(text, F.lit(r"'[^']*'\s*:\s*\{[^}]*\}"), 0)
+
+    def entries(g: Column) -> Column:
+        key = F.regexp_extract(g, r"'([^']*)'", 1)
+        key = F.when(key == "None", F.lit("unknown")).otherwise(key)
+        values = F.split(F.regexp_extract(g, r"\{([^}]*)\}", 1), r"\s*,\s*")
+        return F.transform(
+            F.filter(values, lambda x: x.try_cast("int").isNotNull()),
+            lambda x: F.struct(key.alias("op"), x.try_cast("int").alias("earfcn")),
+        )
+
+    return F.coalesce(F.flatten(F.transform(groups, entries)), F.array().cast("array<struct<op:string,earfcn:int>>"))
+
+
 def daily_rollup(counters: DataFrame, day: dt.date, mode: str = "established") -> DataFrame:
     """One row per eNB and cell for one day: the 14 measures summed.
 
     Rows with starttime in [day, day + 1) count, repeats each time (the
     filter reaches the Parquet scan). As the daily table has always been
     filled, ``arfcn_str`` and ``rsrp_maxavg_cmcc`` stay NULL; the corrected
-    reading sums ``rsrp_maxavg_cmcc`` too.
+    reading sums ``rsrp_maxavg_cmcc`` too and merges the day's EARFCN sets.
     """
     start = _midnight(day)
     end = _midnight(day + dt.timedelta(days=1))
     d = counters.where((F.col("starttime") >= start) & (F.col("starttime") < end))
-    agg = d.groupBy(*CELL).agg(*_sum_measures(), F.sum("rsrp_maxavg_cmcc").alias("maxavg"))
-    maxavg = F.col("maxavg") if mode == "corrected" else F.lit(None).cast("double")
+    if mode != "corrected":
+        agg = d.groupBy(*CELL).agg(*_sum_measures())
+        return agg.select(
+            start.alias("starttime"), *CELL, *schemas.CMP_MEASURES,
+            F.lit(None).cast("string").alias("arfcn_str"),
+            F.lit(None).cast("double").alias("rsrp_maxavg_cmcc"),
+        )
+    # A cell has one counter row per file and period, so a day's sets per
+    # cell are few and their union stays small.
+    from cellcover.operators.counters import format_earfcn_sets
+
+    agg = d.groupBy(*CELL).agg(
+        *_sum_measures(), F.sum("rsrp_maxavg_cmcc").alias("maxavg"),
+        F.array_distinct(F.flatten(F.collect_list(printed_sets(F.col("arfcn_str"))))).alias("sets"),
+    )
     return agg.select(
         start.alias("starttime"), *CELL, *schemas.CMP_MEASURES,
-        F.lit(None).cast("string").alias("arfcn_str"),
-        maxavg.alias("rsrp_maxavg_cmcc"),
+        format_earfcn_sets(F.col("sets")).alias("arfcn_str"),
+        F.col("maxavg").alias("rsrp_maxavg_cmcc"),
     )
 
 

@@ -80,3 +80,16 @@ def test_corrected_cell_report_matches_sql(spark, sf_dir, odd_dir):
 
     for d in (sf_dir, odd_dir):
         assert_same(jobs.cell_kpis_corrected(spark, d), d, reports.CELL_KPIS_CORRECTED_SQL)
+
+
+def test_corrected_daily_fill_merges_printed_sets(spark):
+    m = [None] * len(schemas.CMP_MEASURES)
+    rows = [
+        (T, 1, 257, *m, "{'0': {38400, 3660}}", None),
+        (T + dt.timedelta(hours=1), 1, 257, *m, "{'1': {None}, '0': {3660}, None: {9999}}", None),
+        (T + dt.timedelta(hours=2), 1, 257, *m, "{'None': {75, 2500}, '2': {NIL}}", None),
+        (T, 1, 258, *m, None, None),
+    ]
+    cc = spark.createDataFrame(rows, schemas.CMPCOUNTER)
+    got = {r.eci: r.arfcn_str for r in reports.daily_rollup(cc, DAY, mode="corrected").collect()}
+    assert got == {257: '{"0":[3660,38400],"unknown":[75,2500]}', 258: None}
