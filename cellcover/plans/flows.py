@@ -29,18 +29,21 @@ def _join(folder: str, *parts: str) -> str:
 # -- archives to per-file counters --------------------------------------------
 
 def stage_documents(archives: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Expand archives and parse their documents once, keeping the parsed
-    documents and the expansion results as tables in a stage folder of this
-    run (below ``out/_stages``)."""
+    """Expand archives and parse their documents in one pass, keeping one
+    table in a stage folder of this run (below ``out/_stages``): the parsed
+    documents plus a row per archive or member that could not be opened.
+    The inflated XML itself is never written.
+
+    Returns the parsed documents and the expansion's error rows.
+    """
     from cellcover.sources import mro_xml
 
     spark = archives.sparkSession
-    stage = _join(out, "_stages", uuid.uuid4().hex[:12])
-    arch.expand_archives(archives).write.parquet(_join(stage, "expanded"))
-    expanded = spark.read.parquet(_join(stage, "expanded"))
-    docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
-    mro_xml.parse_documents(docs).write.parquet(_join(stage, "parsed"))
-    return spark.read.parquet(_join(stage, "parsed")), expanded.where(F.col("error_kind").isNotNull())
+    stage = _join(out, "_stages", uuid.uuid4().hex[:12], "parsed")
+    expanded = arch.expand_archives(archives)
+    mro_xml.parse_documents(expanded, keep=("error_kind", "error")).write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    return staged.where(F.col("error_kind").isNull()), staged.where(F.col("error_kind").isNotNull())
 
 
 def stage_samples(parsed: DataFrame, expanded: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:

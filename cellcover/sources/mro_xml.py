@@ -35,14 +35,15 @@ def with_file_id(docs: DataFrame) -> DataFrame:
     return docs.withColumn("file_id", file_id).withColumn("doc_name", doc_name)
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """One row per document with its parsed tree and header period."""
+def parse_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document with its parsed tree and header period
+    (``keep`` names further input columns to carry along)."""
     d = with_file_id(docs)
     parsed = F.from_xml(F.col("xml").cast("string"), DOCUMENT_SCHEMA, XML_OPTIONS)
-    d = d.select("path", "member", "file_id", "doc_name", parsed.alias("d"))
+    d = d.select("path", "member", "file_id", "doc_name", *keep, parsed.alias("d"))
     blocks = F.flatten(F.transform(F.coalesce(F.col("d.eNB"), F.array()), lambda e: F.coalesce(e["measurement"], F.array())))
     return d.select(
-        "path", "member", "file_id", "doc_name",
+        "path", "member", "file_id", "doc_name", *keep,
         F.col("d.fileHeader._startTime").try_cast("timestamp_ntz").alias("starttime"),
         F.col("d.fileHeader._endTime").try_cast("timestamp_ntz").alias("endtime"),
         F.col("d._corrupt_record").alias("corrupt"),
