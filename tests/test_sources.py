@@ -45,3 +45,17 @@ def test_source_config_file_in_gbk(spark, tmp_path):
     )
     names = manifest.read_source_config(spark, str(path)).select("omc_name").collect()
     assert names[0].omc_name == "华为网管01"
+
+
+def test_read_landed_files_feeds_expansion(spark, tmp_path):
+    from .test_golden import GOLDEN, _containers
+
+    root = tmp_path / "landing"
+    for rel, data in _containers():
+        p = root / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(data)
+    landed = archives.read_landed_files(spark, str(root))
+    assert landed.count() == len(_containers())
+    docs = archives.bundle_expand(landed).collect()
+    assert len(docs) == 5 and all(bytes(d.xml) == GOLDEN for d in docs)
