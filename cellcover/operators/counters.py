@@ -241,20 +241,29 @@ def earfcn_sets(samples: DataFrame, unique: bool = False) -> DataFrame:
     return agg.select("file_id", "eci", format_earfcn_sets(F.col("e")).alias("arfcn_str"))
 
 
-def competitor_counters(samples: DataFrame, unique: bool = False) -> DataFrame:
+def competitor_counters(samples: DataFrame, unique: bool = False, with_sets: bool = True) -> DataFrame:
     """Per file and cell: own and competitor level sums, counts and weak
     counts, own-better-than-both counts, and the EARFCN sets.
 
     One aggregate does it all: each deduplicated sample is exploded to its
-    neighbour rows (kept once when it has none); sample-level measures are
-    taken from the first row only, while the EARFCN set uses every row.
+    distinct EARFCN entries (kept once when it has none); sample-level
+    measures are taken from the first row only, while the EARFCN set uses
+    every row. ``with_sets=False`` leaves ``arfcn_str`` NULL and skips the
+    sets altogether, for consumers that never read them.
     """
     d = with_decoded_neighbours(samples)
-    s = with_win(sample_dedup(d, _file_cols(**best_levels(F.col("decoded")), e=_sample_entries(F.col("decoded"))), unique))
-    r = s.select(
-        "file_id", "eci", "starttime", "enbid", "sc", "own", "chun", "chte", "win",
-        F.posexplode_outer("e").alias("pos", "x"),
-    )
+    if not with_sets:
+        # Without the EARFCN sets every carried value is a scalar, so the
+        # deduplication is a hash aggregate and no row is exploded.
+        s = with_win(sample_dedup(d, _file_cols(**best_levels(F.col("decoded"))), unique))
+        r = s.select("*", F.lit(None).cast("int").alias("pos"),
+                     F.lit(None).cast("struct<op:string,earfcn:int>").alias("x"))
+    else:
+        s = with_win(sample_dedup(d, _file_cols(**best_levels(F.col("decoded")), e=_sample_entries(F.col("decoded"))), unique))
+        r = s.select(
+            "file_id", "eci", "starttime", "enbid", "sc", "own", "chun", "chte", "win",
+            F.posexplode_outer("e").alias("pos", "x"),
+        )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
 
     def on_first(c):

@@ -556,7 +556,14 @@ def sample_cell_kpis(spark: SparkSession, folder: str, day=None, mode: str = "es
     default the latest day the samples hold."""
     samples = _samples(spark, folder)
     day = as_date(day) if day is not None else latest_day(samples)
-    per_file = C.competitor_counters(samples)
+    # Every sample of a file carries its header start, so keeping the day's
+    # samples keeps exactly the day's files; the filter reaches the scan.
+    start = dt.datetime.combine(day, dt.time())
+    todays = samples.where(
+        (F.col("starttime") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("starttime") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    )
+    per_file = C.competitor_counters(todays, with_sets=False)
     return R.cell_kpis(R.daily_rollup(per_file, day, mode), mode)
 
 
