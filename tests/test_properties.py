@@ -103,3 +103,11 @@ def test_assembled_samples_need_no_second_dedup(spark, odd_dir):
     for fn in (counters.serving_counters, counters.neighbour_counters, counters.competitor_counters,
                counters.neighbour_coverage, counters.frequency_coverage):
         assert bag(fn(s, unique=True).collect()) == bag(fn(s).collect()), fn.__name__
+
+
+def test_competitor_counters_without_sets_differ_only_in_sets(spark, odd_dir):
+    s = read_table(spark, odd_dir, "mr_samples")
+    full = counters.competitor_counters(s).drop("arfcn_str")
+    lean = counters.competitor_counters(s, with_sets=False)
+    assert lean.where("arfcn_str IS NOT NULL").count() == 0
+    assert bag(full.collect()) == bag(lean.drop("arfcn_str").collect())
