@@ -107,7 +107,7 @@ def token_segments(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = worker_encoder(definition.value), TaskContext.get().partitionId()
+        encode, part = worker_encoder(definition.value), TaskContext.get().partitionId()
         doc_ids, parts, first, n = [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
@@ -118,7 +118,7 @@ def token_segments(
         for batch in batches:
             for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                parts.append(encoder.encode([text])[0] + end)
+                parts.append(encode(text) + end)
                 n += len(parts[-1]) // 4
                 if n >= segment_tokens:
                     yield segment()

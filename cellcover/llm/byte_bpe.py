@@ -15,15 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcover.llm.staging import read_table
-from cellcover.llm.token_ids import WORD_START, read_text, tokenizer_file
+from cellcover.llm.token_ids import WordEncoder, read_text, tokenizer_file
 
-#: The split pattern of the vocabulary files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Byte b is the character U+0100 + b: 256 letters that no model treats as space.
 CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
 
@@ -55,68 +52,48 @@ def model_bytes(ranks: dict[bytes, int]) -> bytes:
 class Codec:
     """Encodes texts to packed little-endian unsigned 32-bit ids, and back.
 
-    A pre-token that is itself in the vocabulary is that token. Cuts of the
-    text at word starts are remembered up to `cache_words`.
+    Each match of the split pattern is encoded on its own; one that is itself
+    in the vocabulary is that token.
     """
 
-    def __init__(self, lines: str, pattern: str = PATTERN, cache_words: int = 600_000):
+    def __init__(self, lines: str):
         from sentencepiece import SentencePieceProcessor
 
         ranks = read_ranks(lines)
-        self.ranks = ranks
-        self.model = SentencePieceProcessor(model_proto=model_bytes(ranks))
-        self.of_piece = np.array([0, *sorted(ranks.values())], dtype="<u4")
+        merge = SentencePieceProcessor(model_proto=model_bytes(ranks)).encode
+        of_piece = np.array([0, *sorted(ranks.values())], dtype="<u4")
+
+        def of_pre_token(word: str) -> bytes:
+            data = word.encode()
+            if (rank := ranks.get(data)) is not None:
+                return rank.to_bytes(4, "little")
+            return of_piece[merge(data.decode("latin-1").translate(CHARACTERS))].tobytes()
+
+        self.encode = WordEncoder(of_pre_token, remember=200_000).encode
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(pattern).findall
-        self.by_word = pattern == PATTERN
-        self.cache_words = cache_words
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        out = []
-        for word in self.split(text):
-            data = word.encode("utf-8", "surrogatepass")
-            if (rank := self.ranks.get(data)) is not None:
-                out.append(rank.to_bytes(4, "little"))
-            else:
-                pieces = self.model.encode(data.decode("latin-1").translate(CHARACTERS))
-                out.append(self.of_piece[pieces].tobytes())
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return self._encode(text)
-        first, *rest = WORD_START.split(text)
-        missing = set(rest).difference(self.words)
-        if len(self.words) + len(missing) > self.cache_words:
-            self.words.clear()
-            missing = set(rest)
-        for word in missing:
-            self.words[word] = self._encode(" " + word)
-        return self._encode(first) + b"".join(map(self.words.__getitem__, rest))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join([self.bytes_of[x] for x in np.frombuffer(ids, "<u4").tolist()])
 
 
 @lru_cache(maxsize=1)
-def worker_codec(lines: str, pattern: str) -> Codec:
+def worker_codec(lines: str) -> Codec:
     """One codec per Python worker, kept between its tasks."""
-    return Codec(lines, pattern)
+    return Codec(lines)
 
 
-def _apply(df: DataFrame, vocabulary: str, pattern: str, function, schema: str) -> DataFrame:
+def _apply(df: DataFrame, vocabulary: str, function, schema: str) -> DataFrame:
     lines = df.sparkSession.sparkContext.broadcast(read_text(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(lines.value, pattern)
+        codec = worker_codec(lines.value)
         for batch in batches:
             yield function(codec, batch)
 
     return df.mapInArrow(run, schema)
 
 
-def encode(documents: DataFrame, vocabulary: str, pattern: str = PATTERN) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and ids (packed unsigned 32-bit ints) of each text; null texts
     are empty and have no ids."""
 
@@ -125,7 +102,7 @@ def encode(documents: DataFrame, vocabulary: str, pattern: str = PATTERN) -> Dat
         return pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return _apply(rows, vocabulary, pattern, ids, "doc_id long, ids binary")
+    return _apply(rows, vocabulary, ids, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -135,7 +112,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         found = [codec.decode(ids) for ids in batch[1].to_pylist()]
         return pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return _apply(encoded.select("doc_id", "ids"), vocabulary, PATTERN, text, "doc_id long, ids binary, decoded binary")
+    return _apply(encoded.select("doc_id", "ids"), vocabulary, text, "doc_id long, ids binary, decoded binary")
 
 
 def round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

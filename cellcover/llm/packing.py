@@ -34,11 +34,11 @@ def token_pieces(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition.value)
+        encode = worker_encoder(definition.value)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1].to_pylist()), strict=True):
-                ids += end
+            for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
+                ids = encode(text) + end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):

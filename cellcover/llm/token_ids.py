@@ -1,9 +1,9 @@
 """Token ids of whole texts by a byte-level BPE of the tokenizers library.
 
-A byte-level BPE splits a text into words before it merges bytes, and always
-starts a new word at a space that a visible character follows. The text can
-therefore be cut there, and each distinct cut encoded once per worker: natural
-text repeats most of its words.
+A byte-level BPE splits a text into pre-tokens before it merges bytes, and
+always starts a new one at a space that a visible character follows. The text
+can therefore be cut into words there, and each distinct word and pre-token
+encoded once per worker: natural text repeats most of them.
 """
 
 from __future__ import annotations
@@ -11,11 +11,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 WORD_START = re.compile(r" (?=\S)")
+#: The split pattern of the vocabulary files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,54 +33,67 @@ def read_text(path: str) -> str:
         return f.read()
 
 
-def splits_at_spaces(definition: dict) -> bool:
-    """Whether cutting before a word's space leaves the ids unchanged."""
-    pre = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None and pre.get("type") == "ByteLevel"
-        and not pre.get("add_prefix_space") and pre.get("use_regex", True)
-    )
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: the
+    byte's own if it is visible in Latin-1, else the next from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class WordCachingEncoder:
+class Remembered(dict):
+    """What `make` gives for each key; emptied when it holds `most` keys."""
+
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = value
+        return value
+
+
+class WordEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids.
 
-    Strings of special tokens inside a text are ordinary text. `cache_words`
-    bounds the worker's memory: a full cache is emptied, never the result.
+    `of_pre_token` gives the ids of one match of the split pattern. At most
+    `remember` words and as many pre-tokens are kept.
     """
 
-    def __init__(self, definition: str, cache_words: int = 800_000):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.by_word = splits_at_spaces(json.loads(definition))
-        self.cache_words = cache_words
-        self.words: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._whole(texts)
-        out = []
-        for text in texts:
-            first, *rest = WORD_START.split(text)
-            missing = list(set(rest).difference(self.words))
-            if missing:
-                if len(self.words) + len(missing) > self.cache_words:
-                    self.words.clear()
-                    missing = list(set(rest))
-                self.words.update(zip(missing, self._whole([" " + w for w in missing]), strict=True))
-            head = self._whole([first])[0] if first else b""
-            out.append(head + b"".join(map(self.words.__getitem__, rest)))
-        return out
+    def __init__(self, of_pre_token: Callable[[str], bytes], remember: int = 500_000):
+        split, pre_tokens = regex.compile(PATTERN).findall, Remembered(of_pre_token, remember)
+        self.ids = lambda text: b"".join([pre_tokens[x] for x in split(text)])
+        self.words = Remembered(lambda word: self.ids(" " + word), remember)
+
+    def encode(self, text: str) -> bytes:
+        first, *rest = WORD_START.split(text)
+        return self.ids(first) + b"".join([self.words[w] for w in rest])
+
+
+def text_encoder(definition: str, remember: int = 500_000) -> Callable[[str], bytes]:
+    """The ids of a text by a tokenizer of the tokenizers library, given as
+    JSON. Strings of special tokens inside a text are ordinary text."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    parts = json.loads(definition)
+    pre = parts.get("pre_tokenizer") or {}
+    if (parts.get("normalizer") is None and parts["model"]["type"] == "BPE" and pre.get("type") == "ByteLevel"
+            and not pre.get("add_prefix_space") and pre.get("use_regex", True)):
+        merge, characters = tokenizer.model.tokenize, byte_characters()
+
+        def of_pre_token(word: str) -> bytes:
+            return array("I", [x.id for x in merge(word.encode().decode("latin-1").translate(characters))]).tobytes()
+
+        return WordEncoder(of_pre_token, remember).encode
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> WordCachingEncoder:
+def worker_encoder(definition: str) -> Callable[[str], bytes]:
     """One encoder per Python worker, kept between its tasks."""
-    return WordCachingEncoder(definition)
+    return text_encoder(definition)

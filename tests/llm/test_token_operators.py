@@ -33,10 +33,8 @@ def library_ids(texts):
 
 
 def test_cached_ids_equal_the_librarys():
-    encoder = token_ids.WordCachingEncoder(
-        token_ids.read_text(token_ids.tokenizer_file("byte_bpe_50k.json")), cache_words=5)
-    found = encoder.encode([t or "" for t in ODD_TEXTS])
-    assert [np.frombuffer(x, "<u4").tolist() for x in found] == library_ids(ODD_TEXTS)
+    encode = token_ids.text_encoder(token_ids.read_text(token_ids.tokenizer_file("byte_bpe_50k.json")), remember=5)
+    assert [np.frombuffer(encode(t or ""), "<u4").tolist() for t in ODD_TEXTS] == library_ids(ODD_TEXTS)
 
 
 def test_pieces_are_packed_gapless_and_close_to_the_least_number(spark, documents):
@@ -108,7 +106,7 @@ def tiktoken_encoding(name):
     import tiktoken
 
     ranks = byte_bpe.read_ranks(token_ids.read_text(token_ids.tokenizer_file(name)))
-    return tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=token_ids.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
