@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +70,7 @@ def grams(text: Column) -> Column:
 class LicenceModel:
     pipeline: PipelineModel
     families: list[str]
+    notices: list[tuple[str, list[str]]]
     at_least: float
 
 
@@ -88,13 +89,16 @@ def training_paragraphs(spark: SparkSession) -> DataFrame:
 def train(paragraphs: DataFrame, l1: float = 0.002) -> LicenceModel:
     """Fit on family, variant and text. Every fourth variant is kept back: a
     family must be likelier than any of these unknown paragraphs made one."""
+    spark = paragraphs.sparkSession
     families = sorted(r["family"] for r in paragraphs.select("family").distinct().collect())
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     rows = paragraphs.select(number.cast("double").alias("label"), "variant", grams(F.col("text")).alias("grams"))
     steps = Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 16, binary=True),
-        LogisticRegression(family="multinomial", regParam=l1, elasticNetParam=1.0, maxIter=60)])
-    model = LicenceModel(steps.fit(rows.where("variant % 4 <> 3")), families, 0.0)
+        CountVectorizer(inputCol="grams", outputCol="features", minDF=3, binary=True),
+        LogisticRegression(family="multinomial", regParam=l1, elasticNetParam=1.0, maxIter=40)])
+    notices = spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts], "family string, text string")
+    known = [(r["family"], r["grams"]) for r in notices.select("family", grams(F.col("text")).alias("grams")).collect()]
+    model = LicenceModel(steps.fit(rows.where("variant % 4 <> 3")), families, known, 0.0)
     kept = best_family(model, rows.where((F.col("variant") % 4 == 3) & (F.col("label") == families.index(UNKNOWN))))
     model.at_least = max(0.3, kept.where(F.col("family") != UNKNOWN).agg(F.max("probability")).first()[0] or 0.0)
     return model
@@ -118,11 +122,10 @@ def licences(documents: DataFrame, model: LicenceModel, shared: float = 0.6) ->
     spoken = documents.select("doc_id", "text").where(F.col("text").rlike(SPEAKS_OF_RIGHTS))
     paragraphs = spoken.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "text")).where(
         F.col("text").rlike(SPEAKS_OF_RIGHTS)).withColumn("grams", grams(F.col("text")))
-    notices = F.lit(None).cast("array<array<string>>")
-    for family, texts in NOTICES.items():
-        notices = F.when(F.col("family") == family, F.array(*[grams(F.lit(t)) for t in texts])).otherwise(notices)
-    likeness = F.array_max(F.transform(notices, lambda n: F.size(F.array_intersect(n, F.col("grams"))) / F.size(n)))
-    found = best_family(model, paragraphs).withColumn("likeness", F.coalesce(likeness, F.lit(0.0)))
+    likeness = F.greatest(*[
+        F.when(F.col("family") == family, F.size(F.array_intersect(F.lit(known), F.col("grams"))) / len(known))
+        for family, known in model.notices], F.lit(0.0))
+    found = best_family(model, paragraphs).withColumn("likeness", likeness)
     sure = (F.col("probability") >= model.at_least) & (F.col("likeness") >= shared)
     return found.select("doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "likeness", "text")
 
