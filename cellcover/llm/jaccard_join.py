@@ -6,8 +6,8 @@ of a pair from above - every bit that differs is a shingle they don't share -
 and only pairs that pass are intersected exactly, as sorted arrays.
 
 A group of thousands of near copies never becomes all its pairs. A first pass
-takes one candidate link per set and tile, which joins nearly all copies; a
-second takes every remaining pair of a tile whose ends are still apart, so no
+takes a few candidate links per set, which join nearly all copies; a second
+takes every remaining pair of a tile whose ends are still apart, so no
 link between groups is lost. Tiles of any size are cut into blocks.
 
 With the default of 40 keys of 4 hashes, a pair right at a similarity of 0.85
@@ -30,6 +30,7 @@ from cellcover.llm.staging import read_table, stage
 KEYS, HASHES = 40, 4
 MULTIPLIERS = mix(np.arange(1, KEYS * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 BLOCK = 2000
+FIRST_LINKS = 4
 
 
 def tile_keys(values: np.ndarray) -> np.ndarray:
@@ -86,33 +87,33 @@ class Tile:
         self.bits = np.stack([
             np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)) for b in bits])
 
-    def near(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Which of the others may be as similar to set i as asked."""
+    def near(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the others may be as similar to set i as asked, and the
+        bits that tell each apart from it."""
         a, b, t = self.sizes[i], self.sizes[others], self.similar
         others = others[(t * np.maximum(a, b) <= 100 * np.minimum(a, b))]
         apart = np.bitwise_count(self.bits[others] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
-        return others[(100 + t) * apart <= (100 - t) * (a + self.sizes[others])]
+        near = (100 + t) * apart <= (100 - t) * (a + self.sizes[others])
+        return others[near], apart[near]
 
 
-def spanning_links(tile: Tile, _: list) -> Iterator[tuple[int, int]]:
-    """A candidate link for each set, along a breadth-first walk."""
-    left = np.argsort(tile.ids)
-    while len(left):
-        queue, left = [left[0]], left[1:]
-        for i in queue:
-            found = tile.near(i, left)
-            queue += found.tolist()
-            left = np.setdiff1d(left, found, assume_unique=True)
-            yield from ((tile.ids[i], tile.ids[j]) for j in found)
+def closest_links(tile: Tile, _: list) -> Iterator[tuple[int, int, int]]:
+    """Each set's candidate link to the closest one before it."""
+    order = np.argsort(tile.ids)
+    for n, i in enumerate(order):
+        found, apart = tile.near(i, order[:n])
+        if len(found):
+            j = apart.argmin()
+            yield tile.ids[found[j]], tile.ids[i], int(apart[j])
 
 
-def open_links(tile: Tile, rest: list[tuple[int, bool]]) -> Iterator[tuple[int, int]]:
+def open_links(tile: Tile, rest: list[tuple[int, bool]]) -> Iterator[tuple[int, int, int]]:
     """Candidate links of each set marked as stray to sets of other groups."""
     root, stray = np.array([r[0] for r in rest]), np.array([r[1] for r in rest])
     members = np.flatnonzero(~stray)
     for i in np.flatnonzero(stray):
-        found = tile.near(i, members[root[members] != root[i]])
-        yield from ((tile.ids[i], tile.ids[j]) for j in found)
+        found, apart = tile.near(i, members[root[members] != root[i]])
+        yield from ((tile.ids[i], tile.ids[j], n) for j, n in zip(found, apart.tolist(), strict=True))
 
 
 def candidate_links(rows: DataFrame, links: Callable, similar: int) -> DataFrame:
@@ -131,8 +132,8 @@ def candidate_links(rows: DataFrame, links: Callable, similar: int) -> DataFrame
                 out.extend(links(Tile(list(ids), list(sizes), list(bits), similar), list(rest)))
 
         def batch() -> pa.RecordBatch:
-            a, b = zip(*out, strict=True) if out else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            columns = zip(*out, strict=True) if out else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "apart"])
 
         for found in batches:
             columns = [found.column(c).to_pylist() for c in ("tile", "block", "set_id", "n_shingles", "bits", *extra)]
@@ -147,7 +148,8 @@ def candidate_links(rows: DataFrame, links: Callable, similar: int) -> DataFrame
         yield batch()
 
     return rows.repartition("tile", "block").sortWithinPartitions("tile", "block", "set_id").mapInArrow(
-        run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        run, "a long, b long, apart long").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.min("apart").alias("apart"))
 
 
 def verified(links: DataFrame, values: DataFrame, similar: int) -> DataFrame:
@@ -208,7 +210,10 @@ def similar_groups(documents: DataFrame, words: int = 5, similar: int = 80) -> D
     spread = F.when(F.col("set_id") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("set_id", "tile"), blocks).cast("int")))
     cut = tiles.withColumn("block", F.explode(spread)).select("tile", "block", "set_id", "n_shingles", "bits")
-    links = stage(candidate_links(cut, spanning_links, similar), "candidates")
+    # A set has at most one link from each of its keys; the closest few will do.
+    links = candidate_links(cut, closest_links, similar).groupBy("b").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("apart", "a"))), 1, FIRST_LINKS).alias("_near"))
+    links = stage(links.select(F.explode("_near.a").alias("a"), "b"), "candidates")
 
     ends = links.select(F.col("a").alias("set_id")).union(links.select("b")).union(
         tiles.where(F.col("members") > BLOCK).select("set_id")).distinct()
