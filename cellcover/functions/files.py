@@ -53,7 +53,7 @@ def file_hour(name: Column) -> Column:
 
 
 def normalise_vendor(vendor: Column) -> Column:
-    return F.upper(F.trim(vendor))
+    return F.upper(F.regexp_replace(vendor, r"^\s+|\s+$", ""))
 
 
 def vendor_extension(vendor: Column) -> Column:

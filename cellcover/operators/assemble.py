@@ -94,11 +94,7 @@ def primary_samples(objs: DataFrame) -> DataFrame:
     neighbours = F.transform(
         rows, lambda r: F.struct(*[_at(r, n).try_cast("int").alias(c) for n, c in config.NEIGHBOUR_FIELDS])
     )
-    names = F.array_distinct(header)
-    extra = F.transform(
-        F.filter(names, lambda n: ~n.isin(*KNOWN_FIELDS)),
-        lambda n: F.struct(n.alias("name"), _field(header, first, n).alias("value")),
-    )
+    extra = _other_fields(header, first)
     return p.select(
         "file_id", "starttime", "endtime",
         files.token(F.col("doc_name"), 4).try_cast("int").alias("enbid"),
@@ -115,8 +111,17 @@ def primary_samples(objs: DataFrame) -> DataFrame:
 SECONDARY_FIELDS = tuple((n, c) for n, c in config.SERVING_FIELDS)
 
 
+def _other_fields(header: Column, values: Column) -> Column:
+    """Names and values of the header fields that have no column of their own."""
+    return F.transform(
+        F.filter(F.array_distinct(header), lambda n: ~n.isin(*KNOWN_FIELDS)),
+        lambda n: F.struct(n.alias("name"), _field(header, values, n).alias("value")),
+    )
+
+
 def secondary_updates(objs: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per sample, the serving fields that secondary blocks set.
+    """Per sample, the fields that secondary blocks set: the serving fields,
+    and ``others`` in the order of their objects.
 
     Only secondary objects after the sample's own object in the same file
     count; for each field the latest such object that names it wins, its
@@ -136,14 +141,18 @@ def secondary_updates(objs: DataFrame, samples: DataFrame) -> DataFrame:
         F.col("obj_id").try_cast("int").alias("eci"),
         F.col("object_pos").alias("sec_pos"),
         *fields,
+        _other_fields(header, last).alias("others"),
     )
     j = samples.select(*SAMPLE_KEY, "object_pos").join(sec, list(SAMPLE_KEY)).where(F.col("sec_pos") > F.col("object_pos"))
     upd = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("sec_pos"))).alias(c) for _, c in SECONDARY_FIELDS]
-    return j.groupBy(*SAMPLE_KEY).agg(*upd)
+    others = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("sec_pos", "others"))), lambda x: x["others"]))
+    return j.groupBy(*SAMPLE_KEY).agg(*upd, others.alias("others"))
 
 
 def merge_secondary(samples: DataFrame, updates: DataFrame) -> DataFrame:
-    renamed = updates.select(*SAMPLE_KEY, *[F.col(c).alias(f"u_{c}") for _, c in SECONDARY_FIELDS])
+    """Write the secondary fields over the samples' own; a field that the
+    sample lacks is added, and of several values the latest object's stays."""
+    renamed = updates.select(*SAMPLE_KEY, *[F.col(c).alias(f"u_{c}") for _, c in SECONDARY_FIELDS], "others")
     j = samples.join(renamed, list(SAMPLE_KEY), "left")
     serving = F.struct(
         *[
@@ -151,9 +160,15 @@ def merge_secondary(samples: DataFrame, updates: DataFrame) -> DataFrame:
             for _, c in SECONDARY_FIELDS
         ]
     )
+    every = F.concat("extra", "others")
+    merged = F.transform(
+        F.array_distinct(F.transform(every, lambda x: x["name"])),
+        lambda n: F.element_at(F.filter(every, lambda x: x["name"] == n), -1),
+    )
+    extra = F.when(F.size("others") > 0, merged).otherwise(F.col("extra"))
     return j.select(
         "file_id", "starttime", "endtime", "enbid", "eci", "ue_id", "ts", "object_pos",
-        serving.alias("serving"), "extra", "neighbours",
+        serving.alias("serving"), extra.alias("extra"), "neighbours",
     )
 
 

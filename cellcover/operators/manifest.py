@@ -126,7 +126,8 @@ def source_hour_plan(spark: SparkSession, sources: DataFrame, hours) -> DataFram
     The requested hours are a parameter list, so each source row simply
     expands into one row per hour (no join).
     """
-    s = resolve_sources(sources).where(F.col("vendor").isin(*config.VENDOR_LAYOUTS))
+    known = sources.where(files.normalise_vendor(F.col("vendor")).isin(*config.VENDOR_LAYOUTS))
+    s = resolve_sources(known)
     hour_list = F.array(*[F.lit(h).cast("timestamp_ntz") for h in hours]) if hours else F.array().cast("array<timestamp_ntz>")
     p = s.select("nid", "vendor", F.explode(hour_list).alias("hour"))
     v = F.col("vendor")

@@ -28,11 +28,20 @@ def _join(folder: str, *parts: str) -> str:
 
 # -- archives to per-file counters --------------------------------------------
 
-def stage_documents(archives: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+def starts_on(xml, days):
+    """Whether a document's header says that it starts on one of the days, or
+    doesn't say it in a form that can be read before parsing."""
+    start = F.regexp_extract(xml.cast("string"), r"""startTime\s*=\s*["']\s*(\d{4}-\d\d-\d\d)[T ]""", 1)
+    day = F.try_to_date(F.nullif(start, F.lit("")))
+    return day.isNull() | day.isin(days)
+
+
+def stage_documents(archives: DataFrame, out: str, days: list[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
     """Expand archives and parse their documents in one pass, keeping one
     table in a stage folder of this run (below ``out/_stages``): the parsed
     documents plus a row per archive or member that could not be opened.
-    The inflated XML itself is never written.
+    The inflated XML itself is never written. With ``days``, documents whose
+    header starts on another day are dropped before they are parsed.
 
     Returns the parsed documents and the expansion's error rows.
     """
@@ -41,6 +50,8 @@ def stage_documents(archives: DataFrame, out: str) -> tuple[DataFrame, DataFrame
     spark = archives.sparkSession
     stage = _join(out, "_stages", uuid.uuid4().hex[:12], "parsed")
     expanded = arch.expand_archives(archives)
+    if days is not None:
+        expanded = expanded.where(F.col("error_kind").isNotNull() | starts_on(F.col("xml"), days))
     mro_xml.parse_documents(expanded, keep=("error_kind", "error")).write.parquet(stage)
     staged = spark.read.parquet(stage)
     return staged.where(F.col("error_kind").isNull()), staged.where(F.col("error_kind").isNotNull())
@@ -227,13 +238,7 @@ def late_backfill(
     """
     spark = archives.sparkSession
     days = sorted({d for d in days})
-    # Prune by the time in the file name before inflating anything: a
-    # document of day D lands in a file named within a day of it. Files
-    # whose name carries no time are kept and decided by their header.
-    name_day = F.to_date(files.file_time(files.base_name(F.col("path"))))
-    lo, hi = days[0] - dt.timedelta(days=1), days[-1] + dt.timedelta(days=2)
-    archives = archives.where(name_day.isNull() | name_day.between(F.lit(lo), F.lit(hi)))
-    parsed, expanded = stage_documents(archives, out)
+    parsed, expanded = stage_documents(archives, out, days)
     sample_df, _ = stage_samples(parsed, expanded, out)
     sample_df = sample_df.where(F.to_date("starttime").isin(days))
     per_file = counters.competitor_counters(sample_df, unique=True)
@@ -311,8 +316,11 @@ def hourly_run(
 
     ``archives`` holds the landed files' contents (a stored copy); with
     ``landing_root`` instead, only the discovered files are read from the
-    landing folder. Events are keyed by the run hour, so rerunning the same hour
-    replaces its events. Returns the row counts of the written tables.
+    landing folder. A file without stored content stays unfinished, so later
+    runs find it again. Each run writes its tables to a folder of its own and
+    records it with the files' events, so neither a rerun nor the next hour
+    changes earlier results; ``hourly_table`` reads those of all runs that
+    ended. Returns the row counts of the tables written now.
     """
     spark = landing.sparkSession
     ledger = ledger_view(spark, base_ledger, ledger_path, events_path)
@@ -322,14 +330,23 @@ def hourly_run(
         picked = read_found_files(spark, landing_root, found)
     else:
         picked = archives.join(found.select("path"), "path", "left_semi")
-    summary = archive_to_counters(picked, watchlist, out).collect()
+    run = f"{as_of:%Y%m%d%H}-{uuid.uuid4().hex[:12]}"
+    summary = archive_to_counters(picked, watchlist, _join(out, "runs", run)).collect()
     ended = dt.datetime.now().replace(microsecond=0)
+    found = found.join(picked.select("path").distinct(), "path", "left_semi")
     begin = found.select("nid", "filename", F.lit("begin").alias("kind"), F.lit(began).cast("timestamp_ntz").alias("at"))
     end = found.select("nid", "filename", F.lit("end").alias("kind"), F.lit(ended).cast("timestamp_ntz").alias("at"))
-    sinks.append_batch(begin.unionByName(end), events_path, f"{as_of:%Y%m%d%H}")
+    sinks.append_batch(begin.unionByName(end), events_path, run)
     return spark.createDataFrame(summary, "table string, rows long")
 
 
+def hourly_table(spark: SparkSession, out: str, events_path: str, table: str) -> DataFrame:
+    """One of the hourly runs' tables, over all runs whose files are finished;
+    what a run left that broke off is not among them."""
+    ended = [r["batch_id"] for r in read_status_events(spark, events_path).select("batch_id").distinct().collect()]
+    return spark.read.parquet(*[_join(out, "runs", run, table) for run in sorted(ended)])
+
+
 def read_found_files(spark: SparkSession, root: str, found: DataFrame) -> DataFrame:
     """The contents of the discovered files only, read with the binary file
     source from the landing folder ``root``.

@@ -376,19 +376,13 @@ def sample_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 # -- archives ----------------------------------------------------------------
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored archive table, spread over the cluster's cores by path.
+    """The stored archive table, spread over the cluster by path.
 
-    A small stored table packs many archives into few row groups, so one
-    task would inflate and parse them all; it is spread by path when the
-    scan yields fewer tasks than cores. A large table already splits into
-    many row-group tasks and is left as read (landed files read with the
-    binary file source are likewise split by file).
+    A stored table packs many archives into one row group, which one task
+    would otherwise inflate and parse.
     """
-    archives = read_table(spark, folder, "mr_archives")
-    cores = spark.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() >= cores:
-        return archives
-    return archives.repartition(cores, "path")
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_table(spark, folder, "mr_archives").repartition(width, "path")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

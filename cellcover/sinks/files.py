@@ -57,6 +57,8 @@ def publish_csv(
         df.write.mode("overwrite")
         .option("header", str(header).lower())
         .option("nullValue", NIL)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("timestampFormat", CSV_TIMESTAMP)
         .option("dateFormat", CSV_DATE)

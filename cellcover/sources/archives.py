@@ -44,12 +44,19 @@ def _make_expander():
     """
     import gzip as _gzip
     import io as _io
+    import lzma as _lzma
+    import struct as _struct
     import zipfile as _zipfile
     import zlib as _zlib
 
     import pandas as _pd
 
-    errors = (_zipfile.BadZipFile, _zlib.error, EOFError, ValueError, OSError, NotImplementedError)
+    # A password-protected or oddly packed entry raises RuntimeError, its
+    # subclass NotImplementedError or the packing's own error.
+    errors = (
+        _zipfile.BadZipFile, _zlib.error, _lzma.LZMAError, _struct.error, EOFError, ValueError, LookupError, OSError,
+        RuntimeError,
+    )
     columns = ["path", "member", "entry", "xml", "error_kind", "error"]
 
     def first_entry(zf):

@@ -35,13 +35,25 @@ def with_file_id(docs: DataFrame) -> DataFrame:
     return docs.withColumn("file_id", file_id).withColumn("doc_name", doc_name)
 
 
+def _blocks(document: Column) -> Column:
+    return F.flatten(F.transform(F.coalesce(document["eNB"], F.array()), lambda e: F.coalesce(e["measurement"], F.array())))
+
+
+def blocks_in_any_wrapper(xml: Column) -> Column:
+    """The measurement blocks of a document whose wrapper isn't named eNB."""
+    found = F.array_join(F.regexp_extract_all(xml, F.lit(r"(?s)<measurement\b.*?</measurement>"), F.lit(0)), "")
+    return _blocks(F.from_xml(F.concat(F.lit("<report><eNB>"), found, F.lit("</eNB></report>")), DOCUMENT_SCHEMA, XML_OPTIONS))
+
+
 def parse_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with its parsed tree and header period
     (``keep`` names further input columns to carry along)."""
     d = with_file_id(docs)
-    parsed = F.from_xml(F.col("xml").cast("string"), DOCUMENT_SCHEMA, XML_OPTIONS)
-    d = d.select("path", "member", "file_id", "doc_name", *keep, parsed.alias("d"))
-    blocks = F.flatten(F.transform(F.coalesce(F.col("d.eNB"), F.array()), lambda e: F.coalesce(e["measurement"], F.array())))
+    xml = F.col("xml").cast("string")
+    parsed = F.from_xml(xml, DOCUMENT_SCHEMA, XML_OPTIONS)
+    d = d.select("path", "member", "file_id", "doc_name", *keep, parsed.alias("d"), "xml")
+    renamed = F.col("d._corrupt_record").isNull() & (F.size(_blocks(F.col("d"))) == 0) & xml.contains("<measurement")
+    blocks = F.when(renamed, blocks_in_any_wrapper(xml)).otherwise(_blocks(F.col("d")))
     return d.select(
         "path", "member", "file_id", "doc_name", *keep,
         F.col("d.fileHeader._startTime").try_cast("timestamp_ntz").alias("starttime"),

@@ -4,6 +4,7 @@ The report below is made up for the test; its expected counter values were
 derived by hand from the counter definitions.
 """
 
+import datetime as dt
 import gzip
 import io
 import zipfile
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellcover.operators import assemble, counters
+from cellcover.plans import flows
 from cellcover.sources import archives, mro_xml
 
 GOLDEN = """<?xml version="1.0" encoding="UTF-8"?>
@@ -110,6 +112,56 @@ def test_quarantine_lists_broken_inputs(golden_archives):
     assert q == {("d", "member"), ("e", "archive")}
 
 
+def _locked(data):
+    """The zip with its entries marked as encrypted: made up for the test."""
+    out = bytearray(data)
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = out.find(mark)
+        while at >= 0:
+            out[at + flags] |= 1
+            at = out.find(mark, at + 4)
+    return bytes(out)
+
+
+def test_encrypted_zips_are_listed_and_the_rest_loads(spark):
+    locked = _locked(_zip([(NAME, GOLDEN)]))
+    bundle = _zip([(NAME + ".zip", locked), (NAME + ".gz", gzip.compress(GOLDEN))])
+    found = spark.createDataFrame([("a/x.xml.zip", locked), ("b/y.zip", bundle)], "path string, content binary")
+    assert [r.member for r in archives.bundle_expand(found).collect()] == [NAME + ".gz"]
+    listed = {(r.path[0], r.member, r.kind) for r in assemble.corrupt_quarantine(found).collect()}
+    assert listed == {("a", None, "archive"), ("b", NAME + ".zip", "member")}
+
+
+def test_wrapper_and_root_names_do_not_matter(spark):
+    renamed = GOLDEN.replace(b"<eNB ", b"<site ").replace(b"</eNB>", b"</site>").replace(b"bulkPmMrDataFile", b"report")
+    both = spark.createDataFrame([("a/" + NAME, GOLDEN), ("b/" + NAME, renamed)], "path string, content binary")
+    rows = {"a": [], "b": []}
+    for r in mro_xml.report_scan(archives.bundle_expand(both)).collect():
+        rows[r.file_id[0]].append(r[1:])
+    assert rows["a"] and sorted(rows["a"]) == sorted(rows["b"])
+    assert assemble.corrupt_quarantine(both).count() == 0
+
+
+def test_every_secondary_field_reaches_the_sample(spark):
+    header, block = b"MR.LteScPlrULQci1 MR.LteScPlrDLQci1", b"    <measurement>\n      <smr>MR.LteScPlr"
+    late = GOLDEN.replace(header, header + b" MR.LteScBSR").replace(b"<v>3 4</v>", b"<v>3 4 17</v>").replace(b"<v>1 2</v>", b"<v>1 2 16</v>")
+    late = late.replace(b"</eNB>", b"""<measurement><smr>MR.LteScBSR</smr>
+      <object id="25600257" MmeUeS1apId="1" TimeStamp="2024-01-01T00:00:01.000"><v>18</v></object></measurement></eNB>""")
+    assert block in late
+    found = spark.createDataFrame([("a/" + NAME, late)], "path string, content binary")
+    extra = {r.ue_id: [tuple(x) for x in r.extra] for r in assemble.sample_assemble(archives.bundle_expand(found)).collect()}
+    assert extra[1] == [("LteScBSR", "18")] and extra[2] == []
+
+
+def test_late_named_files_are_replayed_by_their_header(spark, tmp_path):
+    name = NAME.replace("20240101", "20240106")
+    found = spark.createDataFrame([("20240106/1/" + name, GOLDEN)], "path string, content binary")
+    run = [found, [dt.date(2024, 1, 1)], str(tmp_path), str(tmp_path / "ledger"), dt.datetime(2024, 1, 7)]
+    assert flows.late_backfill(*run).count() == 1
+    run[1] = [dt.date(2024, 1, 6)]
+    assert flows.late_backfill(*run).count() == 0
+
+
 def _samples(golden_archives):
     docs = archives.bundle_expand(golden_archives).where(F.col("path").startswith("a/"))
     return assemble.sample_assemble(docs)

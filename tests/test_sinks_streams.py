@@ -189,6 +189,19 @@ def test_hourly_run_marks_processed_files_finished(spark, sf_dir, tmp_path):
     as_of = max(r.filetime for r in spark.read.parquet(out + "/ledger").collect())
     again = manifest.hourly_discovery(landing, sources, view, as_of)
     assert not ({r.filename for r in again.collect()} & processed)
+    stored = {r.path.rsplit("/", 1)[-1] for r in read_table(spark, sf_dir, "mr_archives", "path").collect()}
+    assert processed <= stored  # a file without content stays unfinished
+
+
+def test_a_repeated_hourly_run_keeps_earlier_results(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "run")
+    first = {r.table: r.rows for r in jobs.hourly_run(spark, sf_dir, out=out).collect()}
+    as_of = max(r.filetime for r in spark.read.parquet(out + "/ledger").collect())
+    for hour in (as_of, as_of + dt.timedelta(hours=1)):
+        jobs.hourly_run(spark, sf_dir, as_of=hour, out=out).collect()
+    kept = flows.hourly_table(spark, out, out + "/events", "samples")
+    assert kept.count() >= first["samples"] > 0
+    assert kept.groupBy("file_id", "object_pos").count().where("count > 1").count() == 0
 
 
 def test_found_files_are_read_from_the_landing_folder(spark, tmp_path):
