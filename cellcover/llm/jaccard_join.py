@@ -45,8 +45,9 @@ def tile_keys(values: np.ndarray) -> np.ndarray:
 
 
 def bitmap(values: np.ndarray) -> bytes:
-    """A bit for each value, at least two bits a value: 64 at least."""
-    width = 1 << max(6, int(2 * len(values) - 1).bit_length())
+    """The values' bits among at least eight times as many, 64 at least: few
+    values share a bit, so the bound is close."""
+    width = 1 << max(6, int(8 * len(values) - 1).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(values & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
