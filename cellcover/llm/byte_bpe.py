@@ -69,7 +69,7 @@ class Codec:
                 return rank.to_bytes(4, "little")
             return of_piece[merge(data.decode("latin-1").translate(CHARACTERS))].tobytes()
 
-        self.encode = WordEncoder(of_pre_token, remember=200_000).encode
+        self.encode = WordEncoder(of_pre_token, remember=350_000).encode
         self.bytes_of = {rank: token for token, rank in ranks.items()}
 
     def decode(self, ids: bytes) -> bytes:
