@@ -216,15 +216,14 @@ def similar_groups(documents: DataFrame, words: int = 5, similar: int = 80) -> D
         F.slice(F.array_sort(F.collect_list(F.struct("apart", "a"))), 1, FIRST_LINKS).alias("_near"))
     links = stage(links.select(F.explode("_near.a").alias("a"), "b"), "candidates")
 
-    ends = links.select(F.col("a").alias("set_id")).union(links.select("b")).union(
-        tiles.where(F.col("members") > BLOCK).select("set_id")).distinct()
+    ends = tiles.select("set_id").distinct()
     values = stage(set_values(documents, first.join(ends, "set_id"), words).dropDuplicates(["set_id"]), "set-values")
     linked = stage(verified(links, values, similar), "linked")
     roots = components(linked)
 
     own = Window.partitionBy("tile", "root")
     whole = Window.partitionBy("tile")
-    apart = tiles.join(ends, "set_id", "left_semi").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    apart = tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id")).withColumn("_n", F.count("*").over(own)).withColumn(
         "_main", F.max(F.struct("_n", "root")).over(whole)["root"]).withColumn(
         "strays", F.sum((F.col("root") != F.col("_main")).cast("int")).over(whole)).where("strays > 0")
