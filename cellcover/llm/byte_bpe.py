@@ -10,8 +10,8 @@ the ids back to their bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +57,13 @@ class Codec:
     """
 
     def __init__(self, lines: str):
+        self.ranks = read_ranks(lines)
+
+    @cached_property
+    def encode(self) -> Callable[[str], bytes]:
         from sentencepiece import SentencePieceProcessor
 
-        ranks = read_ranks(lines)
+        ranks = self.ranks
         merge = SentencePieceProcessor(model_proto=model_bytes(ranks)).encode
         of_piece = np.array([0, *sorted(ranks.values())], dtype="<u4")
 
@@ -69,8 +73,11 @@ class Codec:
                 return rank.to_bytes(4, "little")
             return of_piece[merge(data.decode("latin-1").translate(CHARACTERS))].tobytes()
 
-        self.encode = WordEncoder(of_pre_token, remember=350_000).encode
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
+        return WordEncoder(of_pre_token, remember=350_000).encode
+
+    @cached_property
+    def bytes_of(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join([self.bytes_of[x] for x in np.frombuffer(ids, "<u4").tolist()])
