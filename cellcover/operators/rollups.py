@@ -37,7 +37,7 @@ def top_neighbours(samples: DataFrame, k: int = 10) -> DataFrame:
 
 def sample_daily_rollup(samples: DataFrame) -> DataFrame:
     """Per-file competitor counters summed to one row per day, eNB and cell."""
-    per_file = counters.competitor_counters(samples)
+    per_file = counters.competitor_counters(samples, with_sets=False)
     day = F.date_trunc("day", F.col("starttime")).cast("timestamp_ntz")
     agg = per_file.groupBy(day.alias("starttime"), "enbid", "eci").agg(
         *[F.sum(m).alias(m) for m in schemas.CMP_MEASURES]

@@ -140,7 +140,7 @@ def counter_csv_write(sample_df: DataFrame, folder: str) -> DataFrame:
     return sinks.read_counter_csv(spark, folder, "sccounter", schemas.SCCOUNTER)
 
 
-def counter_file_load(counter_df: DataFrame, folder: str, table_path: str, rows_per_file: int = 5000) -> DataFrame:
+def counter_file_load(counter_df: DataFrame, folder: str, table_path: str, rows_per_file: int = 5_000_000) -> DataFrame:
     """Write counters as ``*.cmpcounter.csv`` files, then bulk-load every such
     file of the folder into the counter table; returns the table."""
     spark = counter_df.sparkSession
@@ -150,8 +150,42 @@ def counter_file_load(counter_df: DataFrame, folder: str, table_path: str, rows_
     return spark.read.parquet(table_path)
 
 
+TABLE_SCHEMAS = {
+    "sccounter": schemas.SCCOUNTER,
+    "nccounter": schemas.NCCOUNTER,
+    "cmpcounter": schemas.CMPCOUNTER,
+    "nccmpcounter": schemas.NCCMPCOUNTER,
+    "freqcounter": schemas.FREQCOUNTER,
+}
+
+
+def load_counter_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Append every ``*.<table>.csv`` file of a folder to the counter table that
+    its name says, below ``out``; other files are ignored. Returns the tables
+    with the number of rows loaded."""
+    counts = []
+    for table, schema in TABLE_SCHEMAS.items():
+        rows = sinks.read_counter_csv(spark, folder, table, schema)
+        rows.write.mode("append").parquet(_join(out, table))
+        counts.append(rows.groupBy().agg(F.lit(table).alias("table"), F.count("*").alias("rows")))
+    return sinks.union_counters(*counts)
+
+
 # -- daily reports ---------------------------------------------------------------
 
+def day_reports(counter_df: DataFrame, inventory: DataFrame, day: dt.date, out: str) -> dict[str, DataFrame]:
+    """The cell report and both district reports of one day, over its rollup
+    to cells, which is written to ``out`` once for all three."""
+    daily_path = _join(out, "cmpcounter_d")
+    sinks.overwrite_day(reports.daily_rollup(counter_df, day), daily_path, day)
+    day_rows = counter_df.sparkSession.read.parquet(_join(daily_path, f"day={day.isoformat()}"))
+    return {
+        "cell_report": reports.cell_kpis(day_rows),
+        "district_own": reports.district_own_report(day_rows, inventory),
+        "district_competitor": reports.district_competitor_report(day_rows, inventory),
+    }
+
+
 def daily_report_build(counter_df: DataFrame, inventory: DataFrame, day: dt.date, out: str) -> DataFrame:
     """Roll one day of file counters up to cell-days, derive the cell report and
     both district reports, overwrite that day of each table and export them.
@@ -159,31 +193,19 @@ def daily_report_build(counter_df: DataFrame, inventory: DataFrame, day: dt.date
     Returns the day's cell report as written.
     """
     spark = counter_df.sparkSession
-    daily_path = _join(out, "cmpcounter_d")
-    daily = reports.daily_rollup(counter_df, day).withColumn("day", F.lit(day))
-    sinks.overwrite_day(daily, daily_path, day)
-    day_rows = spark.read.parquet(_join(daily_path, f"day={day.isoformat()}"))
-    outputs = {
-        "cell_report": reports.cell_kpis(day_rows),
-        "district_own": reports.district_own_report(day_rows, inventory),
-        "district_competitor": reports.district_competitor_report(day_rows, inventory),
-    }
-    for name, df in outputs.items():
+    for name, df in day_reports(counter_df, inventory, day, out).items():
         sinks.overwrite_day(df, _join(out, name), day)
         written = spark.read.parquet(_join(out, name, f"day={day.isoformat()}"))
         sinks.export_csv_gz(written, _join(out, "export"), day, name)
     return spark.read.parquet(_join(out, "cell_report", f"day={day.isoformat()}"))
 
 
-def report_export(counter_df: DataFrame, day: dt.date, folder: str) -> DataFrame:
-    """Export one day of the daily cell rollup as gzip CSV with a header; the
-    export read back."""
-    spark = counter_df.sparkSession
-    cols = ["starttime", "enbid", "eci", "rsrp_count_cmcc", "rsrp_weak_cmcc", "rsrp_count_chun", "rsrp_count_chte"]
-    daily = reports.daily_rollup(counter_df, day).select(*cols)
-    path = sinks.export_csv_gz(daily, folder, day, "cmpcounter_d")
-    schema = "starttime timestamp_ntz, enbid int, eci int, " + ", ".join(f"{c} double" for c in cols[3:])
-    return sinks.read_export(spark, path, schema)
+def report_export(counter_df: DataFrame, inventory: DataFrame, day: dt.date, out: str) -> DataFrame:
+    """Export one day's cell report and both district reports as gzip CSV files
+    with a header; the cell report's export read back."""
+    found = day_reports(counter_df, inventory, day, out)
+    paths = {name: sinks.export_csv_gz(df, _join(out, "export"), day, name) for name, df in found.items()}
+    return sinks.read_export(counter_df.sparkSession, paths["cell_report"], found["cell_report"].schema)
 
 
 # -- discovery and ledger --------------------------------------------------------
@@ -241,7 +263,7 @@ def late_backfill(
     parsed, expanded = stage_documents(archives, out, days)
     sample_df, _ = stage_samples(parsed, expanded, out)
     sample_df = sample_df.where(F.to_date("starttime").isin(days))
-    per_file = counters.competitor_counters(sample_df, unique=True)
+    per_file = counters.competitor_counters(sample_df, unique=True, with_sets=False)
     day_ts = F.date_trunc("day", F.col("starttime")).cast("timestamp_ntz")
     daily = per_file.groupBy(day_ts.alias("starttime"), "enbid", "eci").agg(
         *[F.sum(m).alias(m) for m in schemas.CMP_MEASURES]
@@ -264,7 +286,11 @@ def late_backfill(
         "nid", "filename", files.file_hour(F.col("filename")).alias("filetime"),
         files.vendor_route(files.vendor_token(F.col("filename"))).alias("route"),
     )
-    manifest.ledger_rows(rows, replayed_at).write.mode("append").parquet(ledger_path)
+    rows = manifest.ledger_rows(rows, replayed_at)
+    if sinks.exists(spark, ledger_path):  # a replay run again is recorded once
+        recorded = spark.read.schema(schemas.LEDGER).parquet(ledger_path).select("nid", "filename", "tasksend")
+        rows = rows.join(recorded, ["nid", "filename", "tasksend"], "left_anti")
+    rows.select(*schemas.LEDGER_COLUMNS).write.mode("append").parquet(ledger_path)
     result = spark.read.schema(schemas.CMPCOUNTER + ", day date").parquet(table)
     return result.where(F.col("day").isin(days)).drop("day")
 
@@ -279,10 +305,7 @@ COUNTER_CSV_WRITE_SQL = (
 
 COUNTER_FILE_LOAD_SQL = "SELECT " + ", ".join(schemas.CMPCOUNTER_COLUMNS) + " FROM cell_counters"
 
-REPORT_EXPORT_SQL = (
-    "SELECT starttime, enbid, eci, rsrp_count_cmcc, rsrp_weak_cmcc, rsrp_count_chun, rsrp_count_chte FROM ("
-    + reports.DAILY_ROLLUP_SQL + ")"
-)
+REPORT_EXPORT_SQL = reports.CELL_KPIS_SQL
 
 DAILY_REPORT_BUILD_SQL = reports.CELL_KPIS_SQL
 

@@ -23,7 +23,7 @@ from cellcover.operators import reports as R
 from cellcover.operators import rollups as U
 from cellcover.operators import samples as S
 from cellcover.plans import flows as FL
-from cellcover.plans.context import as_date, checkpoint_root, latest_day, work_dir
+from cellcover.plans.context import as_date, latest_day, work_dir
 from cellcover.sources import archives as A
 from cellcover.streaming import ingest as ST
 from cellcover.sources import mro_xml as X
@@ -376,13 +376,7 @@ def sample_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 # -- archives ----------------------------------------------------------------
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored archive table, spread over the cluster by path.
-
-    A stored table packs many archives into one row group, which one task
-    would otherwise inflate and parse.
-    """
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_table(spark, folder, "mr_archives").repartition(width, "path")
+    return read_table(spark, folder, "mr_archives")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,17 +394,15 @@ def single_file_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed documents, checkpointed to the shared checkpoint folder so
-    that the queries reading them twice parse each document once."""
-    checkpoint_root(spark)
-    return X.parse_documents(_documents(spark, folder)).checkpoint()
+    """Parsed documents, staged as Parquet so that the queries reading them
+    twice parse each document once."""
+    return FL.stage_documents(_archives(spark, folder), work_dir(spark, "parsed"))[0]
 
 
 def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every archive, member, document and object that cannot be loaded, with the reason, so the rest still loads."""
-    expanded = A.expand_archives(_archives(spark, folder)).checkpoint()
-    docs = expanded.where(F.col("error_kind").isNull()).select("path", "member", "entry", "xml")
-    return P.quarantine_of(expanded, X.parse_documents(docs))
+    parsed, errors = FL.stage_documents(_archives(spark, folder), work_dir(spark, "parsed"))
+    return P.quarantine_of(errors, parsed)
 
 
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,9 +463,11 @@ def daily_report_build(spark: SparkSession, folder: str, day=None, out: str | No
 
 
 def report_export(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
-    """One day of the daily cell rollup exported as gzip CSV with a header, read back."""
+    """One day's cell report and both district reports exported as gzip CSV with a header; the cell report read back."""
     counters = _counters(spark, folder)
-    return FL.report_export(counters, report_day(counters, day), out or work_dir(spark, "report_export"))
+    return FL.report_export(
+        counters, _inventory(spark, folder), report_day(counters, day), out or work_dir(spark, "report_export")
+    )
 
 
 def hourly_discovery(spark: SparkSession, folder: str, as_of=None, ledger_path: str | None = None) -> DataFrame:

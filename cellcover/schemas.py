@@ -47,15 +47,30 @@ NCCOUNTER_COLUMNS = (
     "nc_rsrp_counter", "nc_rsrpdiff_numerator", "nc_rsrp_diff3_counter", "nc_rsrp_diff6_counter",
     "nc_rsrp_diff12_counter", "nc_rsrp_diff6_valid_counter", "nc_rsrp_diff10_counter",
 )
+NCCOUNTER = (
+    "dw_end_date date, starttime timestamp_ntz, enodebid int, id int, ltencearfcn int, ltencpci int, "
+    "nc_rsrp_numerator double, nc_rsrp_counter int, nc_rsrpdiff_numerator double, nc_rsrp_diff3_counter int, "
+    "nc_rsrp_diff6_counter int, nc_rsrp_diff12_counter int, nc_rsrp_diff6_valid_counter int, "
+    "nc_rsrp_diff10_counter int"
+)
 NCCMPCOUNTER_COLUMNS = (
     "starttime", "enbid", "eci", "ltencearfcn", "ltencpci", "nc_rsrp_count", "nc_rsrp_accumulate",
     "nc_weakcount_110", "nc_weakcount_113", "nc_operator",
 )
+NCCMPCOUNTER = (
+    "starttime timestamp_ntz, enbid int, eci int, ltencearfcn int, ltencpci int, nc_rsrp_count double, "
+    "nc_rsrp_accumulate double, nc_weakcount_110 double, nc_weakcount_113 double, nc_operator string"
+)
 FREQCOUNTER_COLUMNS = (
     "starttime", "enbid", "eci", "freq", "freq_rsrp_count", "freq_rsrp_accumulate",
     "freq_weakcount_110", "freq_weakcount_113", "nc_operator",
 )
 
+FREQCOUNTER = (
+    "starttime timestamp_ntz, enbid int, eci int, freq int, freq_rsrp_count double, freq_rsrp_accumulate double, "
+    "freq_weakcount_110 double, freq_weakcount_113 double, nc_operator double"
+)
+
 LEDGER = (
     "nid int, filename string, filetime timestamp_ntz, tasksend timestamp_ntz, "
     "taskbegin timestamp_ntz, taskend timestamp_ntz, status string, route string"

@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 CSV_DATE = "yyyy-MM-dd"
@@ -136,7 +137,7 @@ def export_csv_gz(df: DataFrame, folder: str, day: dt.date, name: str) -> str:
     return out
 
 
-def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return (
         spark.read.schema(schema).option("header", "true")
         .option("timestampNTZFormat", CSV_TIMESTAMP).option("dateFormat", CSV_DATE).csv(path)
@@ -146,9 +147,9 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def compact(spark: SparkSession, source: str, target: str, max_rows_per_file: int, time_column: str = "starttime") -> DataFrame:
     """Merge many small Parquet outputs into few files per day.
 
-    Rows are range-partitioned by (day, time) into about rows / max_rows
-    tasks, so a busy day spreads over several writers instead of one, while
-    each task still covers a contiguous stretch of a day. Each day gets its
+    Rows are range-partitioned by day, time and their own hash into about
+    rows / max_rows tasks: a busy day, or one busy period, spreads over several
+    writers, while each covers a contiguous stretch of a day. Each day gets its
     own folder with at most ``max_rows_per_file`` rows per file. Returns the
     compacted table.
     """
@@ -156,7 +157,7 @@ def compact(spark: SparkSession, source: str, target: str, max_rows_per_file: in
     rows = df.count()
     tasks = max(1, -(-rows // max_rows_per_file))
     (
-        df.repartitionByRange(tasks, "day", time_column).write.mode("overwrite").partitionBy("day")
+        df.repartitionByRange(tasks, "day", time_column, F.xxhash64(*df.columns)).write.mode("overwrite").partitionBy("day")
         .option("maxRecordsPerFile", max_rows_per_file).parquet(target)
     )
     return spark.read.parquet(target)

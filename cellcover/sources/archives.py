@@ -2,9 +2,9 @@
 
 Spark has no codec for zip members, so expansion is the one place Python runs
 on executors: ``mapInPandas`` over the binary rows that ``binaryFile`` (or a
-stored copy of it) yields. Each task inflates its own archives one member at
-a time and yields small Arrow batches, so no archive passes through the
-driver and memory stays bounded by the largest single document.
+stored copy of it) yields. Bundles are split into their packed members, which
+are shuffled and then inflated one at a time in small Arrow batches, so no
+archive passes through the driver and a large bundle keeps many tasks busy.
 
 What a file holds is decided by its bytes, not by its vendor or name: a zip
 whose members end in .zip or .gz is a bundle; any other zip yields its first
@@ -20,6 +20,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MEMBER_SCHEMA = "path string, member string, packed binary, error_kind string, error string"
 EXPANDED_SCHEMA = "path string, member string, entry string, xml binary, error_kind string, error string"
 
 ARCHIVE_COLUMNS = ("path", "content")
@@ -37,10 +38,10 @@ def read_landed_files(spark: SparkSession, root: str, glob: str = "*") -> DataFr
 
 
 def _make_expander():
-    """Build the per-partition expansion function.
+    """Build the functions that open archives.
 
-    Everything it needs is defined inside this factory, so the function is
-    shipped to executors by value and they need not import this package.
+    Everything they need is defined inside this factory, so they are shipped
+    to executors by value, which need not import this package.
     """
     import gzip as _gzip
     import io as _io
@@ -57,80 +58,89 @@ def _make_expander():
         _zipfile.BadZipFile, _zlib.error, _lzma.LZMAError, _struct.error, EOFError, ValueError, LookupError, OSError,
         RuntimeError,
     )
-    columns = ["path", "member", "entry", "xml", "error_kind", "error"]
 
-    def first_entry(zf):
-        infos = [i for i in zf.infolist() if not i.is_dir()]
-        if not infos:
-            raise ValueError("zip has no entry")
-        return infos[0].filename, zf.read(infos[0])
+    def entries(data):
+        zf = _zipfile.ZipFile(_io.BytesIO(data))
+        return zf, [i for i in zf.infolist() if not i.is_dir()]
 
-    def expand_one(path, content):
-        if content[:4] in (b"PK\x03\x04", b"PK\x05\x06"):
-            try:
-                zf = _zipfile.ZipFile(_io.BytesIO(content))
-                infos = [i for i in zf.infolist() if not i.is_dir()]
-                bundle = any(i.filename.lower().endswith((".zip", ".gz")) for i in infos)
-                if not bundle:
-                    entry, data = first_entry(zf)
-                    yield None, entry, data, None, None
-                    return
-            except errors as exc:
-                yield None, None, None, "archive", f"cannot open zip: {exc}"
-                return
-            for info in infos:
-                name = info.filename
-                low = name.lower()
-                if not low.endswith((".zip", ".gz")):
-                    continue
-                try:
-                    raw = zf.read(info)
-                    if low.endswith(".zip"):
-                        entry, data = first_entry(_zipfile.ZipFile(_io.BytesIO(raw)))
-                        yield name, entry, data, None, None
-                    else:
-                        yield name, None, _gzip.decompress(raw), None, None
-                except errors as exc:
-                    yield name, None, None, "member", f"cannot open member: {exc}"
+    def split(path, content):
+        """(member, packed, error_kind, error): a bundle's members, each still
+        packed, or the file itself."""
+        if content[:4] not in (b"PK\x03\x04", b"PK\x05\x06"):
+            yield None, content, None, None
+            return
+        try:
+            zf, infos = entries(content)
+        except errors as exc:
+            yield None, None, "archive", f"cannot open zip: {exc}"
             return
-        if content[:2] == b"\x1f\x8b":
+        packed = [i for i in infos if i.filename.lower().endswith((".zip", ".gz"))]
+        if not packed:
+            yield None, content, None, None
+        for info in packed:
             try:
-                yield None, None, _gzip.decompress(content), None, None
+                yield info.filename, zf.read(info), None, None
             except errors as exc:
-                yield None, None, None, "archive", f"cannot inflate gzip: {exc}"
-            return
-        if path.lower().endswith((".zip", ".gz")):
-            yield None, None, None, "archive", "not a zip or gzip file"
-            return
-        yield None, None, content, None, None
-
-    def expand_batches(batches):
-        for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                for member, entry, xml, kind, err in expand_one(path, bytes(content)):
-                    rows.append((path, member, entry, xml, kind, err))
-                    if len(rows) >= 64:
-                        yield _pd.DataFrame(rows, columns=columns)
-                        rows = []
-            if rows:
-                yield _pd.DataFrame(rows, columns=columns)
-
-    return expand_one, expand_batches
-
-
-def expand_one(path: str, content: bytes):
-    """Yield (member, entry, xml, error_kind, error) rows for one landed file."""
-    return _make_expander()[0](path, content)
+                yield info.filename, None, "member", f"cannot open member: {exc}"
+
+    def inflate(path, member, packed):
+        """(entry, xml, error_kind, error) of one packed document."""
+        name, kind = (path, "archive") if member is None else (member, "member")
+        is_zip = packed[:4] in (b"PK\x03\x04", b"PK\x05\x06") if member is None else name.lower().endswith(".zip")
+        is_gzip = packed[:2] == b"\x1f\x8b" if member is None else not is_zip
+        what = "open member" if member is not None else "open zip" if is_zip else "inflate gzip"
+        try:
+            if is_zip:
+                zf, infos = entries(packed)
+                if not infos:
+                    raise ValueError("zip has no entry")
+                return infos[0].filename, zf.read(infos[0]), None, None
+            if is_gzip:
+                return None, _gzip.decompress(packed), None, None
+        except errors as exc:
+            return None, None, kind, f"cannot {what}: {exc}"
+        if name.lower().endswith((".zip", ".gz")):
+            return None, None, kind, "not a zip or gzip file"
+        return None, packed, None, None
+
+    def in_batches(rows, columns, data):
+        """Small frames: a few documents, or one that is large."""
+        held, size = [], 0
+        for row in rows:
+            held.append(row)
+            size += len(row[data] or b"")
+            if len(held) >= 64 or size >= 16 << 20:
+                yield _pd.DataFrame(held, columns=columns)
+                held, size = [], 0
+        if held:
+            yield _pd.DataFrame(held, columns=columns)
+
+    def split_batches(batches):
+        rows = ((path, *found) for pdf in batches for path, content in zip(pdf["path"], pdf["content"])
+                for found in split(path, bytes(content)))
+        return in_batches(rows, ["path", "member", "packed", "error_kind", "error"], 2)
+
+    def inflate_batches(batches):
+        rows = ((path, member, None, None, kind, error) if kind else (path, member, *inflate(path, member, bytes(packed)))
+                for pdf in batches
+                for path, member, packed, kind, error in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False))
+        return in_batches(rows, ["path", "member", "entry", "xml", "error_kind", "error"], 3)
+
+    return split_batches, inflate_batches
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
     """Every document and every unreadable archive or member of the input.
 
     Document rows have ``xml`` set and no error; error rows carry the kind
-    ('archive' or 'member') and a reason.
+    ('archive' or 'member') and a reason. Bundles are first split into their
+    members, which are dealt over the cluster while still packed, so one large
+    bundle is inflated and parsed by many tasks.
     """
-    return archives.select(*ARCHIVE_COLUMNS).mapInPandas(_make_expander()[1], EXPANDED_SCHEMA)
+    split_batches, inflate_batches = _make_expander()
+    width = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = archives.select(*ARCHIVE_COLUMNS).mapInPandas(split_batches, MEMBER_SCHEMA)
+    return members.repartition(width, "path", "member").mapInPandas(inflate_batches, EXPANDED_SCHEMA)
 
 
 def bundle_expand(archives: DataFrame) -> DataFrame:

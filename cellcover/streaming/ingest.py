@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellcover import config
+from cellcover import config, schemas
 from cellcover.functions import radio
-from cellcover.operators import assemble, counters
+from cellcover.operators import assemble
 from cellcover.operators.samples import sample_dedup
+from cellcover.plans.flows import counter_tables
 from cellcover.sinks import files as sinks
 from cellcover.sources import archives as arch
 from cellcover.sources import mro_xml
@@ -67,18 +68,22 @@ def _ingest_batch(out: str):
         sinks.append_batch(new, seen, batch_id)
         mine = spark.read.parquet(_join(seen, f"batch_id={batch_id}"))
         files = batch.join(mine, "path", "left_semi").dropDuplicates(["path"])
-        # Parse the batch's documents once; sample assembly reads them twice.
+        # Parse the batch's documents once, and assemble their samples once:
+        # assembly reads the documents twice, and each table reads the samples.
         parsed = mro_xml.parse_documents(arch.bundle_expand(files))
         sinks.append_batch(parsed, _join(out, "_parsed"), batch_id)
         parsed = spark.read.parquet(_join(out, "_parsed", f"batch_id={batch_id}"))
         samples = assemble.assemble_samples(assemble.objects_from_parsed(parsed)[0])
-        sinks.append_batch(counters.serving_counters(samples, unique=True), _join(out, "sccounter"), batch_id)
+        sinks.append_batch(samples, _join(out, "samples"), batch_id)
+        samples = spark.read.schema(schemas.SAMPLES).parquet(_join(out, "samples", f"batch_id={batch_id}"))
+        for table, rows in counter_tables(samples).items():
+            sinks.append_batch(rows, _join(out, table), batch_id)
 
     return run
 
 
 def start_incremental_ingest(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-file serving counters of every landed archive current.
+    """Keep the five per-file counter tables of every landed archive current.
 
     A path seen in an earlier batch is not counted again; the checkpoint
     under ``out`` makes restarts resume without losing or repeating a batch.
@@ -91,7 +96,11 @@ def start_incremental_ingest(stream: DataFrame, out: str, trigger: dict | None =
     )
 
 
-def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+def read_ingested(spark: SparkSession, out: str, table: str | None = None) -> DataFrame:
+    """One of the kept counter tables; by default the serving counters without
+    their retention date."""
+    if table:
+        return spark.read.parquet(_join(out, table)).drop("batch_id")
     return spark.read.parquet(_join(out, "sccounter")).select(
         "file_id", "starttime", "enodebid", "id", "sc_rsrp_valid_counter", "sc_rsrp_counter",
         "sc_rsrp_numerator", "sc_overlapcoverage_counter", "sc_rsrp_invalid_counter",

@@ -3,7 +3,9 @@
 import datetime as dt
 import glob
 import gzip
+import io
 import os
+import zipfile
 
 from pyspark.sql import functions as F
 
@@ -149,6 +151,39 @@ def test_incremental_ingest_counts_each_file_once_across_restarts(spark, tmp_pat
     ).drop("dw_end_date")
     assert bag(got.collect()) == bag(want.collect())
     assert got.count() == 5
+    samples = assemble.sample_assemble(archives.bundle_expand(spark.createDataFrame(rows, ingest.ARCHIVE_SCHEMA)))
+    for table, want in flows.counter_tables(samples).items():
+        assert bag(ingest.read_ingested(spark, out, table).select(*want.columns).collect()) == bag(want.collect()), table
+
+
+def test_a_large_bundle_is_inflated_by_many_tasks(spark):
+    from cellcover.sources import archives
+
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        for i in range(200):
+            z.writestr(f"{i}.xml.gz", gzip.compress(b"<r>%d</r>" % i))
+    one = spark.createDataFrame([("1/2/bundle.zip", bytearray(packed.getvalue()))], "path string, content binary")
+    found = archives.bundle_expand(one).withColumn("task", F.spark_partition_id())
+    rows = found.collect()
+    assert {(r.member, bytes(r.xml)) for r in rows} == {(f"{i}.xml.gz", b"<r>%d</r>" % i) for i in range(200)}
+    assert len(rows) == 200 and len({r.task for r in rows}) > 1
+
+
+def test_one_busy_period_compacts_in_several_files(spark, tmp_path):
+    rows = spark.range(1000).select(F.lit(T0).cast("timestamp_ntz").alias("starttime"), "id")
+    rows.write.parquet(str(tmp_path / "small"))
+    out = sinks.compact(spark, str(tmp_path / "small"), str(tmp_path / "big"), max_rows_per_file=250)
+    assert sorted(r.id for r in out.collect()) == list(range(1000))
+    names = {os.path.basename(f).split("-")[1] for f in glob.glob(str(tmp_path / "big" / "day=*" / "*.parquet"))}
+    assert len(names) > 1  # written by several tasks
+
+
+def test_report_export_writes_three_reports(spark, sf_dir, tmp_path):
+    got = jobs.report_export(spark, sf_dir, out=str(tmp_path))
+    assert bag(got.collect()) == bag(jobs.cell_kpis(spark, sf_dir).collect())
+    assert {os.path.basename(p) for p in glob.glob(str(tmp_path / "export" / "*" / "*"))} == {
+        "cell_report", "district_own", "district_competitor"}
 
 
 def test_tumbling_rollup_equals_batch_across_batches(spark, odd_dir, tmp_path):
@@ -168,11 +203,13 @@ def test_archive_flow_publishes_five_counter_tables(spark, odd_dir, tmp_path):
         read_table(spark, odd_dir, "mr_archives"), read_table(spark, odd_dir, "enb_watchlist"), out, csv_folder=csv
     ).collect()}
     assert summary["samples"] > 0 and summary["quarantine"] > 0
+    loaded = {r.table: r.rows for r in flows.load_counter_files(spark, csv, str(tmp_path / "loaded")).collect()}
     for table, cols in flows.TABLE_COLUMNS.items():
         written = spark.read.parquet(out + "/" + table).select(*cols)
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in written.schema)
-        back = sinks.read_counter_csv(spark, csv, table, schema)
+        back = spark.read.parquet(str(tmp_path / "loaded" / table))
+        assert back.dtypes == written.dtypes
         assert bag(back.collect()) == bag(written.collect()), table
+        assert loaded[table] == summary[table]
 
 
 def test_hourly_run_marks_processed_files_finished(spark, sf_dir, tmp_path):
