@@ -89,43 +89,55 @@ def worker_codec(lines: str) -> Codec:
     return Codec(lines)
 
 
-def _apply(df: DataFrame, vocabulary: str, function, schema: str) -> DataFrame:
+def _encoded(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
+    found = [codec.encode(text) for text in batch[1].to_pylist()]
+    return pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.binary())], ["doc_id", "ids"])
+
+
+def _decoded(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
+    found = [codec.decode(ids) for ids in batch[1].to_pylist()]
+    return pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary())], ["doc_id", "ids", "decoded"])
+
+
+def _apply(df: DataFrame, vocabulary: str, schema: str, *steps: Callable) -> DataFrame:
+    """Apply the steps to each batch in one Python worker."""
     lines = df.sparkSession.sparkContext.broadcast(read_text(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(lines.value)
         for batch in batches:
-            yield function(codec, batch)
+            for step in steps:
+                batch = step(codec, batch)
+            yield batch
 
     return df.mapInArrow(run, schema)
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and ids (packed unsigned 32-bit ints) of each text; null texts
     are empty and have no ids."""
-
-    def ids(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [codec.encode(text) for text in batch[1].to_pylist()]
-        return pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.binary())], ["doc_id", "ids"])
-
-    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return _apply(rows, vocabulary, ids, "doc_id long, ids binary")
+    return _apply(_texts(documents), vocabulary, "doc_id long, ids binary", _encoded)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id, the ids, and the bytes that they stand for."""
+    return _apply(encoded.select("doc_id", "ids"), vocabulary, "doc_id long, ids binary, decoded binary", _decoded)
 
-    def text(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [codec.decode(ids) for ids in batch[1].to_pylist()]
-        return pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return _apply(encoded.select("doc_id", "ids"), vocabulary, text, "doc_id long, ids binary, decoded binary")
+def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """What `decode` returns for what `encode` does, in one pass: half as many
+    Python workers hold a vocabulary and its remembered words."""
+    return _apply(_texts(documents), vocabulary, "doc_id long, ids binary, decoded binary", _encoded, _decoded)
 
 
 def round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document; the digests of its ids and bytes."""
     vocabulary = vocabulary or tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode(encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_table(spark, folder, "documents"), vocabulary)
     return decoded.select(
         "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
