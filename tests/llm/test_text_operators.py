@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,11 +15,16 @@ def prose(rng, n):
     return " ".join(" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randint(4, 14))) + "." for _ in range(n))
 
 
+def sentences(text):
+    edges = [0, *(m.end() for m in re.finditer(r"[.!?。！？]+\s+|\n\s*", text)), len(text)]
+    return [text[a:b] for a, b in zip(edges, edges[1:], strict=False) if b > a]
+
+
 def covered_by_brute_force(rows, min_words):
     """Sentences inside any shortest long-enough run that stood earlier."""
     seen, out = {}, {}
     for doc_id, text in sorted(rows):
-        parts = repeated_spans.sentences(text)
+        parts = sentences(text)
         words = [p.lower().split() for p in parts]
         runs = set()
         for i in range(len(parts)):
@@ -54,6 +60,24 @@ def test_repeated_passages_stay_only_where_they_stand_first(spark):
     assert repeated_spans.remove_repeated_spans(documents.where("false")).count() == 0
 
 
+def test_passages_inside_sentences_are_cut_to_the_word(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows, expected = [], {}
+    for i in range(0, 120, 2):
+        n = 25 + i // 2
+        passage = words(n // 2) + ". " + words(n - n // 2)
+        before, after = words(rng.randint(1, 40)), words(rng.randint(1, 40))
+        rows += [(i, f"{words(9)} {passage} {words(9)}."), (i + 1, f"{before} {passage.upper()} {after}.")]
+        expected |= {i: rows[-2][1], i + 1: f"{before} {after}."}
+    sign = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    passage, before, after = sign(30), sign(20), sign(20)
+    rows += [(200, sign(9) + passage), (201, before + passage + after), (202, rows[0][1][:150])]
+    expected |= {200: rows[-3][1], 201: before + after, 202: rows[0][1][:150] if len(rows[0][1][:150].split()) < 25 else ""}
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(documents).collect()} == expected
+
+
 def test_held_out_toxicity_is_ranked_and_found(spark):
     rng = random.Random(2)  # made-up words stand for insults
     rows = [(i, prose(rng, 4) + (" you vexing grobnik" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(1500)]
