@@ -77,8 +77,8 @@ def document_anchors(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def shared_runs(documents: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, run and at (its first word): the distinct runs of `min_words`
-    words whose anchor is among the text's `shared` ones."""
+    """doc_id, text_hash, run and at (its first word): the distinct runs of
+    `min_words` words whose anchor is among the document's `shared` ones."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,10 +92,10 @@ def shared_runs(documents: DataFrame, min_words: int) -> DataFrame:
                     places.append(at[first].astype(np.int32))
                 owner = np.repeat(np.arange(len(found)), list(map(len, found)))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(owner)), pa.array(np.concatenate(found)), pa.array(np.concatenate(places))],
-                    ["doc_id", "run", "at"])
+                    [*(part[c].take(pa.array(owner)) for c in ("doc_id", "text_hash")), pa.array(np.concatenate(found)), pa.array(np.concatenate(places))],
+                    ["doc_id", "text_hash", "run", "at"])
 
-    return documents.mapInArrow(read, "doc_id long, run long, at int")
+    return documents.withColumn("text_hash", F.xxhash64("text")).mapInArrow(read, "doc_id long, text_hash long, run long, at int")
 
 
 def without(text: str, copied: np.ndarray | None, min_words: int) -> str:
@@ -129,13 +129,14 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 25) -> DataFram
     shared = anchor.join(met.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     found = stage(shared_runs(texts.join(shared, "doc_id"), min_words), "shared-runs")
     first = found.groupBy("run").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last").drop("_last")
-    copied = found.join(first, "run").where("doc_id > _first").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("at").alias("_copied"))
+    copied = found.join(first, "run").where("doc_id > _first").groupBy(
+        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.collect_set("at").alias("_copied"))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, copied: pd.Series) -> pd.Series:
         return pd.Series([t and without(t, c, min_words) for t, c in zip(text, copied, strict=True)], dtype=object)
 
-    joined = documents.join(copied, documents["doc_id"] == copied["_doc"], "left")
+    joined = documents.join(copied, (documents["doc_id"] == copied["_doc"]) & (F.xxhash64(documents["text"]) == copied["_text"]), "left")
     text = F.when(documents["doc_id"].isNull(), documents["text"]).otherwise(cut(documents["text"], copied["_copied"]))
     return joined.select(*[text.alias("text") if c == "text" else documents[c] for c in documents.columns])
 

@@ -78,6 +78,14 @@ def test_passages_inside_sentences_are_cut_to_the_word(spark):
     assert {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(documents).collect()} == expected
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(6)
+    passage, own, other = prose(rng, 8), prose(rng, 8), prose(rng, 8)
+    documents = spark.createDataFrame([(1, passage), (2, f"{passage}\n{own}"), (2, f"{other}\n{own}"), (2, other)], "doc_id long, text string")
+    found = sorted(r.text for r in repeated_spans.remove_repeated_spans(documents).collect())
+    assert found == sorted([passage, own, f"{other}\n{own}", other])
+
+
 def test_held_out_toxicity_is_ranked_and_found(spark):
     rng = random.Random(2)  # made-up words stand for insults
     rows = [(i, prose(rng, 4) + (" you vexing grobnik" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(1500)]
