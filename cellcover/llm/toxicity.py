@@ -58,13 +58,12 @@ def train(
     At most `per_class` documents of each label are taken, those whose ids
     hash lowest, so the rarer label weighs more than in the corpus. Learning is
     sequential, so one task sees the sample's features, in an order that
-    doesn't depend on the partitions. Without labels of both kinds
-    every text scores their share (one half if there are none).
+    doesn't depend on the partitions. Without labelled documents of both kinds
+    nothing can be learnt: every text then scores their share (one half if
+    there are none), and the weights aren't `learnt`.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("_toxic"))
-    shares = {r["_toxic"]: r["count"] for r in known.groupBy("_toxic").count().collect()}
-    if len(shares) < 2:
-        return np.append(np.zeros(1 << BITS), np.log((shares.get(1, 0) + 0.5) / (shares.get(0, 0) + 0.5)))
+    known = known.join(documents.select(F.col("doc_id").alias("_id")), "_id", "left_semi")
     lowest = [known.where(F.col("_toxic") == x).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for x in (0, 1)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +77,11 @@ def train(
         for batch in batches:
             rows += [(np.append(np.frombuffer(f, np.int32), 1 << BITS), y) for y, f in zip(
                 batch.column("label").to_pylist(), batch.column("features").to_pylist(), strict=True)]
-        w = ftrl(rows, passes, alpha, beta, l1, l2)
+        toxic = sum(y for _, y in rows)
+        if 0 < toxic < len(rows):
+            w = ftrl(rows, passes, alpha, beta, l1, l2)
+        else:
+            w = np.append(np.zeros(1 << BITS), np.log((toxic + 0.5) / (len(rows) - toxic + 0.5)))
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w[at])], ["at", "weight"])
 
@@ -92,6 +95,11 @@ def train(
     return weights
 
 
+def learnt(weights: np.ndarray) -> bool:
+    """Whether the weights tell texts apart."""
+    return bool(weights[:-1].any())
+
+
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """The documents, all rows and columns, with toxicity from 0 to 1 last.
 

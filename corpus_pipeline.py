@@ -15,9 +15,13 @@ from cellcover.llm.token_ids import tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that score as toxic."""
+    """Leave out documents that score as toxic; without labels to learn from,
+    all stay."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    weights = toxicity.train(docs, labels)
+    if not toxicity.learnt(weights):
+        return docs
+    scored = toxicity.score(docs, weights)
     return scored.where("toxicity < 0.5").select(*docs.columns)
 
 
