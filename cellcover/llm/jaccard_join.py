@@ -59,24 +59,25 @@ def set_id(values: np.ndarray) -> int:
 
 
 def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets, null for none), the
-    set's bitmap and its tile keys."""
+    """doc_id, text_hash, n_shingles, set_id (equal for equal sets, null for
+    none), the set's bitmap and its tile keys."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, ids, bits, keys = [], [], [], []
-            for text in batch[1].to_pylist():
+            for text in batch[2].to_pylist():
                 values = shingles(text, words)
                 n.append(len(values))
                 ids.append(set_id(values) if len(values) else None)
                 bits.append(bitmap(values) if len(values) else None)
                 keys.append(tile_keys(values) if len(values) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bits", "keys"])
+                [batch[0], batch[1], pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_id", "bits", "keys"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text")).mapInArrow(
-        read, "doc_id long, n_shingles long, set_id long, bits binary, keys array<long>")
+    return documents.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.coalesce(F.col("text"), F.lit("")).alias("text"),
+    ).mapInArrow(read, "doc_id long, text_hash long, n_shingles long, set_id long, bits binary, keys array<long>")
 
 
 class Tile:
@@ -184,14 +185,13 @@ def set_values(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
         read, "set_id long, values binary")
 
 
-def similar_groups(documents: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:
-    """Group documents by links of at least `similar` per cent Jaccard.
+def grouped_texts(documents: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:
+    """Group rows by links of at least `similar` per cent Jaccard.
 
-    A document's set is its distinct shingles of `words` words; with fewer
-    words the whole sequence is one, and with none (or a null text) the
-    document stays alone. Returns doc_id, n_shingles and component_id, the
-    smallest doc_id that links reach. Other columns are ignored; rows that
-    repeat a doc_id are compared and returned one by one.
+    A row's set is its distinct shingles of `words` words; with fewer words
+    the whole sequence is one, and with none (or a null text) the row stays
+    alone. Returns doc_id, text_hash (xxhash64 of the text), n_shingles and
+    root, which the rows of a group share and lone rows without words lack.
     """
     sets = stage(shingle_sets(documents, words), "shingle-sets")
     first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -238,8 +238,19 @@ def similar_groups(documents: DataFrame, words: int = 5, similar: int = 80) -> D
     if not more.isEmpty():
         roots = components(linked.union(more))
 
-    ids = sets.select("doc_id", "n_shingles", "set_id").join(
-        roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    return sets.select("doc_id", "text_hash", "n_shingles", "set_id").join(
+        roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+
+
+def similar_groups(documents: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id of the group,
+    for the groups of `grouped_texts`.
+
+    Other columns are ignored; rows that repeat a doc_id are compared and
+    returned one by one.
+    """
+    ids = grouped_texts(documents, words, similar)
     least = ids.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("_first"))
     return ids.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("_first", "doc_id").alias("component_id"))

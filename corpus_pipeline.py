@@ -27,11 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies;
-    rows without an id stay."""
-    groups = jaccard_join.similar_groups(docs.where("doc_id is not null"))
-    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("_kept")).distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    found = docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi").withColumn("_row", first).where("_row = 1")
+    rows without an id stay. Texts that share an id are apart unless they are
+    near copies."""
+    groups = jaccard_join.grouped_texts(docs.where("doc_id is not null"))
+    row = F.struct(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_text"))
+    kept = groups.groupBy("root", F.when(F.col("root").isNull(), row).alias("_alone")).agg(F.min(row).alias("_first")).select("_first.*")
+    same = (docs["doc_id"] == kept["_kept"]) & (F.xxhash64(docs["text"]) == kept["_text"])
+    first = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text"))
+    found = docs.join(kept, same, "left_semi").withColumn("_row", first).where("_row = 1")
     return found.select(*docs.columns).union(docs.where("doc_id is null"))
 
 

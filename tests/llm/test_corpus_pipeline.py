@@ -15,3 +15,12 @@ def test_every_document_stays_when_no_toxicity_can_be_learnt(spark, tmp_path):
     for name, rows in labels.items():
         spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
         assert corpus_pipeline.drop_toxic(spark, documents, f"{tmp_path}/{name}").count() == 30
+
+
+def test_each_group_of_near_copies_keeps_one_row(spark):
+    a, b, c = texts(random.Random(2), 3)
+    rows = [(1, a), (2, a + " end"), (2, b), (2, c), (3, c), (3, c), (4, ""), (5, None), (None, a)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert sorted(map(str, found.collect())) == sorted(map(str, documents.where("text is null or text = '' or doc_id is null").union(
+        spark.createDataFrame([(1, a), (2, b), (2, c)], documents.schema)).collect()))
