@@ -1,9 +1,10 @@
 """Find credentials in text, and tell them from what only looks like one.
 
-A pattern proposes long mixed strings; a random forest then removes the false
-ones by length, changes between kinds of characters, how much of the string
-common words cover, whether it stands in a path, and the words around it. All
-of it runs as DataFrame expressions.
+A pattern proposes long mixed strings, values assigned to the name of a
+password, secret, token or key, and passwords in URLs; a random forest then
+removes the false ones by length, changes between kinds of characters, how much
+of the string common words cover, whether it stands in a path, and the words
+around it. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,16 @@ from pyspark.sql import functions as F
 
 from cellcover.llm.staging import read_table
 
+#: What names a credential, up to the value assigned to it. Each look behind is bounded.
+NAMED = r"(?i:passw|passphrase|pwd|secret|token|credential|key)[\w.-]{0,20}[\"'`]?\s{0,2}(?:=>|:=|[:=])\s{0,2}"
+#: A value in quotes, one without, and a password in a URL; of 4 characters at least.
+ASSIGNED = "|".join([
+    *[rf"(?<={q})(?<=[:=>]\s{{0,2}}{q})(?<={NAMED}{q})[^{q}\n]{{4,200}}(?={q})" for q in "\"'`"],
+    rf"(?<=[:=>\s])(?<=[:=>]\s{{0,2}})(?<={NAMED})[^\s\"'`,;<>()\[\]]{{4,200}}"])
+IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,60}:)[^\s/@\"'<>]{4,200}(?=@)"
 #: A run of at least 16 characters with a letter and a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+={0,2}"
+LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = f"{IN_URL}|{ASSIGNED}|{LONG}"
 AROUND = 40
 #: Words that identifiers, file names and placeholders are made of.
 WORDS = """
@@ -34,6 +43,7 @@ WORDS = """
     user value version video view visible widget width window your
 """.split()
 SECRET_NEAR = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
+PLACEHOLDER = r"(?i)your|example|placeholder|change.?me|dummy|redacted|[<{$%]\{?[a-z_]+[>}%]|\*{3}|x{4}|environ|getenv|^(null|none|true|false|string|required|optional|undefined)$"
 HASH_NEAR = r"(?i)sha-?\d|md5|commit|checksum|digest|revision|hash|etag|uuid|guid|build|\bid\b"
 
 
@@ -64,6 +74,13 @@ def with_features(findings: DataFrame) -> DataFrame:
         "path": (F.col("before").rlike(r"(://|[./\\])\S*$") | F.col("after").rlike(r"^\.[a-z]{2,4}\b") | value.rlike("/.*/.*/")).cast("double"),
         "secret_near": F.col("before").rlike(SECRET_NEAR).cast("double"),
         "hash_near": F.col("before").rlike(HASH_NEAR).cast("double"),
+        "password_named": F.col("before").rlike(r"""(?i)(passw|passphrase|pwd|secret)[\w.-]{0,20}["'`]?\s*[:=]>?=?\s*["'`]?$""").cast("double"),
+        "quoted": F.col("before").rlike("""["'`]$""").cast("double"),
+        "in_url": (F.col("before").rlike(r"://[^\s/:@]*:$") & F.col("after").startswith("@")).cast("double"),
+        "placeholder": value.rlike(PLACEHOLDER).cast("double"),
+        "in_prose": (value.rlike("^[A-Za-z]+$") & ~F.col("before").rlike("""["'`]$""") & F.col("after").rlike("^[.,]? [a-z]")).cast("double"),
+        "called": F.col("after").rlike(r"^[(\[]").cast("double"),
+        "kinds": sum(value.rlike(x).cast("double") for x in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")),
         "assigned": F.col("before").rlike(r"""[=:]\s*["'`]?$""").cast("double"),
     }
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(findings.withColumns(inputs)).drop(*inputs)
@@ -77,11 +94,20 @@ def labelled_findings(spark: SparkSession, per_kind: int = 150) -> DataFrame:
     number = F.pmod(F.xxhash64("id", "kind"), F.lit(1000)).cast("string")
     uuid = F.concat_ws("-", *[F.substring(digits, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     name = F.concat_ws("_", *word, number)
+    mixed = F.translate(F.left(letters, F.lit(14)), "abcdefghABCDEFGH", "!$#%&*^?!$#%&*^?")
+    plain = F.translate(F.left(letters, F.lit(20)), "0123456789", "ghijKLMNop")
+    common = F.concat(F.initcap(word[0]), number, F.lit("!"))
     kinds = [
         (1, 'token = "', F.left(digits, F.lit(40)), '" and'), (1, "api_key: ", F.left(letters, F.lit(32)), "\n"),
         (1, "SECRET_ACCESS_KEY=", F.left(letters, F.lit(40)), "\n"), (1, "password = '", F.left(letters, F.lit(18)), "';"),
         (1, "Authorization: Bearer ", F.left(letters, F.lit(64)), " "), (1, "the access token ", F.left(digits, F.lit(32)), " was"),
         (1, "client_secret: ", uuid, "\n"), (1, "clone with ", F.concat(F.lit("key_"), F.left(letters, F.lit(36))), " "),
+        (1, 'password = "', common, '"'), (1, "password: ", F.concat(word[1], number), "\n"), (1, "DB_PASSWORD=", mixed, "\n"),
+        (1, 'password = "', mixed, '"'), (1, 'secret = "', plain, '"'), (1, "pwd = '", word[0], "'"), (1, 'passphrase = "', F.concat_ws(" ", *word), '"'),
+        (1, "postgres://app:", F.left(letters, F.lit(9)), "@db/prod"), (1, "mysql://root:", word[2], "@localhost"),
+        (0, "the password: ", word[0], " and"), (0, "Your password: ", F.lower(F.left(plain, F.lit(6))), " keep it"), (0, "password = ", F.concat(F.lit("get"), F.initcap(word[0]), F.initcap(word[1])), "()"),
+        (0, 'password = "', F.concat(F.lit("your_"), word[0]), '"'), (0, "password=", F.concat(F.lit("${"), F.upper(word[0]), F.lit("}")), "\n"),
+        (0, "The key: ", word[1], " is"), (0, 'key = "', F.concat_ws("_", word[0], word[1]), '"'), (0, "token: ", word[2], "\n"),
         (0, "fixed in commit ", F.left(digits, F.lit(40)), " by"), (0, "md5 checksum: ", F.left(digits, F.lit(32)), "\n"),
         (0, "uuid: ", uuid, ","), (0, "see https://example.com/img/", F.left(digits, F.lit(24)), ".png"),
         (0, 'token = "', F.concat(F.lit("your_token_here_"), number), '"'), (0, "call the ", name, " method"),
@@ -112,13 +138,18 @@ def secrets(documents: DataFrame, model: RandomForestClassificationModel, at_lea
 def redact(documents: DataFrame, model: RandomForestClassificationModel, mark: str = "[secret]") -> DataFrame:
     """The documents, all rows and columns, with credentials replaced.
 
-    A string found in one row is replaced in every row of the same doc_id;
-    rows without a doc_id stay as they are.
+    What is found in a text is replaced where a credential may stand; strings
+    of 8 characters and more with a digit, which are no words, everywhere in it.
     """
-    found = secrets(documents, model).groupBy(F.col("doc_id").alias("_doc")).agg(
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = secrets(texts, model).groupBy(F.col("doc_id").alias("_text")).agg(
         F.reverse(F.array_sort(F.transform(F.collect_set("value"), lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))))).alias("_found"))
-    hidden = F.aggregate("_found", F.col("text"), lambda text, x: F.replace(text, x["v"], F.lit(mark)))
-    joined = documents.join(found, documents["doc_id"] == found["_doc"], "left")
+    parts = F.zip_with(
+        F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
+        lambda between, v: F.concat(between, F.when(v.isNull(), "").when(F.array_contains(F.col("_found.v"), v), mark).otherwise(v)))
+    clear = F.filter("_found", lambda x: (x["n"] >= 8) & x["v"].rlike("[0-9]"))
+    hidden = F.aggregate(clear, F.array_join(parts, ""), lambda text, x: F.replace(text, x["v"], F.lit(mark)))
+    joined = documents.join(found, F.xxhash64(documents["text"]) == found["_text"], "left")
     return joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(hidden)).select(*documents.columns)
 
 

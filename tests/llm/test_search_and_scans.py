@@ -69,6 +69,18 @@ def test_secrets_are_found_and_look_alikes_are_not(spark):
     assert model.transform(held_out).where("prediction = label").count() / held_out.count() > 0.97
 
 
+def test_short_plain_and_symbol_passwords_are_redacted_in_their_row(spark):
+    # All credentials here are made up for the test.
+    values = {
+        'password = "{}"': "Summer2024!", "postgres://app:{}@db/prod": "s3cr3tPw", 'secret = "{}"': "kJhGfDsAqWeRtYuIoPzX",
+        'password = "{}" ': "aB3$kd9!xQ2#mN7&pL5", "DB_PASSWORD={}\n": "tiger77"}
+    rows = [(None, f"We set {k.format(v)} then") for k, v in values.items()]
+    same = ["The password: please keep it safe.", "password = getPassword()", "password = ${DB_PASSWORD}", "The key: all is well.", 'key = "user_name"']
+    documents = spark.createDataFrame(rows + [(1, t) for t in same], "doc_id long, text string")
+    clean = secrets.redact(documents, secrets.train(secrets.labelled_findings(spark)))
+    assert sorted(r.text for r in clean.collect()) == sorted([f"We set {k.format('[secret]')} then" for k in values] + same)
+
+
 def test_licence_families(spark):
     rows = [
         (1, "Some prose.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0.\nmore"),
