@@ -110,9 +110,37 @@ def best_family(model: LicenceModel, rows: DataFrame) -> DataFrame:
         "probability", F.array_max(vector_to_array("probability"))).drop("features", "rawPrediction", "prediction")
 
 
+def paragraphs_of(text: Column, notices: list[tuple[str, list[str]]], shared: float) -> Column:
+    """The text's paragraphs, each as the number of its first line and its text.
+
+    Wrapped lines are joined. A line stands alone if it is a whole notice; a
+    paragraph ends there, at an empty line and where a line ends a sentence.
+    """
+    known = F.array(*[F.lit(grams) for _, grams in notices])
+
+    def whole(line: Column) -> Column:
+        return line.rlike(SPEAKS_OF_RIGHTS) & F.exists(F.array(grams(line)), lambda found: F.exists(
+            known, lambda notice: F.size(F.array_intersect(notice, found)) >= shared * F.size(notice)))
+
+    # Each line with whether a paragraph has to end before and after it.
+    lines = F.transform(F.split(F.translate(text, "\x01\x02", "  "), r"\n"), lambda line: F.struct(line.alias("line"), whole(line).alias("whole")))
+
+    def marked(lines: Column) -> Column:
+        def begin(line: Column, i: Column) -> Column:
+            last = F.get(lines, i - 1)
+            apart = (i == 0) | line["whole"] | last["whole"] | last["line"].rlike(r"""[.!?\u3002]["')\]]*\s*$|^\W*$""")
+            return F.concat(F.when(apart, F.concat(F.lit("\x01"), i.cast("string"), F.lit("\x02"))).otherwise("\n"), line["line"])
+
+        return F.array_join(F.transform(lines, begin), "")
+
+    joined = F.transform(F.array(lines), marked)[0]
+    return F.transform(F.filter(F.split(joined, "\x01"), lambda p: p.rlike(SPEAKS_OF_RIGHTS)), lambda p: F.struct(
+        F.substring_index(p, "\x02", 1).cast("int").alias("paragraph"), F.substring_index(p, "\x02", -1).alias("text")))
+
+
 def licences(documents: DataFrame, model: LicenceModel, shared: float = 0.6) -> DataFrame:
-    """doc_id, paragraph (from 0), family, probability, likeness and text of
-    every licence notice.
+    """doc_id, paragraph (its first line, from 0), family, probability, likeness
+    and text of every licence notice.
 
     Likeness is the share of a notice's words and pairs that the paragraph
     has, for the closest notice of the family; `shared` at least is asked. A
@@ -120,8 +148,7 @@ def licences(documents: DataFrame, model: LicenceModel, shared: float = 0.6) ->
     returned as unknown. Null and empty texts have no rows.
     """
     spoken = documents.select("doc_id", "text").where(F.col("text").rlike(SPEAKS_OF_RIGHTS))
-    paragraphs = spoken.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "text")).where(
-        F.col("text").rlike(SPEAKS_OF_RIGHTS)).withColumn("grams", grams(F.col("text")))
+    paragraphs = spoken.select("doc_id", F.inline(paragraphs_of(F.col("text"), model.notices, shared))).withColumn("grams", grams(F.col("text")))
     likeness = F.greatest(*[
         F.when(F.col("family") == family, F.size(F.array_intersect(F.lit(known), F.col("grams"))) / len(known))
         for family, known in model.notices], F.lit(0.0))

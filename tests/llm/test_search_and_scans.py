@@ -81,6 +81,26 @@ def test_short_plain_and_symbol_passwords_are_redacted_in_their_row(spark):
     assert sorted(r.text for r in clean.collect()) == sorted([f"We set {k.format('[secret]')} then" for k in values] + same)
 
 
+def test_wrapped_licence_notices(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    rows = [(1, f"Some prose.\n\n{mit}\n\nmore"), (2, bsd), (3, f"/*\n{gpl}\n */\nint x;"), (4, "a heading\nSPDX-License-Identifier: MIT\nimport os\nimport sys")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.licences(documents, licenses.train(licenses.training_paragraphs(spark))).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "MIT"), (2, 0, "BSD"), (3, 1, "GPL"), (4, 1, "MIT")]
+    assert next(r.text for r in found if r.doc_id == 1) == mit
+
+
 def test_licence_families(spark):
     rows = [
         (1, "Some prose.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0.\nmore"),
