@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcover.llm.components import components
@@ -197,14 +197,12 @@ def grouped_texts(documents: DataFrame, words: int = 5, similar: int = 80) -> Da
     first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     one = stage(sets.join(first, ["set_id", "doc_id"]).dropDuplicates(["set_id"]), "distinct-sets")
 
-    same = Window.partitionBy("key")
-    tiles = one.select("set_id", F.explode("keys").alias("key")).select(
-        "set_id", "key", F.min("set_id").over(same).alias("_least"), F.max("set_id").over(same).alias("_most"),
-    ).where("_least < _most")
+    keys = one.select("set_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(
+        F.count("*").alias("members"), F.min("set_id").alias("least"), F.max("set_id").alias("_most"),
+        F.bit_xor(F.xxhash64("set_id")).alias("tile")).where("least < _most")
     # Near copies meet in many tiles; one of those with the same sets will do.
-    tiles = tiles.select(
-        "set_id", F.count("*").over(same).alias("members"), F.min("set_id").over(same).alias("least"),
-        F.bit_xor(F.xxhash64("set_id")).over(same).alias("tile")).distinct()
+    tiles = keys.join(shared, "key").select("set_id", "members", "least", "tile").distinct()
     tiles = stage(tiles.join(one.select("set_id", "n_shingles", "bits"), "set_id"), "tiles")
 
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -221,12 +219,10 @@ def grouped_texts(documents: DataFrame, words: int = 5, similar: int = 80) -> Da
     linked = stage(verified(links, values, similar), "linked")
     roots = components(linked)
 
-    own = Window.partitionBy("tile", "root")
-    whole = Window.partitionBy("tile")
-    apart = tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id")).withColumn("_n", F.count("*").over(own)).withColumn(
-        "_main", F.max(F.struct("_n", "root")).over(whole)["root"]).withColumn(
-        "strays", F.sum((F.col("root") != F.col("_main")).cast("int")).over(whole)).where("strays > 0")
+    rooted = tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    mixed = rooted.groupBy("tile", "root").agg(F.count("*").alias("_n")).groupBy("tile").agg(
+        F.max(F.struct("_n", "root"))["root"].alias("_main"), (F.sum("_n") - F.max("_n")).alias("strays")).where("strays > 0")
+    apart = rooted.join(mixed, "tile")
     stray_blocks = F.ceil(F.col("strays") / BLOCK).cast("int")
     mine, other = F.pmod(F.xxhash64("set_id", "tile"), blocks), F.pmod(F.xxhash64("set_id", "tile"), stray_blocks)
     as_member = apart.withColumn("_j", F.explode(F.sequence(F.lit(0), stray_blocks - 1))).select(

@@ -45,6 +45,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, words, similar, blo
     assert found == by_brute_force(rows, words, similar)
 
 
+def test_no_window_gathers_a_group(spark, monkeypatch):
+    plans, stage = [], jaccard_join.stage
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(jaccard_join, "stage", seen)
+    documents = spark.createDataFrame([(i, "the same words in all of them " * 3 + str(i % 3)) for i in range(9)], "doc_id long, text string")
+    assert jaccard_join.similar_groups(documents).count() == 9
+    assert plans and not any("Window" in p for p in plans)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_groups(empty).count() == 0
