@@ -40,34 +40,35 @@ def source_config_scan(sources: DataFrame) -> DataFrame:
     )
 
 
-def resolve_sources(sources: DataFrame) -> DataFrame:
-    """One row per integer source id with its normalised vendor.
-
-    A repeated id counts once; when its rows disagree on the vendor, the
-    first vendor in text order is taken so every run resolves it alike.
-    """
+def source_vendors(sources: DataFrame) -> DataFrame:
+    """Every integer source id with all its vendors, in text order; a repeated
+    id can have several, and a source without any has an empty list."""
     s = source_config_scan(sources).where(F.col("nid").isNotNull())
-    return s.groupBy("nid").agg(F.min("vendor").alias("vendor"))
+    return s.groupBy("nid").agg(F.array_sort(F.collect_set("vendor")).alias("vendors"))
+
+
+def known_sources(sources: DataFrame) -> DataFrame:
+    """One row per source id with a known vendor, the first in text order."""
+    known = F.filter("vendors", lambda v: v.isin(*config.VENDOR_LAYOUTS))
+    return source_vendors(sources).select("nid", F.get(known, 0).alias("vendor")).where(F.col("vendor").isNotNull())
 
 
 # -- listing ---------------------------------------------------------------
 
-def manifest_scan(landing: DataFrame) -> DataFrame:
-    """Latest listing of every landed path, with first and last listing time.
+def first_rows(listed: DataFrame, *columns: str) -> DataFrame:
+    """One row per path with nid, filename and the given columns: the latest
+    listing wins, then modification time and size; source id and name break any
+    remaining tie so reruns agree."""
+    latest = F.max_by(F.struct("nid", "filename", *columns), F.struct("listed_at", "modification_time", "size", "nid", "filename"))
+    return listed.groupBy("path").agg(latest.alias("l")).select("l.nid", "path", "l.filename", *[f"l.{c}" for c in columns])
 
-    The latest row wins by listing time, then modification time, then size;
-    source id and name break any remaining tie so reruns agree.
-    """
-    latest = F.max_by(
-        F.struct("nid", "filename", "size", "modification_time"),
-        F.struct("listed_at", "modification_time", "size", "nid", "filename"),
-    )
-    agg = landing.groupBy("path").agg(
-        latest.alias("l"), F.min("listed_at").alias("first_listed"), F.max("listed_at").alias("last_listed")
-    )
-    return agg.select(
-        "l.nid", "path", "l.filename", "l.size", "l.modification_time", "first_listed", "last_listed"
-    )
+
+def manifest_scan(landing: DataFrame) -> DataFrame:
+    """Latest listing of every landed path, with first and last listing time."""
+    times = landing.select(
+        "*", F.struct("listed_at", "modification_time", "size", "nid", "filename").alias("_order")).groupBy("path").agg(
+        F.max("_order").alias("l"), F.min("listed_at").alias("first_listed"), F.max("listed_at").alias("last_listed"))
+    return times.select("l.nid", "path", "l.filename", "l.size", "l.modification_time", "first_listed", "last_listed")
 
 
 def filename_metadata(landing: DataFrame) -> DataFrame:
@@ -85,20 +86,20 @@ def filename_metadata(landing: DataFrame) -> DataFrame:
     )
 
 
-def with_source_vendor(landing: DataFrame, sources: DataFrame) -> DataFrame:
-    return landing.join(resolve_sources(sources), "nid")
+def valid_files(landing: DataFrame, sources: DataFrame) -> DataFrame:
+    """Listing rows of MRO files that end as one of their source's vendors has
+    it, with that vendor (the first in text order)."""
+    name = F.col("filename")
+    vendors = F.when(F.size("vendors") == 0, F.array(F.lit(None).cast("string"))).otherwise(F.col("vendors"))
+    fitting = F.filter(vendors, lambda v: name.endswith(files.vendor_extension(v)))
+    rows = landing.where(name.contains("MRO")).join(source_vendors(sources), "nid").withColumn("_fitting", fitting)
+    return rows.where(F.size("_fitting") > 0).select(*landing.columns, F.get("_fitting", 0).alias("vendor"))
 
 
 def valid_file_filter(landing: DataFrame, sources: DataFrame, hour: dt.datetime) -> DataFrame:
     """Listed MRO files with their vendor's extension and the requested hour."""
-    l = with_source_vendor(landing, sources)
-    name = F.col("filename")
-    ok = (
-        name.contains("MRO")
-        & name.endswith(files.vendor_extension(F.col("vendor")))
-        & (files.file_hour(name) == F.lit(hour).cast("timestamp_ntz"))
-    )
-    return l.where(ok).select("nid", "path", "filename", "vendor").distinct()
+    wanted = landing.where(files.file_hour(F.col("filename")) == F.lit(hour).cast("timestamp_ntz"))
+    return first_rows(valid_files(wanted, sources), "vendor")
 
 
 def vendor_route(landing: DataFrame) -> DataFrame:
@@ -107,9 +108,9 @@ def vendor_route(landing: DataFrame) -> DataFrame:
     The label only says how the file was dispatched; archive reading goes by
     content, not by this label.
     """
-    p = landing.select("path", "filename").distinct().where(files.ntokens(F.col("filename")) >= 4)
+    p = first_rows(landing.where(files.ntokens(F.col("filename")) >= 4))
     v = files.vendor_token(F.col("filename"))
-    return p.select("path", v.alias("vendor"), files.vendor_route(v).alias("route")).distinct()
+    return p.select("path", v.alias("vendor"), files.vendor_route(v).alias("route"))
 
 
 def source_filter(landing: DataFrame, source_ids) -> DataFrame:
@@ -126,8 +127,7 @@ def source_hour_plan(spark: SparkSession, sources: DataFrame, hours) -> DataFram
     The requested hours are a parameter list, so each source row simply
     expands into one row per hour (no join).
     """
-    known = sources.where(files.normalise_vendor(F.col("vendor")).isin(*config.VENDOR_LAYOUTS))
-    s = resolve_sources(known)
+    s = known_sources(sources)
     hour_list = F.array(*[F.lit(h).cast("timestamp_ntz") for h in hours]) if hours else F.array().cast("array<timestamp_ntz>")
     p = s.select("nid", "vendor", F.explode(hour_list).alias("hour"))
     v = F.col("vendor")
@@ -146,24 +146,21 @@ def finished_files(ledger: DataFrame) -> DataFrame:
 
 
 def new_file_anti_join(landing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Distinct listed paths not yet finished according to the ledger.
+    """Listed paths not yet finished according to the ledger, one row each.
 
     Files sent but never finished do not count as seen, so they are offered
     again.
     """
-    p = landing.select("nid", "path", "filename").distinct()
-    return p.join(finished_files(ledger), ["nid", "filename"], "left_anti").select("nid", "path", "filename")
+    return first_rows(landing.join(finished_files(ledger), ["nid", "filename"], "left_anti"))
 
 
 def lookback_filter(landing: DataFrame, as_of: dt.datetime, hours: int = config.LOOKBACK_HOURS) -> DataFrame:
     """Listed files whose hour is the as-of hour or one of the hours before."""
     h = as_of.replace(minute=0, second=0, microsecond=0)
     lo = h - dt.timedelta(hours=hours - 1)
-    fh = files.file_hour(F.col("filename"))
-    l = landing.select("nid", "path", "filename", fh.alias("file_hour"))
-    return l.where(
-        (F.col("file_hour") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("file_hour") <= F.lit(h).cast("timestamp_ntz"))
-    ).distinct()
+    rows = landing.withColumn("file_hour", files.file_hour(F.col("filename"))).where(
+        (F.col("file_hour") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("file_hour") <= F.lit(h).cast("timestamp_ntz")))
+    return first_rows(rows, "file_hour")
 
 
 def hourly_discovery(
@@ -173,28 +170,23 @@ def hourly_discovery(
     """Landed MRO files of the last ``lookback`` hours not yet finished.
 
     ``as_of`` is the run's whole hour H; the listing is taken as of minute 20
-    of H, and a file is new until a ledger row with that name has finished.
+    of H, and a file is new until a ledger row with its source and name has
+    finished.
     """
     h = as_of.replace(minute=0, second=0, microsecond=0)
-    listed = landing.where(F.col("listed_at") <= F.lit(h + dt.timedelta(minutes=20)).cast("timestamp_ntz"))
-    l = with_source_vendor(listed, sources)
     name = F.col("filename")
     fh = files.file_hour(name)
-    ok = (
-        name.contains("MRO")
-        & name.endswith(files.vendor_extension(F.col("vendor")))
+    listed = landing.where(
+        (F.col("listed_at") <= F.lit(h + dt.timedelta(minutes=20)).cast("timestamp_ntz"))
         & (files.ntokens(name) >= 4)
         & (fh >= F.lit(h - dt.timedelta(hours=lookback - 1)).cast("timestamp_ntz"))
-        & (fh <= F.lit(h).cast("timestamp_ntz"))
-    )
-    c = l.where(ok).select("nid", "path", "filename").distinct()
-    # The ledger grows without end while an hour's candidates are few: look
-    # up only the candidates' names in it (the candidate side is small enough
-    # to broadcast, so the ledger streams through without a shuffle), then
-    # drop the finished ones.
-    names = c.select("filename").distinct()
-    done = ledger.where(F.col("taskend").isNotNull()).select("filename").join(names, "filename", "left_semi")
-    c = c.join(done.distinct(), "filename", "left_anti")
+        & (fh <= F.lit(h).cast("timestamp_ntz")))
+    valid = valid_files(listed, sources)
+    # The ledger grows without end while an hour's candidates are few: look up
+    # only these in it (they are small enough to broadcast, so the ledger
+    # streams through without a shuffle), then drop the finished ones.
+    done = finished_files(ledger.join(valid.select("nid", "filename").distinct(), ["nid", "filename"], "left_semi"))
+    c = first_rows(valid.join(done, ["nid", "filename"], "left_anti"))
     v = files.vendor_token(name)
     return c.select("nid", "path", "filename", v.alias("vendor"), fh.alias("filetime"), files.vendor_route(v).alias("route"))
 
@@ -206,20 +198,12 @@ def first_discovery_hours(landing: DataFrame, sources: DataFrame, ledger: DataFr
     MRO name with its vendor's extension, a file hour within the lookback,
     and not yet finished in the ledger."""
     first = landing.groupBy("path", "nid", "filename").agg(F.min("listed_at").alias("listed_at"))
-    l = with_source_vendor(first, sources)
     name = F.col("filename")
     run = files.hour_of(F.col("listed_at"))
     fh = files.file_hour(name)
-    ok = (
-        name.contains("MRO")
-        & name.endswith(files.vendor_extension(F.col("vendor")))
-        & (files.ntokens(name) >= 4)
-        & (fh >= run - F.expr(f"INTERVAL {lookback - 1} HOURS"))
-        & (fh <= run)
-    )
-    c = l.where(ok).select("path", "filename", run.alias("run_hour"), fh.alias("file_hour"))
-    done = ledger.where(F.col("taskend").isNotNull()).select("filename").distinct()
-    return c.join(done, "filename", "left_anti")
+    ok = (files.ntokens(name) >= 4) & (fh >= run - F.expr(f"INTERVAL {lookback - 1} HOURS")) & (fh <= run)
+    c = valid_files(first.where(ok), sources).join(finished_files(ledger), ["nid", "filename"], "left_anti")
+    return c.select("path", "filename", run.alias("run_hour"), fh.alias("file_hour"))
 
 
 def ledger_rows(found: DataFrame, sent_at: dt.datetime) -> DataFrame:
@@ -286,12 +270,10 @@ def backfill_scan(landing: DataFrame, sources: DataFrame, vendors, dates) -> Dat
     the chosen dates."""
     vs = [v.strip().upper() for v in vendors]
     ds = [d.strftime("%Y%m%d") if isinstance(d, (dt.date, dt.datetime)) else str(d).replace("-", "") for d in dates]
-    l = with_source_vendor(landing, sources)
     dd = F.regexp_replace(F.substring_index(F.col("path"), "/", 1), "-", "")
-    ok = F.col("vendor").isin(*vs) & F.col("filename").contains("MRO") & dd.isin(*ds)
-    return l.where(ok).select(
-        "nid", "vendor", "path", "filename", date_dir_day(F.col("path")).alias("day")
-    ).distinct()
+    chosen = source_vendors(sources).select("nid", F.get(F.filter("vendors", lambda v: v.isin(*vs)), 0).alias("vendor"))
+    rows = landing.where(F.col("filename").contains("MRO") & dd.isin(*ds)).join(chosen.where(F.col("vendor").isNotNull()), "nid")
+    return first_rows(rows, "vendor").select("nid", "vendor", "path", "filename", date_dir_day(F.col("path")).alias("day"))
 
 
 def hour_value(value) -> dt.datetime:
@@ -335,9 +317,23 @@ def _file_hour_sql(n: str) -> str:
     return _FILE_HOUR_SQL.format(n=n)
 
 
+#: Keeps a path's first row in the order of the manifest.
+FIRST_ROW_SQL = """
+QUALIFY row_number() OVER (PARTITION BY path
+        ORDER BY listed_at DESC, modification_time DESC, size DESC, nid DESC, filename DESC) = 1
+"""
+
+#: A vendor's file extension.
+_EXT_SQL = "CASE WHEN {v} IN ('NSN', 'DATANG') THEN '.gz' ELSE '.zip' END"
+
 SOURCES_SQL = """src AS (
-  SELECT TRY_CAST(id AS INTEGER) AS nid, min(upper(trim(vendor))) AS vendor
-  FROM mr_sources WHERE TRY_CAST(id AS INTEGER) IS NOT NULL GROUP BY 1),
+  SELECT DISTINCT TRY_CAST(id AS INTEGER) AS nid, upper(trim(vendor)) AS vendor
+  FROM mr_sources WHERE TRY_CAST(id AS INTEGER) IS NOT NULL),
+valid AS (
+  SELECT l.nid, l.path, l.filename, l.listed_at, l.modification_time, l.size, min(s.vendor) AS vendor
+  FROM mr_landing l JOIN src s ON l.nid = s.nid
+  WHERE contains(l.filename, 'MRO') AND suffix(l.filename, """ + _EXT_SQL.format(v="s.vendor") + """)
+  GROUP BY ALL),
 maxh AS (SELECT max(""" + _file_hour_sql("filename") + """) AS h FROM mr_landing)"""
 
 SOURCE_CONFIG_SCAN_SQL = """
@@ -363,18 +359,14 @@ FROM (SELECT DISTINCT filename, string_split(filename, '_') AS t FROM mr_landing
 """
 
 VALID_FILE_FILTER_SQL = "WITH " + SOURCES_SQL + """
-SELECT DISTINCT l.nid, l.path, l.filename, s.vendor
-FROM mr_landing l JOIN src s ON l.nid = s.nid
-WHERE contains(l.filename, 'MRO')
-  AND suffix(l.filename, CASE WHEN s.vendor IN ('NSN', 'DATANG') THEN '.gz' ELSE '.zip' END)
-  AND """ + _file_hour_sql("l.filename") + """ = (SELECT h FROM maxh)
-"""
+SELECT nid, path, filename, vendor FROM valid WHERE """ + _file_hour_sql("filename") + """ = (SELECT h FROM maxh)
+""" + FIRST_ROW_SQL
 
 VENDOR_ROUTE_SQL = """
-SELECT DISTINCT path, string_split(filename, '_')[3] AS vendor,
+SELECT path, string_split(filename, '_')[3] AS vendor,
        CASE WHEN string_split(filename, '_')[3] IN ('ERICSSON', 'NSN') THEN 'single' ELSE 'bundle' END AS route
 FROM mr_landing WHERE len(string_split(filename, '_')) >= 4
-"""
+""" + FIRST_ROW_SQL
 
 SOURCE_FILTER_SQL = """
 SELECT nid, listed_at, path, filename, size, modification_time FROM mr_landing
@@ -382,48 +374,44 @@ WHERE nid IN (SELECT TRY_CAST(id AS INTEGER) FROM mr_sources)
 """
 
 SOURCE_HOUR_PLAN_SQL = "WITH " + SOURCES_SQL + """,
+known AS (
+  SELECT nid, min(vendor) AS vendor FROM src
+  WHERE vendor IN ('HUAWEI', 'ZTE', 'POTEVO', 'ERICSSON', 'NSN', 'DATANG') GROUP BY nid),
 hours AS (SELECT (SELECT h FROM maxh) - to_hours(i) AS hour FROM range(0, 4) t(i))
 SELECT s.nid, h.hour, s.vendor,
        CASE WHEN s.vendor IN ('HUAWEI', 'ERICSSON', 'NSN') THEN strftime(h.hour, '%Y%m%d')
             ELSE strftime(h.hour, '%Y-%m-%d') END AS date_dir,
        CASE WHEN s.vendor IN ('NSN', 'DATANG') THEN 2 ELSE 1 END AS depth,
-       CASE WHEN s.vendor IN ('NSN', 'DATANG') THEN '.gz' ELSE '.zip' END AS ext
-FROM src s CROSS JOIN hours h
-WHERE s.vendor IN ('HUAWEI', 'ZTE', 'POTEVO', 'ERICSSON', 'NSN', 'DATANG')
+       """ + _EXT_SQL.format(v="s.vendor") + """ AS ext
+FROM known s CROSS JOIN hours h
 """
 
 NEW_FILE_ANTI_JOIN_SQL = """
-SELECT DISTINCT l.nid, l.path, l.filename FROM mr_landing l
+SELECT l.nid, l.path, l.filename FROM mr_landing l
 WHERE NOT EXISTS (SELECT 1 FROM mr_ledger g
                   WHERE g.nid = l.nid AND g.filename = l.filename AND g.taskend IS NOT NULL)
-"""
+""" + FIRST_ROW_SQL
 
 LOOKBACK_FILTER_SQL = "WITH " + SOURCES_SQL + """
-SELECT DISTINCT nid, path, filename, """ + _file_hour_sql("filename") + """ AS file_hour
+SELECT nid, path, filename, """ + _file_hour_sql("filename") + """ AS file_hour
 FROM mr_landing
 WHERE """ + _file_hour_sql("filename") + """ BETWEEN (SELECT h FROM maxh) - INTERVAL 3 HOUR AND (SELECT h FROM maxh)
-"""
+""" + FIRST_ROW_SQL
 
-HOURLY_DISCOVERY_SQL = "WITH " + SOURCES_SQL + """,
-c AS (
-  SELECT DISTINCT l.nid, l.path, l.filename FROM mr_landing l JOIN src s ON l.nid = s.nid
-  WHERE l.listed_at <= (SELECT h FROM maxh) + INTERVAL 20 MINUTE
-    AND contains(l.filename, 'MRO')
-    AND suffix(l.filename, CASE WHEN s.vendor IN ('NSN', 'DATANG') THEN '.gz' ELSE '.zip' END)
-    AND len(string_split(l.filename, '_')) >= 4
-    AND """ + _file_hour_sql("l.filename") + """ BETWEEN (SELECT h FROM maxh) - INTERVAL 3 HOUR AND (SELECT h FROM maxh))
+HOURLY_DISCOVERY_SQL = "WITH " + SOURCES_SQL + """
 SELECT nid, path, filename, string_split(filename, '_')[3] AS vendor,
        """ + _file_hour_sql("filename") + """ AS filetime,
        CASE WHEN string_split(filename, '_')[3] IN ('ERICSSON', 'NSN') THEN 'single' ELSE 'bundle' END AS route
-FROM c WHERE filename NOT IN (SELECT filename FROM mr_ledger WHERE taskend IS NOT NULL)
-"""
+FROM valid
+WHERE listed_at <= (SELECT h FROM maxh) + INTERVAL 20 MINUTE AND len(string_split(filename, '_')) >= 4
+  AND """ + _file_hour_sql("filename") + """ BETWEEN (SELECT h FROM maxh) - INTERVAL 3 HOUR AND (SELECT h FROM maxh)
+  AND NOT EXISTS (SELECT 1 FROM mr_ledger g
+                  WHERE g.nid = valid.nid AND g.filename = valid.filename AND g.taskend IS NOT NULL)
+""" + FIRST_ROW_SQL
 
 LEDGER_APPEND_SQL = """
 WITH t AS (SELECT max(listed_at) AS t FROM mr_landing),
-n AS (
-  SELECT DISTINCT l.nid, l.path, l.filename FROM mr_landing l
-  WHERE NOT EXISTS (SELECT 1 FROM mr_ledger g
-                    WHERE g.nid = l.nid AND g.filename = l.filename AND g.taskend IS NOT NULL)),
+n AS (""" + NEW_FILE_ANTI_JOIN_SQL + """),
 a AS (
   SELECT nid, filename, """ + _file_hour_sql("filename") + """ AS filetime, (SELECT t FROM t) AS tasksend,
          CAST(NULL AS TIMESTAMP) AS taskbegin, CAST(NULL AS TIMESTAMP) AS taskend,
@@ -444,18 +432,14 @@ FROM (
   FROM mr_ledger) WHERE rn = 1
 """
 
-BACKFILL_SCAN_SQL = """
-WITH src AS (
-  SELECT TRY_CAST(id AS INTEGER) AS nid, min(upper(trim(vendor))) AS vendor
-  FROM mr_sources WHERE TRY_CAST(id AS INTEGER) IS NOT NULL GROUP BY 1),
-l AS (SELECT *, replace(split_part(path, '/', 1), '-', '') AS dd FROM mr_landing),
-d0 AS (SELECT min(CAST(try_strptime(dd, '%Y%m%d') AS DATE)) AS d FROM l)
-SELECT DISTINCT l.nid, s.vendor, l.path, l.filename, CAST(try_strptime(dd, '%Y%m%d') AS DATE) AS day
-FROM l JOIN src s ON l.nid = s.nid
-WHERE s.vendor IN ('HUAWEI', 'ZTE', 'POTEVO', 'ERICSSON', 'NSN', 'DATANG')
-  AND contains(l.filename, 'MRO') AND CAST(try_strptime(dd, '%Y%m%d') AS DATE) = (SELECT d FROM d0)
-"""
-
+BACKFILL_SCAN_SQL = "WITH " + SOURCES_SQL + """,
+chosen AS (
+  SELECT nid, min(vendor) AS vendor FROM src
+  WHERE vendor IN ('HUAWEI', 'ZTE', 'POTEVO', 'ERICSSON', 'NSN', 'DATANG') GROUP BY nid),
+l AS (SELECT *, CAST(try_strptime(replace(split_part(path, '/', 1), '-', ''), '%Y%m%d') AS DATE) AS day FROM mr_landing)
+SELECT nid, vendor, path, filename, day FROM l JOIN chosen USING (nid)
+WHERE contains(filename, 'MRO') AND day = (SELECT min(day) FROM l)
+""" + FIRST_ROW_SQL
 
 def ledger_latency(ledger: DataFrame) -> DataFrame:
     """Per source and file hour: files, files finished, and the mean minutes

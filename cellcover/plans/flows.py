@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cellcover import schemas
 from cellcover.functions import files
 from cellcover.operators import assemble, counters, manifest, reports, samples
+from cellcover.plans.context import checkpoint_root
 from cellcover.sinks import files as sinks
 from cellcover.sources import archives as arch
 
@@ -231,9 +232,8 @@ def hourly_discovery(
     ledger = read_ledger(spark, base_ledger, ledger_path)
     found = manifest.hourly_discovery(landing, sources, ledger, as_of)
     run_at = as_of.replace(minute=20, second=0, microsecond=0)
-    staged = _join(ledger_path, f"_run={run_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}")
-    found.write.mode("overwrite").parquet(staged)
-    found = spark.read.parquet(staged)
+    checkpoint_root(spark)
+    found = found.checkpoint()  # what is sent doesn't change with the ledger
     manifest.ledger_rows(found, run_at).write.mode("append").parquet(ledger_path)
     return found
 

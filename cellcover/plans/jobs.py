@@ -286,7 +286,7 @@ def vendor_route(spark: SparkSession, folder: str) -> DataFrame:
 def source_filter(spark: SparkSession, folder: str, source_ids=None) -> DataFrame:
     """Listing rows of the given sources; by default the configured ones."""
     if source_ids is None:
-        rows = M.resolve_sources(_sources(spark, folder)).select("nid").collect()
+        rows = M.source_vendors(_sources(spark, folder)).select("nid").collect()
         source_ids = [r["nid"] for r in rows]
     return M.source_filter(_landing(spark, folder), source_ids)
 
