@@ -41,11 +41,12 @@ def enb_from_name(name: Column) -> Column:
 def file_time(name: Column) -> Column:
     """The file's timestamp from its name, NULL when absent or invalid."""
     digits = F.regexp_extract(name, FILE_TIME_PATTERN, 1)
-    return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss"))).cast("timestamp_ntz")
+    # Written out, so that no time zone shifts an hour that its clocks skip.
+    return F.regexp_replace(digits, r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
 def hour_of(ts: Column) -> Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.concat(F.left(ts.cast("timestamp_ntz").cast("string"), F.lit(13)), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def file_hour(name: Column) -> Column:

@@ -38,15 +38,16 @@ def printed_sets(text: Column) -> Column:
     """The (operator key, EARFCN) entries of a stored ``arfcn_str``.
 
     Stored sets are printed text such as ``{'0': {38400, 3660}, '2': {2446}}``
-    in any order, possibly holding 'None' or 'NIL' entries; non-integer
+    in any order, possibly holding 'None' or 'NIL' entries, or the JSON that the
+    counters write now; non-integer
     entries are dropped and the key 'None' becomes 'unknown'.
     """
-    groups = F.regexp_extract_all(text, F.lit(r"'[^']*'\s*:\s*\{[^}]*\}"), 0)
+    groups = F.regexp_extract_all(text, F.lit(r"""['"][^'"]*['"]\s*:\s*[{\[][^}\]]*[}\]]"""), 0)
 
     def entries(g: Column) -> Column:
-        key = F.regexp_extract(g, r"'([^']*)'", 1)
+        key = F.regexp_extract(g, r"""['"]([^'"]*)['"]""", 1)
         key = F.when(key == "None", F.lit("unknown")).otherwise(key)
-        values = F.split(F.regexp_extract(g, r"\{([^}]*)\}", 1), r"\s*,\s*")
+        values = F.split(F.regexp_extract(g, r"[{\[]([^}\]]*)[}\]]", 1), r"\s*,\s*")
         return F.transform(
             F.filter(values, lambda x: x.try_cast("int").isNotNull()),
             lambda x: F.struct(key.alias("op"), x.try_cast("int").alias("earfcn")),

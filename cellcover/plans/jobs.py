@@ -13,15 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcover import config
+from cellcover import config, schemas
 from cellcover.functions import files
 from cellcover.operators import assemble as P
 from cellcover.operators import counters as C
+from cellcover.operators import feeds as E
 from cellcover.operators import geo as G
 from cellcover.operators import manifest as M
 from cellcover.operators import reports as R
 from cellcover.operators import rollups as U
 from cellcover.operators import samples as S
+from cellcover.operators import sites as W
+from cellcover.operators import trends as T
 from cellcover.plans import flows as FL
 from cellcover.plans.context import as_date, latest_day, work_dir
 from cellcover.sources import archives as A
@@ -239,6 +242,54 @@ def district_base_join(spark: SparkSession, folder: str, day=None, mode: str = "
     return R.district_base_join(_daily(spark, folder, day, mode), _inventory(spark, folder), mode)
 
 
+def district_competitor_report_corrected(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """The district competitor report in the corrected reading: a missing count
+    is 0, no weak samples mean full coverage, and the smallest gaps skip
+    missing ones."""
+    counts = [m for m in schemas.CMP_MEASURES if "_count_" in m or "_weak_" in m]
+    return R.district_competitor_report(_daily(spark, folder, day).fillna(0.0, counts), _inventory(spark, folder), "corrected")
+
+
+# -- trends and reach --------------------------------------------------------
+
+def weak_cell_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of days on which a cell's own coverage was weak."""
+    return T.weak_cell_streaks(_counters(spark, folder))
+
+
+def cell_level_distribution(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per day and cell, quantiles of the serving level, from one stored summary
+    per file and cell."""
+    path = f"{out or work_dir(spark, 'levels')}/level_summaries"
+    T.level_summaries(_samples(spark, folder)).write.mode("overwrite").parquet(path)
+    return T.cell_level_distribution(spark.read.parquet(path))
+
+
+def overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and cell, samples with overlapping coverage and the main interferer."""
+    return T.overlap_report(_samples(spark, folder))
+
+
+def voice_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and cell, the packet loss of voice calls under weak and under sufficient coverage."""
+    return T.voice_loss_report(_samples(spark, folder))
+
+
+def district_carrier_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, district and carrier, how strongly and completely it is received."""
+    return T.district_carrier_report(_samples(spark, folder), _inventory(spark, folder))
+
+
+def overshoot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell, the samples served from farther away than the next site."""
+    return W.overshoot_cells(_samples(spark, folder), read_table(spark, folder, "site_positions"))
+
+
+def coverage_holes(spark: SparkSession, folder: str, origin=None, size: float = 100.0) -> DataFrame:
+    """Connected areas of weak own coverage, and the competitors' coverage there."""
+    return W.coverage_holes(W.located_levels(*_geo_inputs(spark, folder)), _origin(spark, folder, origin), size)
+
+
 # -- landing listing and ledger --------------------------------------------
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,6 +375,19 @@ def backfill_scan(spark: SparkSession, folder: str, vendors=None, dates=None) ->
     return M.backfill_scan(landing, _sources(spark, folder), vendors, dates)
 
 
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of hours in which a configured source delivered no file."""
+    return E.feed_gaps(_landing(spark, folder), _sources(spark, folder))
+
+
+def landed_file_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Where each landed MRO file stopped between listing and samples."""
+    archives = _archives(spark, folder)
+    parsed, errors = FL.stage_documents(archives, out := out or work_dir(spark, "audit"))
+    samples, quarantine = FL.stage_samples(parsed, errors, out)
+    return E.landed_file_audit(_landing(spark, folder), _ledger(spark, folder), archives, parsed, samples, quarantine)
+
+
 # -- location and grid -------------------------------------------------------
 
 def _geo_inputs(spark: SparkSession, folder: str):
@@ -399,10 +463,13 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return FL.stage_documents(_archives(spark, folder), work_dir(spark, "parsed"))[0]
 
 
-def corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archive, member, document and object that cannot be loaded, with the reason, so the rest still loads."""
-    parsed, errors = FL.stage_documents(_archives(spark, folder), work_dir(spark, "parsed"))
-    return P.quarantine_of(errors, parsed)
+def corrupt_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every archive, member, document and object that cannot be loaded, with
+    the reason, written as the table ``quarantine``, so the rest still loads."""
+    out = out or work_dir(spark, "quarantine")
+    parsed, errors = FL.stage_documents(_archives(spark, folder), out)
+    P.quarantine_of(errors, parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,8 +580,6 @@ def incremental_ingest(spark: SparkSession, folder: str, out: str | None = None)
 
 def tumbling_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the sample stream to the end; return the daily serving totals."""
-    from cellcover import schemas
-
     out = out or work_dir(spark, "tumbling_rollup")
     q = ST.start_tumbling_rollup(ST.sample_stream(spark, folder, schemas.SAMPLES, "mr_samples.parquet", 1), out)
     q.awaitTermination()

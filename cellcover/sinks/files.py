@@ -130,6 +130,8 @@ def export_csv_gz(df: DataFrame, folder: str, day: dt.date, name: str) -> str:
         df.write.mode("overwrite")
         .option("header", "true")
         .option("compression", "gzip")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .option("dateFormat", CSV_DATE)
         .csv(out)
@@ -140,6 +142,7 @@ def export_csv_gz(df: DataFrame, folder: str, day: dt.date, name: str) -> str:
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return (
         spark.read.schema(schema).option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", CSV_TIMESTAMP).option("dateFormat", CSV_DATE).csv(path)
     )
 

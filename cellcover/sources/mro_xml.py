@@ -39,9 +39,13 @@ def _blocks(document: Column) -> Column:
     return F.flatten(F.transform(F.coalesce(document["eNB"], F.array()), lambda e: F.coalesce(e["measurement"], F.array())))
 
 
+#: Where a measurement block with content begins.
+BLOCK = r"<measurement\b(?:[^>]*[^/>])?>"
+
+
 def blocks_in_any_wrapper(xml: Column) -> Column:
-    """The measurement blocks of a document whose wrapper isn't named eNB."""
-    found = F.array_join(F.regexp_extract_all(xml, F.lit(r"(?s)<measurement\b.*?</measurement>"), F.lit(0)), "")
+    """The measurement blocks of a document, whatever its wrappers are named."""
+    found = F.array_join(F.regexp_extract_all(xml, F.lit(f"(?s){BLOCK}.*?</measurement>"), F.lit(0)), "")
     return _blocks(F.from_xml(F.concat(F.lit("<report><eNB>"), found, F.lit("</eNB></report>")), DOCUMENT_SCHEMA, XML_OPTIONS))
 
 
@@ -52,7 +56,7 @@ def parse_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     xml = F.col("xml").cast("string")
     parsed = F.from_xml(xml, DOCUMENT_SCHEMA, XML_OPTIONS)
     d = d.select("path", "member", "file_id", "doc_name", *keep, parsed.alias("d"), "xml")
-    renamed = F.col("d._corrupt_record").isNull() & (F.size(_blocks(F.col("d"))) == 0) & xml.contains("<measurement")
+    renamed = F.col("d._corrupt_record").isNull() & (F.size(_blocks(F.col("d"))) < F.regexp_count(xml, F.lit(BLOCK)))
     blocks = F.when(renamed, blocks_in_any_wrapper(xml)).otherwise(_blocks(F.col("d")))
     return d.select(
         "path", "member", "file_id", "doc_name", *keep,
