@@ -10,10 +10,12 @@ the driver plans any corpus in the same time and Spark places the pieces.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +30,15 @@ def token_pieces(
 
     A document (doc_id, text; a null text is empty) of several pieces has the
     short one first. Returns doc_id, piece, start, length, ids_crc32 and, with
-    `keep_ids`, the piece's ids as packed little-endian unsigned 32-bit ints.
+    `keep_ids`, the piece's ids as packed little-endian unsigned 32-bit ints,
+    numbered within its task (block) and length (own), so that `pack` need not
+    move them.
     """
     definition = documents.sparkSession.sparkContext.broadcast(read_text(tokenizer))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = worker_encoder(definition.value)
+        encode, block, seen = worker_encoder(definition.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
@@ -43,14 +47,15 @@ def token_pieces(
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
                     part = ids[4 * a : 4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part if keep_ids else None))
-            columns = [list(c) for c in zip(*rows, strict=True)] or [[]] * 6
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part if keep_ids else None, block, seen[b - a]))
+                    seen[b - a] += 1
+            columns = [list(c) for c in zip(*rows, strict=True)] or [[]] * 8
             arrays = [pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pa.RecordBatch.from_arrays(arrays[: 5 + keep_ids], names[: 5 + keep_ids])
+                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()), strict=True)]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "block", "own"]
+            yield pa.RecordBatch.from_arrays(arrays[: 5 + 3 * keep_ids], names[: 5 + 3 * keep_ids])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary, block int, own long" * keep_ids
     return documents.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text")
     ).mapInArrow(cut, schema)
@@ -117,8 +122,14 @@ def number_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0 (column `nth`).
 
     A length that many documents share is numbered in blocks side by side;
-    the blocks' sizes give each its first number.
+    the blocks' sizes give each its first number. Pieces that were numbered
+    within their block when they were made keep those numbers and stay put.
     """
+    if {"block", "own"} <= set(pieces.columns):
+        before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = pieces.groupBy("length", "block").agg(F.count("*").alias("_n"))
+        first = stage(sizes.select("length", "block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")), "block-sizes")
+        return pieces.join(first, ["length", "block"]).withColumn("nth", F.col("_first") + F.col("own")).drop("_first")
     blocks = shuffle_width(pieces.sparkSession)
     keys = ["length", "_block"]
     dealt = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))

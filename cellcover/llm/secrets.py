@@ -21,9 +21,9 @@ from cellcover.llm.staging import read_table
 NAMED = r"(?i:passw|passphrase|pwd|secret|token|credential|key)[\w.-]{0,20}[\"'`]?\s{0,2}(?:=>|:=|[:=])\s{0,2}"
 #: A value in quotes, one without, and a password in a URL; of 4 characters at least.
 ASSIGNED = "|".join([
-    *[rf"(?<={q})(?<=[:=>]\s{{0,2}}{q})(?<={NAMED}{q})[^{q}\n]{{4,200}}(?={q})" for q in "\"'`"],
-    rf"(?<=[:=>\s])(?<=[:=>]\s{{0,2}})(?<={NAMED})[^\s\"'`,;<>()\[\]]{{4,200}}"])
-IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,60}:)[^\s/@\"'<>]{4,200}(?=@)"
+    *[rf"(?<={q})(?<=[:=>]\s{{0,2}}{q})(?<={NAMED}{q})[^{q}\n]{{4,}}+(?={q})" for q in "\"'`"],
+    rf"(?<=[:=>\s])(?<=[:=>]\s{{0,2}})(?<={NAMED})[^\s\"'`,;<>()\[\]]{{4,}}+"])
+IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,250}:)[^\s/@\"'<>]{4,}+(?=@)"
 #: A run of at least 16 characters with a letter and a digit.
 LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+={0,2}"
 CANDIDATE = f"{IN_URL}|{ASSIGNED}|{LONG}"

@@ -15,15 +15,16 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcover.llm.piece_bpe import PieceModel, read_model
+from cellcover.llm.piece_bpe import SPACE, PieceModel, read_model
 from cellcover.llm.staging import read_table, stage
 from cellcover.llm.token_ids import read_text, text_encoder, tokenizer_file
 
-#: Characters that are aligned at once, so that a worker's memory is bounded.
-AT_ONCE = 2_000_000
+#: Bytes of text that are aligned at once, so that a worker's memory is bounded.
+AT_ONCE = 500_000
 SCHEMA = "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, times: int>>"
 
 
@@ -44,9 +45,8 @@ class Aligner:
         """For each text the numbers of tokens and groups, the groups and the links."""
         ids_a, ids_b = [], []
         for text in texts:
-            a, b = self.encode_a(" " + text) if text else b"", self.pieces.encode(text)
-            if self.pieces.decode(b) != text.encode():
-                a = b = b""  # the second tokenizer changes this text
+            # The second tokenizer would turn U+2581 into a space.
+            a, b = (self.encode_a(" " + text), self.pieces.encode(text)) if text and SPACE not in text else (b"", b"")
             ids_a.append(np.frombuffer(a, "<u4"))
             ids_b.append(np.frombuffer(b, "<u4"))
         documents = np.arange(len(texts))
@@ -103,12 +103,12 @@ def align(documents: DataFrame, tokenizer: str, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(*files.value)
         for batch in batches:
-            texts, start, size = batch["text"].to_pylist(), 0, 0
-            for end, text in enumerate(texts, start=1):
-                size += len(text)
-                if size >= AT_ONCE or end == len(texts):
-                    numbers, groups, links = aligner.align(texts[start:end])
+            start, size = 0, 0
+            for end, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), start=1):
+                size += length
+                if size >= AT_ONCE or end == batch.num_rows:
                     part = batch.slice(start, end - start)
+                    numbers, groups, links = aligner.align(part["text"].to_pylist())
                     yield pa.RecordBatch.from_arrays(
                         [part["row"], part["doc_id"], *(pa.array(x, pa.int64()) for x in numbers), pa.array(groups, pa.string()), links],
                         ["row", "doc_id", "n_a", "n_b", "n_groups", "groups", "links"])

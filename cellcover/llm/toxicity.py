@@ -100,8 +100,9 @@ def learnt(weights: np.ndarray) -> bool:
     return bool(weights[:-1].any())
 
 
-def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The documents, all rows and columns, with toxicity from 0 to 1 last.
+def score(documents: DataFrame, weights: np.ndarray, name: str = "toxicity") -> DataFrame:
+    """The documents, all rows and columns, with toxicity from 0 to 1 last, in
+    a column of that name.
 
     Null and empty texts get what the intercept says.
     """
@@ -113,7 +114,7 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
         sums = np.array([w[features(t)].sum(dtype=np.float64) if t else 0.0 for t in texts]) + w[-1]
         return texts.__class__(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
 
-    return documents.select("*", toxicity("text").alias("toxicity"))
+    return documents.select("*", toxicity("text").alias(name))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -81,6 +81,16 @@ def test_short_plain_and_symbol_passwords_are_redacted_in_their_row(spark):
     assert sorted(r.text for r in clean.collect()) == sorted([f"We set {k.format('[secret]')} then" for k in values] + same)
 
 
+@pytest.mark.parametrize("length", [5, 230, 5000])
+def test_secrets_of_any_length_are_redacted(spark, length):
+    # All credentials here are made up for the test.
+    value = ("aB3$kd9!xQ2#mN7&pL5" * 300)[:length]
+    user = "service-account-" * 8
+    rows = [(1, f'We set password = "{value}" then'), (2, f"see postgres://{user}:{value.replace('#', '-')}@db/prod now")]
+    clean = secrets.redact(spark.createDataFrame(rows, "doc_id long, text string"), secrets.train(secrets.labelled_findings(spark)))
+    assert sorted(r.text for r in clean.collect()) == ['We set password = "[secret]" then', f"see postgres://{user}:[secret]@db/prod now"]
+
+
 def test_wrapped_licence_notices(spark):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
