@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     weights = toxicity.train(docs, labels)
     if not toxicity.learnt(weights):
         return docs
-    scored = toxicity.score(docs, weights)
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    name = max(docs.columns, key=len) + "_toxicity"  # longer than any that is there
+    return toxicity.score(docs, weights, name).where(F.col(name) < 0.5).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
