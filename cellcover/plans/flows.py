@@ -20,7 +20,9 @@ from cellcover.functions import files
 from cellcover.operators import assemble, counters, manifest, reports, samples
 from cellcover.plans.context import checkpoint_root
 from cellcover.sinks import files as sinks
+from cellcover.sinks import runs
 from cellcover.sources import archives as arch
+from cellcover.sources import mro_xml
 
 
 def _join(folder: str, *parts: str) -> str:
@@ -46,8 +48,6 @@ def stage_documents(archives: DataFrame, out: str, days: list[dt.date] | None =
 
     Returns the parsed documents and the expansion's error rows.
     """
-    from cellcover.sources import mro_xml
-
     spark = archives.sparkSession
     stage = _join(out, "_stages", uuid.uuid4().hex[:12], "parsed")
     expanded = arch.expand_archives(archives)
@@ -160,16 +160,74 @@ TABLE_SCHEMAS = {
 }
 
 
+LOADED_SCHEMAS = TABLE_SCHEMAS | {"scinfo": schemas.SCINFO}
+
+
 def load_counter_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Append every ``*.<table>.csv`` file of a folder to the counter table that
-    its name says, below ``out``; other files are ignored. Returns the tables
-    with the number of rows loaded."""
-    counts = []
-    for table, schema in TABLE_SCHEMAS.items():
-        rows = sinks.read_counter_csv(spark, folder, table, schema)
-        rows.write.mode("append").parquet(_join(out, table))
-        counts.append(rows.groupBy().agg(F.lit(table).alias("table"), F.count("*").alias("rows")))
-    return sinks.union_counters(*counts)
+    """Append every new ``*.<table>.csv`` file of a folder to the table that its
+    name says, below ``out``; other files are ignored.
+
+    The names of loaded files are kept with the rows they gave, so a file is
+    loaded once however often this runs or breaks off. Returns the tables with
+    the number of rows loaded now; ``read_loaded`` reads a table.
+    """
+    names = [(f, f.split(".")[-2]) for f in sinks.list_files(spark, folder) if f.endswith(".csv") and f.count(".") > 1]
+    listed = spark.createDataFrame([x for x in names if x[1] in LOADED_SCHEMAS], "file string, table string")
+    new = listed.join(runs.read_runs(spark, out, "files", "file string, table string"), ["file", "table"], "left_anti").collect()
+    run, counts = f"load-{uuid.uuid4().hex[:12]}", []
+    for table, schema in LOADED_SCHEMAS.items():
+        paths = [r["file"] for r in new if r["table"] == table]
+        n = 0
+        if paths:
+            runs.write_tables({table: sinks.read_counter_csv(spark, paths, table, schema)}, out, run)
+            n = spark.read.parquet(_join(out, table, f"run={run}")).count()
+        counts.append((table, n))
+    if new:
+        runs.write_run({"files": spark.createDataFrame(new, "file string, table string")}, out, run)
+    return spark.createDataFrame(counts, "table string, rows long")
+
+
+def read_loaded(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """A table that ``load_counter_files`` fills."""
+    return runs.read_runs(spark, out, table, LOADED_SCHEMAS[table])
+
+
+def measure_rows(table: str, rows: DataFrame) -> DataFrame:
+    """The rows of any counter table in one form: table_name, file_id if there
+    is one, starttime, enbid, eci, earfcn, pci and the numbers that follow."""
+    names = {"starttime": ("starttime", "timestamp"), "enbid": ("enbid", "enodebid"), "eci": ("eci", "id"),
+             "earfcn": ("ltencearfcn", "freq"), "pci": ("ltencpci",)}
+    types = {"starttime": "timestamp_ntz"}
+    own = {k: next((c for c in options if c in rows.columns), None) for k, options in names.items()}
+    after = max(rows.columns.index(c) for c in own.values() if c) + 1
+    measures = [F.col(c).cast("double") for c, t in rows.dtypes[after:] if t in ("int", "bigint", "double")]
+    keys = [(F.col(c) if c else F.lit(None)).cast(types.get(k, "int")).alias(k) for k, c in own.items()]
+    return rows.select(F.lit(table).alias("table_name"), *[c for c in rows.columns if c == "file_id"], *keys, F.array(*measures).alias("measures"))
+
+
+# -- index of stored documents -------------------------------------------------
+
+def index_documents(archives: DataFrame, out: str) -> DataFrame:
+    """Add the documents of archives that were not opened yet to the index
+    below ``out``, and return it: each document with its header's period."""
+    spark = archives.sparkSession
+    new = archives.join(runs.read_runs(spark, out, "opened", "path string"), "path", "left_anti")
+    paths = new.select("path", "modification_time")
+    if not paths.isEmpty():
+        documents = mro_xml.good_documents(mro_xml.parse_documents(arch.bundle_expand(new))).select(
+            "path", "member", files.token(F.col("doc_name"), 4).try_cast("int").alias("enbid"), "starttime", "endtime")
+        found = documents.join(paths, "path").select("path", "member", "enbid", "starttime", "endtime", F.col("modification_time").cast("timestamp_ntz"))
+        runs.write_run({"documents": found, "opened": paths.select("path")}, out, f"index-{uuid.uuid4().hex[:12]}")
+    return runs.read_runs(spark, out, "documents", schemas.DOCUMENT_INDEX)
+
+
+def archives_of_days(archives: DataFrame, index: str, days: list[dt.date]) -> DataFrame:
+    """The archives with a document on one of the days, by their index, and
+    those that it doesn't know yet."""
+    spark = archives.sparkSession
+    wanted = runs.read_runs(spark, index, "documents", schemas.DOCUMENT_INDEX).where(F.to_date("starttime").isin(days) | F.col("starttime").isNull())
+    others = runs.read_runs(spark, index, "opened", "path string").join(wanted, "path", "left_anti")
+    return archives.join(others, "path", "left_anti")
 
 
 # -- daily reports ---------------------------------------------------------------
@@ -250,16 +308,20 @@ def ledger_append(landing: DataFrame, base_ledger: DataFrame, ledger_path: str,
 # -- replay of past days ---------------------------------------------------------
 
 def late_backfill(
-    archives: DataFrame, days, out: str, ledger_path: str, replayed_at: dt.datetime,
+    archives: DataFrame, days, out: str, ledger_path: str, replayed_at: dt.datetime, index: str | None = None,
 ) -> DataFrame:
     """Replay every document whose header period starts on one of ``days``,
     whatever its arrival time, and overwrite those days of the daily rollup.
 
     Days outside ``days`` are neither returned nor changed; a day without
     documents is cleared. The replayed archives are recorded in the ledger.
+    With ``index``, the folder of ``index_documents``, only archives of these
+    days and those not indexed yet are opened.
     """
     spark = archives.sparkSession
     days = sorted({d for d in days})
+    if index:
+        archives = archives_of_days(archives, index, days)
     parsed, expanded = stage_documents(archives, out, days)
     sample_df, _ = stage_samples(parsed, expanded, out)
     sample_df = sample_df.where(F.to_date("starttime").isin(days))

@@ -27,6 +27,7 @@ from cellcover.operators import sites as W
 from cellcover.operators import trends as T
 from cellcover.plans import flows as FL
 from cellcover.plans.context import as_date, latest_day, work_dir
+from cellcover.sinks.files import union_counters
 from cellcover.sources import archives as A
 from cellcover.streaming import ingest as ST
 from cellcover.sources import mro_xml as X
@@ -553,9 +554,10 @@ def ledger_append(spark: SparkSession, folder: str, sent_at=None, ledger_path: s
     return FL.ledger_append(landing, _ledger(spark, folder), ledger_path or work_dir(spark, "ledger"), sent_at)
 
 
-def late_backfill(spark: SparkSession, folder: str, days=None, out: str | None = None) -> DataFrame:
+def late_backfill(spark: SparkSession, folder: str, days=None, out: str | None = None, index: str | None = None) -> DataFrame:
     """Rebuild the daily rollup of chosen days from every archive whose
-    documents start on them; by default the earliest day of the archives."""
+    documents start on them; by default the earliest day of the archives.
+    ``index`` is the folder of a document index to spare archives of other days."""
     out = out or work_dir(spark, "late_backfill")
     archives = _archives(spark, folder)
     if days is None:
@@ -564,7 +566,7 @@ def late_backfill(spark: SparkSession, folder: str, days=None, out: str | None =
         name_day = F.to_date(files.file_time(files.base_name(F.col("path"))))
         days = [read_table(spark, folder, "mr_archives", "path").agg(F.min(name_day).alias("d")).first()["d"]]
     days = [as_date(d) for d in days]
-    return FL.late_backfill(archives, days, out, out + "/ledger", M.latest_listing(_landing(spark, folder)))
+    return FL.late_backfill(archives, days, out, out + "/ledger", M.latest_listing(_landing(spark, folder)), index)
 
 
 # -- streams -------------------------------------------------------------------------
@@ -578,6 +580,29 @@ def incremental_ingest(spark: SparkSession, folder: str, out: str | None = None)
     return ST.read_ingested(spark, out)
 
 
+def incremental_counter_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the archive stream to the end; return the rows of all five per-file
+    counter tables it keeps, in one form."""
+    out = out or work_dir(spark, "incremental_counter_tables")
+    stream = ST.archive_stream(spark, folder, "mr_archives.parquet", 1)
+    ST.start_incremental_ingest(stream, out, watchlist=read_table(spark, folder, "enb_watchlist")).awaitTermination()
+    return union_counters(*[FL.measure_rows(t, ST.read_ingested(spark, out, t)) for t in FL.TABLE_SCHEMAS])
+
+
+def closed_day_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the archive stream to the end; return the serving totals of the days
+    that have closed."""
+    out = out or work_dir(spark, "closed_days")
+    ST.start_closing_days(ST.archive_stream(spark, folder, "mr_archives.parquet", 1), out).awaitTermination()
+    return ST.read_closed_days(spark, out)
+
+
+def document_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored documents with their report period; only archives that the
+    index doesn't know yet are opened."""
+    return FL.index_documents(_archives(spark, folder), out or work_dir(spark, "document_index"))
+
+
 def tumbling_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the sample stream to the end; return the daily serving totals."""
     out = out or work_dir(spark, "tumbling_rollup")

@@ -71,6 +71,18 @@ FREQCOUNTER = (
     "freq_weakcount_110 double, freq_weakcount_113 double, nc_operator double"
 )
 
+SCINFO = (
+    "dw_end_date date, timestamp timestamp_ntz, mmeues1apid bigint, enodebid int, id int, maxgsmrssi int, "
+    "ltescrsrp int, ltescrsrq int, ltesctadv int, ltescaoa int, ltescphr int, ltescsinrul int, ltescri1 int, "
+    "ltescri2 int, ltescri4 int, ltescri8 int, ltescplrulqci1 int, ltescplrdlqci1 int"
+)
+
+# Stored documents with the report period of their own header.
+DOCUMENT_INDEX = (
+    "path string, member string, enbid int, starttime timestamp_ntz, endtime timestamp_ntz, "
+    "modification_time timestamp_ntz"
+)
+
 LEDGER = (
     "nid int, filename string, filetime timestamp_ntz, tasksend timestamp_ntz, "
     "taskbegin timestamp_ntz, taskend timestamp_ntz, status string, route string"

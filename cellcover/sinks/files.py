@@ -82,9 +82,9 @@ def publish_csv(
     return published
 
 
-def read_counter_csv(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    """Read every ``*.<table>.csv`` file of a folder, NIL as NULL; other files
-    in the folder are ignored."""
+def read_counter_csv(spark: SparkSession, folder: str | list[str], table: str, schema: str) -> DataFrame:
+    """Read every ``*.<table>.csv`` file of a folder (or of a list of files),
+    NIL as NULL; other files are ignored."""
     return (
         spark.read.schema(schema)
         .option("header", "false")
@@ -97,6 +97,18 @@ def read_counter_csv(spark: SparkSession, folder: str, table: str, schema: str)
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The full names of a folder's own files."""
+    fs, path = _fs(spark, folder)
+    return [x.getPath().toString() for x in fs.listStatus(path) if x.isFile()]
+
+
+def remove_made_here(spark: SparkSession, folder: str) -> None:
+    """Remove a work folder that the calling run has made itself."""
+    fs, path = _fs(spark, folder)
+    fs.delete(path, True)
+
+
 def append_batch(df: DataFrame, table_path: str, batch_id: int | str) -> None:
     """Append a batch of rows to a Parquet table, keyed by batch id.
 

@@ -12,21 +12,24 @@ overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellcover import config, schemas
+from cellcover import config
 from cellcover.functions import radio
-from cellcover.operators import assemble
-from cellcover.operators.samples import sample_dedup
-from cellcover.plans.flows import counter_tables
+from cellcover.functions.files import base_name, hour_of
+from cellcover.operators.samples import sample_dedup, serving_detail
+from cellcover.plans import flows
 from cellcover.sinks import files as sinks
-from cellcover.sources import archives as arch
+from cellcover.sinks import runs
 from cellcover.sources import mro_xml
 
 ARCHIVE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
-HOURLY = {"processingTime": "1 hour"}
+HOURLY = {"processingTime": "1 hour"}  # Spark starts it on the full hour
 ONCE = {"availableNow": True}
 
 
@@ -54,42 +57,69 @@ def landed_file_stream(spark: SparkSession, root: str, glob: str = "*") -> DataF
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def _ingest_batch(out: str):
+FILES = "path string, nid int, filename string, begun timestamp_ntz, ended timestamp_ntz"
+DAY_TOTALS = "day date, enbid int, eci int, samples bigint, sc_count bigint, weak bigint, sc_sum bigint"
+LATE = "path string, member string, day date"
+
+
+def new_files(batch: DataFrame, out: str) -> DataFrame:
+    """The batch's archives under paths that no finished batch has seen.
+
+    The seen set grows with every batch while a batch's paths are few: only
+    these are looked up in it.
+    """
+    paths = batch.select("path").distinct()
+    seen = runs.read_runs(batch.sparkSession, out, "files", FILES).select("path").join(paths, "path", "left_semi").distinct()
+    return batch.join(seen, "path", "left_anti").dropDuplicates(["path"])
+
+
+def _once(out: str, work_on):
+    """A batch function that does nothing for a batch that has ended before,
+    and removes the work folder it made."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _join(out, "seen")
-        new = batch.select("path").distinct()
-        if sinks.exists(spark, seen):
-            # The seen set grows with every batch while a batch's paths are
-            # few: look up only these paths in it, then drop the seen ones.
-            earlier = spark.read.parquet(seen).where(F.col("batch_id") < batch_id).select("path")
-            earlier = earlier.join(new, "path", "left_semi").distinct()
-            new = new.join(earlier, "path", "left_anti")
-        sinks.append_batch(new, seen, batch_id)
-        mine = spark.read.parquet(_join(seen, f"batch_id={batch_id}"))
-        files = batch.join(mine, "path", "left_semi").dropDuplicates(["path"])
-        # Parse the batch's documents once, and assemble their samples once:
-        # assembly reads the documents twice, and each table reads the samples.
-        parsed = mro_xml.parse_documents(arch.bundle_expand(files))
-        sinks.append_batch(parsed, _join(out, "_parsed"), batch_id)
-        parsed = spark.read.parquet(_join(out, "_parsed", f"batch_id={batch_id}"))
-        samples = assemble.assemble_samples(assemble.objects_from_parsed(parsed)[0])
-        sinks.append_batch(samples, _join(out, "samples"), batch_id)
-        samples = spark.read.schema(schemas.SAMPLES).parquet(_join(out, "samples", f"batch_id={batch_id}"))
-        for table, rows in counter_tables(samples).items():
-            sinks.append_batch(rows, _join(out, table), batch_id)
+        spark, name = batch.sparkSession, f"batch-{batch_id}"
+        if name in runs.finished_runs(spark, out):
+            return
+        work = _join(out, "_work", f"{name}-{uuid.uuid4().hex[:12]}")
+        new_files(batch, out).write.parquet(_join(work, "archives"))
+        work_on(spark.read.schema(ARCHIVE_SCHEMA).parquet(_join(work, "archives")), batch_id, name, work)
+        sinks.remove_made_here(spark, work)
 
     return run
 
 
-def start_incremental_ingest(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the five per-file counter tables of every landed archive current.
+def _files_done(archives: DataFrame, begun: dt.datetime) -> DataFrame:
+    """The archives with their source and the times of their processing."""
+    times = [F.lit(t).cast("timestamp_ntz").alias(c) for t, c in ((begun, "begun"), (dt.datetime.now(), "ended"))]
+    return archives.select("path", F.get(F.split("path", "/"), 1).try_cast("int").alias("nid"), base_name(F.col("path")).alias("filename"), *times)
+
+
+def _ingest_batch(out: str, watchlist: DataFrame | None):
+    def work_on(archives: DataFrame, _: int, name: str, work: str) -> None:
+        begun = dt.datetime.now()
+        samples, quarantine = flows.stage_samples(*flows.stage_documents(archives, work), work)
+        tables = {**flows.counter_tables(samples), "quarantine": quarantine}
+        if watchlist is not None:
+            tables["scinfo"] = serving_detail(samples, watchlist)
+        runs.write_tables(tables, out, name)
+        runs.write_run({"files": _files_done(archives, begun)}, out, name)
+
+    return _once(out, work_on)
 
-    A path seen in an earlier batch is not counted again; the checkpoint
-    under ``out`` makes restarts resume without losing or repeating a batch.
+
+def start_incremental_ingest(
+    stream: DataFrame, out: str, trigger: dict | None = None, watchlist: DataFrame | None = None,
+) -> StreamingQuery:
+    """Keep the five per-file counter tables of every landed archive current,
+    with the quarantine, the files' processing times and, given a watchlist,
+    the serving detail of its eNBs.
+
+    A path seen in an earlier batch is not counted again. All tables of a batch
+    appear together: one that breaks off in between is done again, and one that
+    is replayed after it ended changes nothing.
     """
     return (
-        stream.writeStream.foreachBatch(_ingest_batch(out))
+        stream.writeStream.foreachBatch(_ingest_batch(out, watchlist))
         .option("checkpointLocation", _join(out, "_checkpoint"))
         .trigger(**(trigger or ONCE))
         .start()
@@ -100,13 +130,72 @@ def read_ingested(spark: SparkSession, out: str, table: str | None = None) -> Da
     """One of the kept counter tables; by default the serving counters without
     their retention date."""
     if table:
-        return spark.read.parquet(_join(out, table)).drop("batch_id")
-    return spark.read.parquet(_join(out, "sccounter")).select(
-        "file_id", "starttime", "enodebid", "id", "sc_rsrp_valid_counter", "sc_rsrp_counter",
-        "sc_rsrp_numerator", "sc_overlapcoverage_counter", "sc_rsrp_invalid_counter",
+        return runs.read_runs(spark, out, table, "file_id string, " + flows.TABLE_SCHEMAS[table])
+    return read_ingested(spark, out, "sccounter").drop("dw_end_date")
+
+
+def status_events(spark: SparkSession, out: str) -> DataFrame:
+    """Begin and end events of the ingested files, as the ledger takes them."""
+    files = runs.read_runs(spark, out, "files", FILES)
+    return files.select("nid", "filename", F.explode(F.create_map(F.lit("begin"), "begun", F.lit("end"), "ended")).alias("kind", "at"))
+
+
+def _closing_batch(out: str, hours: int):
+    def work_on(archives: DataFrame, batch_id: int, name: str, work: str) -> None:
+        spark, begun = archives.sparkSession, dt.datetime.now()
+        parsed, errors = flows.stage_documents(archives, work)
+        samples, _ = flows.stage_samples(parsed, errors, work)
+
+        def first_open(latest: dt.datetime | None) -> dt.date:
+            return (latest - dt.timedelta(hours=hours)).date() if latest else dt.date(1970, 1, 1)
+
+        before = runs.read_runs(spark, out, "clock", "latest timestamp_ntz").agg(F.max("latest")).first()[0]
+        now = max(filter(None, [before, archives.agg(F.max("modification_time")).first()[0]]), default=None)
+        day = F.to_date("starttime")
+        hours_late = F.timestamp_diff("HOUR", hour_of(F.col("starttime")), hour_of(F.col("modification_time")))
+        documents = mro_xml.good_documents(parsed).join(archives.select("path", "modification_time"), "path").select(
+            "path", "member", "file_id", day.alias("day"), ((hours_late > hours) | (day < F.lit(first_open(before)))).alias("late"))
+        in_time = documents.where("not late").select("file_id")
+        totals = daily_serving_totals(file_serving_totals(samples.join(in_time, "file_id", "left_semi")))
+        # Two folders take turns, so that a batch done again finds what it began with.
+        slots = [_join(out, "open_days", f"slot={(batch_id + i) % 2}") for i in (1, 0)]
+        if batch_id and sinks.exists(spark, slots[0]):
+            totals = daily_serving_totals(totals.unionByName(spark.read.schema(DAY_TOTALS).parquet(slots[0])))
+        totals.write.parquet(_join(work, "totals"))
+        totals, closed = spark.read.schema(DAY_TOTALS).parquet(_join(work, "totals")), F.col("day") < F.lit(first_open(now))
+        totals.where(~closed).write.mode("overwrite").parquet(slots[1])
+        runs.write_run({
+            "days": totals.where(closed), "late": documents.where("late").select("path", "member", "day"),
+            "clock": spark.createDataFrame([(now,)], "latest timestamp_ntz"), "files": _files_done(archives, begun)}, out, name)
+
+    return _once(out, work_on)
+
+
+def start_closing_days(stream: DataFrame, out: str, hours: int = config.LOOKBACK_HOURS - 1, trigger: dict | None = None) -> StreamingQuery:
+    """Daily serving totals per cell that are final once the day has closed.
+
+    Archives arrive in order of their modification time. A day closes when one
+    arrives `hours` after its end or later; until then its totals are the only
+    thing kept of it. A document that arrives more than `hours` after its own
+    hour, or whose day has closed, changes no total: `read_late` lists it for
+    the backfill.
+    """
+    return (
+        stream.writeStream.foreachBatch(_closing_batch(out, hours))
+        .option("checkpointLocation", _join(out, "_checkpoint"))
+        .trigger(**(trigger or ONCE))
+        .start()
     )
 
 
+def read_closed_days(spark: SparkSession, out: str) -> DataFrame:
+    return runs.read_runs(spark, out, "days", DAY_TOTALS)
+
+
+def read_late(spark: SparkSession, out: str) -> DataFrame:
+    return runs.read_runs(spark, out, "late", LATE)
+
+
 SAMPLE_COLUMNS = ("file_id", "ue_id", "ts", "eci", "object_pos", "starttime", "enbid", "serving.rsrp")
 
 

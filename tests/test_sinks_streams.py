@@ -119,7 +119,8 @@ def test_hourly_discovery_rerun_offers_unfinished_files_again(spark, sf_dir, tmp
     a = bag(jobs.hourly_discovery(spark, sf_dir, ledger_path=path).collect())
     b = bag(jobs.hourly_discovery(spark, sf_dir, ledger_path=path).collect())
     assert a == b and a
-    assert spark.read.parquet(path).count() == 2 * len(a)
+    rows = spark.read.parquet(path).collect()
+    assert len(rows) == 2 * len(a) and all(r.tasksend.minute == 20 for r in rows)
 
 
 def test_daily_report_build_is_rerunnable(spark, sf_dir, tmp_path):
@@ -206,7 +207,7 @@ def test_archive_flow_publishes_five_counter_tables(spark, odd_dir, tmp_path):
     loaded = {r.table: r.rows for r in flows.load_counter_files(spark, csv, str(tmp_path / "loaded")).collect()}
     for table, cols in flows.TABLE_COLUMNS.items():
         written = spark.read.parquet(out + "/" + table).select(*cols)
-        back = spark.read.parquet(str(tmp_path / "loaded" / table))
+        back = flows.read_loaded(spark, str(tmp_path / "loaded"), table)
         assert back.dtypes == written.dtypes
         assert bag(back.collect()) == bag(written.collect()), table
         assert loaded[table] == summary[table]
