@@ -17,15 +17,16 @@ def feed_gaps(landing: DataFrame, sources: DataFrame) -> DataFrame:
     delivered = manifest.valid_files(landing, sources).select("nid", hour.alias("hour")).where("hour is not null").join(
         known, "nid", "left_semi").distinct()
     one = F.expr("interval 1 hour")
-    span = delivered.agg((F.min("hour") - one).alias("before"), (F.max("hour") + one).alias("after"))
+    span = delivered.agg((F.min("hour") - one).alias("before"), (F.max("hour") + one).alias("after")).first()
+    before, after = (F.lit(x).cast("timestamp_ntz") for x in span)
     # The hours around the span stand for every source's neighbours of a gap.
-    edges = known.join(F.broadcast(span.where("before is not null"))).select("nid", F.explode(F.array("before", "after")).alias("hour"))
+    edges = known.select("nid", F.explode(F.array(before, after)).alias("hour")).where("hour is not null")
     following = F.lead("hour").over(Window.partitionBy("nid").orderBy("hour"))
     gaps = delivered.union(edges).select("nid", "hour", following.alias("next")).where(F.col("next") > F.col("hour") + one)
     last = F.col("next") - one
     hours = F.timestamp_diff("HOUR", F.col("hour"), F.col("next")) - 1
-    found = gaps.select("nid", (F.col("hour") + one).alias("first_hour"), last.alias("last_hour"), hours.cast("long").alias("hours"), "next")
-    return found.join(F.broadcast(span)).select("nid", "first_hour", "last_hour", "hours", (F.col("next") == F.col("after")).alias("ongoing"))
+    return gaps.select(
+        "nid", (F.col("hour") + one).alias("first_hour"), last.alias("last_hour"), hours.cast("long").alias("hours"), (F.col("next") == after).alias("ongoing"))
 
 
 def landed_file_audit(
