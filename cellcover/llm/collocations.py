@@ -29,7 +29,7 @@ BREAK = b"\xff"  # a byte that no text has
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 LONGEST = 4
 #: Bits of a table of phrases, and words that a counting pass adds up at once.
-BITS, AT_ONCE = 1 << 24, 2_000_000
+BITS, AT_ONCE = 1 << 24, 1_000_000
 
 
 def numbered_words(documents: DataFrame) -> DataFrame:
