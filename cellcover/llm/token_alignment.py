@@ -131,12 +131,11 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_counts(aligned: DataFrame) -> DataFrame:
     """Replace the links of a stored table of `align` by n_links, n_best (links
     whose pair is the best of its a) and count_sum (the pairs' documents)."""
-    others = [c for c in aligned.columns if c != "links"]
-    links = aligned.select(*others, F.inline_outer("links")).join(stage(link_counts(aligned), "link-counts"), ["a", "b"], "left")
-    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("long")
-    return links.groupBy(*others).agg(
-        total(F.col("times")).alias("n_links"), total(F.when(F.col("best"), F.col("times"))).alias("n_best"),
-        total(F.col("times") * F.col("documents")).alias("count_sum"))
+    links = aligned.select("row", F.inline("links")).join(stage(link_counts(aligned), "link-counts"), ["a", "b"])
+    sums = links.groupBy("row").agg(
+        F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"),
+        F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
+    return aligned.drop("links").join(sums, "row", "left").fillna(0, ["n_links", "n_best", "count_sum"])
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
