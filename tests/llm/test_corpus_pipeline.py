@@ -44,4 +44,6 @@ def test_pipeline_from_documents_to_sequences(spark, tmp_path):
     expected = [t for i, t in rows[:200] if i % 4] + [rows[201][1], rows[202][1][:-len(passage)], 'password = "[secret]" in it', "", ""]
     found = [x for r in packed for x in np.split(np.frombuffer(r.ids, "<u4"), np.flatnonzero(np.frombuffer(r.ids, "<u4") == 2) + 1) if len(x)]
     assert sorted(x.tobytes() for x in found) == sorted(encode(t) + b"\x02\0\0\0" for t in expected)
-    assert all(r.n_tokens <= 1024 and 4 * r.n_tokens == len(r.ids) for r in packed) and len(packed) <= -(-sum(map(len, found)) // 1024) + 1
+    assert all(r.n_tokens <= 1024 and 4 * r.n_tokens == len(r.ids) for r in packed)
+    # Documents aren't cut, so the least is unknown; but no two sequences would fit into one.
+    assert sum(sorted(r.n_tokens for r in packed)[:2]) > 1024
