@@ -6,9 +6,11 @@ of a pair from above - every bit that differs is a shingle they don't share -
 and only pairs that pass are intersected exactly, as sorted arrays.
 
 A group of thousands of near copies never becomes all its pairs. A first pass
-takes a few candidate links per set, which join nearly all copies; a second
-takes every remaining pair of a tile whose ends are still apart, so no
-link between groups is lost. Tiles of any size are cut into blocks.
+takes a few candidate links per set, which join nearly all copies. A second
+looks at every remaining pair of a tile whose ends are still apart, so no link
+between groups is lost: only the sets of such pairs are sent on, not the
+pairs, and each tile returns one link for two groups that belong together.
+Tiles of any size are cut into blocks.
 
 With the default of 40 keys of 4 hashes, a pair right at a similarity of 0.85
 (0.8) shares no tile with a chance of 2e-13 (7e-10).
@@ -17,6 +19,7 @@ With the default of 40 keys of 4 hashes, a pair right at a similarity of 0.85
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,8 @@ from cellcover.llm.staging import read_table, stage
 
 KEYS, HASHES = 40, 4
 MULTIPLIERS = mix(np.arange(1, KEYS * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-BLOCK = 2000
+#: Sets and shingles that a block of a tile holds on each of its two sides.
+BLOCK, BLOCK_SHINGLES = 2000, 2_000_000
 FIRST_LINKS = 4
 
 
@@ -83,8 +87,8 @@ def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
 class Tile:
     """Bitmaps of a tile's sets, folded to the narrowest one's width."""
 
-    def __init__(self, ids: list[int], sizes: list[int], bits: list[bytes], similar: int):
-        self.ids, self.sizes, self.similar = ids, np.array(sizes), similar
+    def __init__(self, sizes: list[int], bits: list[bytes], similar: int):
+        self.sizes, self.similar = np.array(sizes), similar
         width = min(map(len, bits))
         self.bits = np.stack([
             np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)) for b in bits])
@@ -99,59 +103,99 @@ class Tile:
         return others[near], apart[near]
 
 
-def closest_links(tile: Tile, _: list) -> Iterator[tuple[int, int, int]]:
+def closest_links(_: int, ids: list[int], sizes: list[int], bits: list[bytes], similar: int) -> Iterator[tuple[int, int, int]]:
     """Each set's candidate link to the closest one before it."""
-    order = np.argsort(tile.ids)
+    tile = Tile(sizes, bits, similar)
+    order = np.argsort(ids)
     for n, i in enumerate(order):
         found, apart = tile.near(i, order[:n])
         if len(found):
             j = apart.argmin()
-            yield tile.ids[found[j]], tile.ids[i], int(apart[j])
+            yield ids[found[j]], ids[i], int(apart[j])
 
 
-def open_links(tile: Tile, rest: list[tuple[int, bool]]) -> Iterator[tuple[int, int, int]]:
-    """Candidate links of each set marked as stray to sets of other groups."""
-    root, stray = np.array([r[0] for r in rest]), np.array([r[1] for r in rest])
-    members = np.flatnonzero(~stray)
-    for i in np.flatnonzero(stray):
-        found, apart = tile.near(i, members[root[members] != root[i]])
-        yield from ((tile.ids[i], tile.ids[j], n) for j, n in zip(found, apart.tolist(), strict=True))
+def open_sets(
+    at: int, ids: list[int], sizes: list[int], bits: list[bytes], roots: list[int], stray: list[bool], tiles: list[list[int]], similar: int,
+) -> Iterator[tuple[int, bool]]:
+    """The sets that may be linked to another group, and the side they are on.
 
-
-def candidate_links(rows: DataFrame, links: Callable, similar: int) -> DataFrame:
-    """Apply `links` to every group of rows of one tile and block.
-
-    The groups are consecutive rows of sorted partitions: most hold two sets.
+    Two sets that meet in several tiles count only in the first of these.
+    """
+    tile, root, side = Tile(sizes, bits, similar), np.array(roots), np.array(stray)
+    numbers = {t: n for n, t in enumerate(sorted({t for found in tiles for t in found if t < at}))}
+    earlier = np.full((len(ids), max(map(len, tiles))), len(numbers))
+    for i, found in enumerate(tiles):
+        known = [numbers[t] for t in found if t < at]
+        earlier[i, : len(known)] = known
+    members, wanted = np.flatnonzero(~side), np.zeros(len(ids), bool)
+    for i in np.flatnonzero(side):
+        found, _ = tile.near(i, members[root[members] != root[i]])
+        met = np.zeros(len(numbers) + 1, bool)
+        met[earlier[i]] = True
+        met[-1] = False
+        found = found[~met[earlier[found]].any(axis=1)]
+        wanted[found] = True
+        wanted[i] = len(found) > 0
+    yield from ((ids[i], bool(side[i])) for i in np.flatnonzero(wanted))
+
+
+def group_links(_: int, roots: list[int], stray: list[bool], values: list[bytes], similar: int) -> Iterator[tuple[int, int]]:
+    """Links between groups that have two similar enough sets, one on each
+    side; groups that are joined already need no other link."""
+    sets = [np.frombuffer(v, np.uint64) for v in values]
+    sizes, root, side = np.array([len(v) for v in sets]), np.array(roots), np.array(stray)
+    members = np.flatnonzero(~side)
+    if not len(members) or side.sum() == 0:
+        return
+    known, flat = np.unique(np.concatenate([sets[i] for i in members]), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes[members])[:-1]])
+    for i in np.flatnonzero(side):
+        if (root[members] == root[i]).all():
+            continue
+        has = np.zeros(len(known), np.int32)
+        place = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+        has[place[known[place] == sets[i]]] = 1
+        both = np.add.reduceat(has[flat], starts)
+        linked = 100 * both >= similar * (sizes[members] + sizes[i] - both)
+        for other in np.unique(root[members[linked]]):
+            if other != root[i]:
+                yield int(other), int(root[i])
+                root[root == other] = root[i]
+
+
+def each_tile(rows: DataFrame, compare: Callable, result: str) -> DataFrame:
+    """Apply `compare` to the tile and the other columns of each tile's block.
+
+    The blocks are consecutive rows of sorted partitions: most hold two sets.
+    `result` names the long or boolean columns of what it yields; tile and
+    block come first.
     """
-    extra = [c for c in rows.columns if c not in ("tile", "block", "set_id", "n_shingles", "bits")]
+    schema = pa.schema([(c.split()[0], pa.bool_() if c.endswith("boolean") else pa.int64()) for c in result.split(", ")])
+    columns = [c for c in rows.columns if c not in ("tile", "block")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, at, out = [], None, []
 
         def close() -> None:
             if len(group) > 1:
-                ids, sizes, bits, rest = zip(*group, strict=True)
-                out.extend(links(Tile(list(ids), list(sizes), list(bits), similar), list(rest)))
+                out.extend((*at, *found) for found in compare(at[0], *map(list, zip(*group, strict=True))))
 
         def batch() -> pa.RecordBatch:
-            columns = zip(*out, strict=True) if out else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "apart"])
+            found = zip(*out, strict=True) if out else [()] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, schema.types, strict=True)], schema=schema)
 
         for found in batches:
-            columns = [found.column(c).to_pylist() for c in ("tile", "block", "set_id", "n_shingles", "bits", *extra)]
-            for tile, block, set_id, n, bits, *rest in zip(*columns, strict=True):
+            for tile, block, *rest in zip(*(found.column(c).to_pylist() for c in ("tile", "block", *columns)), strict=True):
                 if (tile, block) != at:
                     close()
                     group, at = [], (tile, block)
-                group.append((set_id, n, bits, rest))
+                group.append(rest)
             yield batch()
             out = []
         close()
         yield batch()
 
-    return rows.repartition("tile", "block").sortWithinPartitions("tile", "block", "set_id").mapInArrow(
-        run, "a long, b long, apart long").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.min("apart").alias("apart"))
+    return rows.repartition("tile", "block").sortWithinPartitions("tile", "block").mapInArrow(run, result)
 
 
 def verified(links: DataFrame, values: DataFrame, similar: int) -> DataFrame:
@@ -210,7 +254,8 @@ def grouped_texts(documents: DataFrame, words: int = 5, similar: int = 80) -> Da
         F.array(F.pmod(F.xxhash64("set_id", "tile"), blocks).cast("int")))
     cut = tiles.withColumn("block", F.explode(spread)).select("tile", "block", "set_id", "n_shingles", "bits")
     # A set has at most one link from each of its keys; the closest few will do.
-    links = candidate_links(cut, closest_links, similar).groupBy("b").agg(
+    links = each_tile(cut, partial(closest_links, similar=similar), "tile long, block long, a long, b long, apart long")
+    links = links.groupBy("a", "b").agg(F.min("apart").alias("apart")).groupBy("b").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("apart", "a"))), 1, FIRST_LINKS).alias("_near"))
     links = stage(links.select(F.explode("_near.a").alias("a"), "b"), "candidates")
 
@@ -220,23 +265,31 @@ def grouped_texts(documents: DataFrame, words: int = 5, similar: int = 80) -> Da
     roots = components(linked)
 
     rooted = tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    mixed = rooted.groupBy("tile", "root").agg(F.count("*").alias("_n")).groupBy("tile").agg(
-        F.max(F.struct("_n", "root"))["root"].alias("_main"), (F.sum("_n") - F.max("_n")).alias("strays")).where("strays > 0")
+    mixed = rooted.groupBy("tile", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).groupBy("tile").agg(
+        F.max(F.struct("n", "size", "root")).alias("_main"), F.sum("n").alias("_all"), F.sum("size").alias("_size")).where("_all > _main.n")
     apart = rooted.join(mixed, "tile")
-    stray_blocks = F.ceil(F.col("strays") / BLOCK).cast("int")
-    mine, other = F.pmod(F.xxhash64("set_id", "tile"), blocks), F.pmod(F.xxhash64("set_id", "tile"), stray_blocks)
+    apart = apart.join(apart.groupBy("set_id").agg(F.collect_set("tile").alias("tiles")), "set_id")
+    blocks, stray_blocks = (
+        F.greatest(F.ceil(n / BLOCK), F.ceil(size / BLOCK_SHINGLES)).cast("int") for n, size in (
+            (F.col("_all"), F.col("_size")), (F.col("_all") - F.col("_main.n"), F.col("_size") - F.col("_main.size"))))
+    mine, other = F.pmod(F.xxhash64("set_id", "tile"), blocks), F.pmod(F.xxhash64("tile", "set_id"), stray_blocks)
+    columns = ("set_id", "n_shingles", "bits", "root")
     as_member = apart.withColumn("_j", F.explode(F.sequence(F.lit(0), stray_blocks - 1))).select(
-        "tile", (mine * stray_blocks + F.col("_j")).alias("block"), "set_id", "n_shingles", "bits", "root", F.lit(False).alias("stray"))
-    as_stray = apart.where("root <> _main").withColumn("_i", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "tile", (F.col("_i") * stray_blocks + other).alias("block"), "set_id", "n_shingles", "bits", "root", F.lit(True).alias("stray"))
-    more = candidate_links(as_member.union(as_stray), open_links, similar).join(links, ["a", "b"], "left_anti")
-    more = stage(verified(more, values, similar), "linked")
-    if not more.isEmpty():
-        roots = components(linked.union(more))
-
-    return sets.select("doc_id", "text_hash", "n_shingles", "set_id").join(
-        roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+        "tile", (mine * stray_blocks + F.col("_j")).alias("block"), *columns, F.lit(False).alias("stray"), "tiles")
+    as_stray = apart.where("root <> _main.root").withColumn("_i", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "tile", (F.col("_i") * stray_blocks + other).alias("block"), *columns, F.lit(True).alias("stray"), "tiles")
+    wanted = stage(each_tile(
+        as_member.union(as_stray), partial(open_sets, similar=similar), "tile long, block long, set_id long, stray boolean"), "open-sets")
+    groups = sets.select("doc_id", "text_hash", "n_shingles", "set_id").join(
+        roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    if not wanted.isEmpty():
+        whole = wanted.join(values, "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        more = each_tile(
+            whole.select("tile", "block", F.coalesce("root", "set_id").alias("root"), "stray", "values"),
+            partial(group_links, similar=similar), "tile long, block long, a long, b long")
+        merged = components(more.select("a", "b")).toDF("root", "_into")
+        groups = groups.join(merged, "root", "left").withColumn("root", F.coalesce("_into", "root"))
+    return groups.select("doc_id", "text_hash", "n_shingles", "root")
 
 
 def similar_groups(documents: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:

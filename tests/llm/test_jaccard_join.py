@@ -58,6 +58,24 @@ def test_no_window_gathers_a_group(spark, monkeypatch):
     assert plans and not any("Window" in p for p in plans)
 
 
+def test_groups_that_are_almost_linked_send_on_sets_not_pairs(spark, monkeypatch):
+    sent, stage = {}, jaccard_join.stage
+
+    def seen(df, name):
+        rows = stage(df, name)
+        sent[name] = sent.get(name, 0) + rows.count()
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "stage", seen)
+    rows = []
+    for group in range(2):  # 181 of 215 shingles in common: just too few
+        base = [f"w{i}" for i in range(184)] + [f"g{group}w{i}" for i in range(16)]
+        rows += [(group * 80 + i, " ".join([*base, f"end{group * 80 + i}"])) for i in range(80)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 80 * 80 for i in range(160)}
+    assert 0 < sent["open-sets"] <= 5 * 160  # there are 6,400 pairs
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_groups(empty).count() == 0
