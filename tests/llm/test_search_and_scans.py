@@ -123,3 +123,26 @@ def test_licence_families(spark):
         (1, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (3, "GPL"), (4, "CC-BY-NC"), (5, "unknown"), (9, "all-rights-reserved")]
     assert {r.paragraph for r in found if r.doc_id == 1} == {1}
     assert licenses.licences(documents.where("false"), model).count() == 0
+
+
+RELATIVES = {
+    "GPL": "Licensed under the GNU General Public License, version 2.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation.",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation, version 3.",
+    "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "EPL": "This code is made available under the terms of the Eclipse Public License 2.0.",
+    "CC-BY": "This text is licensed under CC BY 4.0.",
+    "CC-BY-SA": "This text is licensed under CC BY-SA 4.0.",
+    "CC-BY-ND": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+}
+
+
+@pytest.mark.parametrize("left_out", [[], ["LGPL", "AGPL", "CC-BY-SA", "CC-BY-ND", "ISC"]])
+def test_related_licences_are_told_apart_and_unlearnt_ones_are_unknown(spark, left_out):
+    documents = spark.createDataFrame(list(RELATIVES.items()), "doc_id string, text string")
+    model = licenses.train(licenses.training_paragraphs(spark).where(~F.col("family").isin(left_out)))
+    found = {r.doc_id: r.family for r in licenses.licences(documents, model).collect()}
+    assert found == {k: "unknown" if k in left_out else k for k in RELATIVES}
