@@ -51,18 +51,19 @@ def bounds(queries: np.ndarray, codes: np.ndarray, norm: np.ndarray, cosine: np.
     return estimate - error, estimate + error
 
 
-def index(vectors: DataFrame, k: int) -> DataFrame:
-    """Every distinct vector with its code and its k + 1 smallest vec_ids.
+def usable(vectors: DataFrame) -> DataFrame:
+    """vec_id and v, without vectors that are null, empty, zero or hold a null
+    or non-finite component."""
+    whole = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v")).where(
+        "vec_id is not null and v is not null").where(whole)
 
-    Copies of one vector tie at every query, so more ids are never needed.
-    Vectors that are null, empty, zero or hold a null or non-finite component
-    are left out.
-    """
-    usable = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v")).where(
-        "vec_id is not null and v is not null").where(usable)
+
+def index(vectors: DataFrame, k: int) -> DataFrame:
+    """Every distinct usable vector with its code and its k + 1 smallest
+    vec_ids. Copies tie at every query, so more ids are never needed."""
     nth = F.dense_rank().over(Window.partitionBy("v").orderBy("vec_id"))
-    one = rows.withColumn("_nth", nth).where(F.col("_nth") <= k + 1).groupBy("v").agg(
+    one = usable(vectors).withColumn("_nth", nth).where(F.col("_nth") <= k + 1).groupBy("v").agg(
         F.array_sort(F.collect_set("vec_id")).alias("ids"))
 
     def add_codes(batches):
@@ -83,13 +84,13 @@ def index(vectors: DataFrame, k: int) -> DataFrame:
 
 def search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     """The k + 1 best vectors of one block for each query of another."""
-    out = {"query_id": [], "query": [], "score": [], "ids": []}
+    out = {"query": [], "score": [], "ids": []}
     if queries.num_rows and vectors.num_rows:
         dims = queries.column("dims")[0].as_py()
         q, v = matrix(queries.column("v"), dims), matrix(vectors.column("v"), dims)
         codes = np.frombuffer(b"".join(vectors.column("code").to_pylist()), np.uint8).reshape(len(v), -1)
         norm, cosine = (np.asarray(vectors.column(c)) for c in ("norm", "cosine"))
-        ids, names, hashes = vectors.column("ids").to_pylist(), queries.column("query_id").to_pylist(), queries.column("query").to_pylist()
+        ids, names = vectors.column("ids").to_pylist(), queries.column("query").to_pylist()
         least, k = np.array([x[0] for x in ids]), min(k + 1, len(v))
         for start in range(0, len(q), 256):
             low, high = bounds(q[start : start + 256], codes, norm, cosine)
@@ -98,12 +99,10 @@ def search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
                 near = np.flatnonzero(upper >= limit)
                 score = (v[near] * q[i]).sum(axis=1)
                 for j in np.lexsort((least[near], -score))[:k]:
-                    out["query_id"].append(names[i])
-                    out["query"].append(hashes[i])
+                    out["query"].append(names[i])
                     out["score"].append(score[j])
                     out["ids"].append(ids[near[j]])
-    return pa.table([pa.array(out["query_id"], pa.int64()), pa.array(out["query"], pa.int64()), pa.array(out["score"], pa.float64()),
-                     pa.array(out["ids"], pa.list_(pa.int64()))], list(out))
+    return pa.table([pa.array(out["query"], pa.int64()), pa.array(out["score"], pa.float64()), pa.array(out["ids"], pa.list_(pa.int64()))], list(out))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 8192) -> DataFrame:
@@ -111,25 +110,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 81
 
     Both tables have vec_id and embedding. Blocks of queries meet blocks of
     vectors, so a task holds two blocks however many rows there are. Vectors
-    are compared with those of the same number of dimensions. An id with
-    several different vectors is queried once for each.
+    are compared with those of the same number of dimensions. Queries that share
+    a vector are searched once. An id with several different vectors is queried
+    once for each.
 
     Returns query_id, rank from 1, vec_id and score; ties go to the smaller id.
     """
     stored = stage(index(vectors, k), "vector-index")
-    wanted = stage(index(queries, 2**31 - 2).select(
-        F.explode("ids").alias("query_id"), F.xxhash64("v").alias("query"), "v", "dims"), "vector-queries")
+    asked = usable(queries).select("vec_id", "v", F.xxhash64("v").alias("query"))
+    wanted = stage(asked.select("query", "v", F.size("v").alias("dims")).distinct(), "vector-queries")
     n_blocks, n_query_blocks = (max(1, -(-x.count() // block)) for x in (stored, wanted))
     theirs = stored.withColumn("_b", F.pmod(F.xxhash64("v"), F.lit(n_blocks)).cast("int")).withColumn(
         "_q", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-    ours = wanted.withColumn("_q", F.pmod(F.xxhash64("query_id"), F.lit(n_query_blocks)).cast("int")).withColumn(
+    ours = wanted.withColumn("_q", F.pmod("query", F.lit(n_query_blocks)).cast("int")).withColumn(
         "_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     keys = ("dims", "_b", "_q")
     found = ours.groupBy(*keys).cogroup(theirs.groupBy(*keys)).applyInArrow(
-        lambda a, b: search(a, b, k), "query_id long, query long, score double, ids array<long>")
-    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("vec_id", F.explode("ids")).where("vec_id <> query_id").withColumn(
-        "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        lambda a, b: search(a, b, k), "query long, score double, ids array<long>")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    best = found.withColumn("vec_id", F.explode("ids")).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= k + 1)
+    best = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("_nth", "vec_id", "score"))).alias("_best"))
+    others = F.slice(F.filter("_best", lambda x: x.vec_id != F.col("query_id")), 1, k)
+    near = asked.select(F.col("vec_id").alias("query_id"), "query").distinct().join(best, "query")
+    return near.select("query_id", F.posexplode(others).alias("_at", "_near")).select(
+        "query_id", (F.col("_at") + 1).alias("rank"), "_near.vec_id", "_near.score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
