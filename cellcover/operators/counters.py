@@ -94,20 +94,24 @@ def _neighbour_rows(samples: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
-    """Per file, cell and neighbour relation (EARFCN, PCI): level sums and
-    counts of rows within 3, 6, 10 and 12 dB of the serving level.
+def relation_totals(
+    samples: DataFrame, unique: bool = False, mode: str = "established", with_levels: bool = False,
+) -> DataFrame:
+    """Per file, cell and neighbour relation (EARFCN, PCI), everything that the
+    two neighbour tables hold, in one aggregate over the neighbour rows.
 
     ``diff = coalesce(sc, 0) - nc`` is signed, so a stronger neighbour passes
-    every threshold; a missing serving level acts as 0 dBm.
+    every threshold; a missing serving level acts as 0 dBm. With
+    ``with_levels``, rows that lack a level are dropped first: enough for
+    ``coverage_of``.
     """
     n = _n(mode)
     sc = F.coalesce(F.col("sc"), F.lit(0)) if mode == "established" else F.col("sc")
     r = _neighbour_rows(samples, unique).withColumn("diff", sc - F.col("nc"))
-    d = F.col("diff")
-    agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
+    d, nc, both = F.col("diff"), F.col("nc"), F.col("sc").isNotNull() & F.col("nc").isNotNull()
+    return (r.where(both) if with_levels else r).groupBy("file_id", "eci", "earfcn", "pci").agg(
         F.min("starttime").alias("starttime"),
-        F.min("enbid").alias("enodebid"),
+        F.min("enbid").alias("enbid"),
         F.sum("nc").cast("double").alias("nc_rsrp_numerator"),
         F.count(F.lit(1)).cast("int").alias("nc_rsrp_counter"),
         F.sum("diff").cast("double").alias("nc_rsrpdiff_numerator"),
@@ -116,12 +120,22 @@ def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "es
         n(d <= 12).cast("int").alias("nc_rsrp_diff12_counter"),
         n((d <= 6) & (F.col("sc") > config.WEAK_DBM)).cast("int").alias("nc_rsrp_diff6_valid_counter"),
         n(d <= 10).cast("int").alias("nc_rsrp_diff10_counter"),
+        F.min(F.when(both, F.col("starttime"))).alias("both_starttime"),
+        F.min(F.when(both, F.col("enbid"))).alias("both_enbid"),
+        F.count_if(both).cast("double").alias("nc_rsrp_count"),
+        F.sum(F.when(both, nc)).cast("double").alias("nc_rsrp_accumulate"),
+        n(both & (nc < config.WEAK_DBM)).cast("double").alias("nc_weakcount_110"),
+        n(both & (nc < config.WEAK_DBM_STRICT)).cast("double").alias("nc_weakcount_113"),
     )
-    return agg.select(
+
+
+def closeness_of(relations: DataFrame) -> DataFrame:
+    """The neighbour counters among the totals of ``relation_totals``."""
+    return relations.select(
         "file_id",
         radio.dw_end_date(F.col("starttime")).alias("dw_end_date"),
         "starttime",
-        "enodebid",
+        F.col("enbid").alias("enodebid"),
         F.col("eci").alias("id"),
         F.col("earfcn").alias("ltencearfcn"),
         F.col("pci").alias("ltencpci"),
@@ -136,21 +150,11 @@ def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "es
     )
 
 
-def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
-    """Per file, cell and relation, over rows where both levels are present."""
-    n = _n(mode)
-    r = _neighbour_rows(samples, unique).where(F.col("sc").isNotNull() & F.col("nc").isNotNull())
-    nc = F.col("nc")
-    agg = r.groupBy("file_id", "eci", "earfcn", "pci").agg(
-        F.min("starttime").alias("starttime"),
-        F.min("enbid").alias("enbid"),
-        F.count(F.lit(1)).cast("double").alias("nc_rsrp_count"),
-        F.sum(nc).cast("double").alias("nc_rsrp_accumulate"),
-        n(nc < config.WEAK_DBM).cast("double").alias("nc_weakcount_110"),
-        n(nc < config.WEAK_DBM_STRICT).cast("double").alias("nc_weakcount_113"),
-    )
-    return agg.select(
-        "file_id", "starttime", "enbid", "eci",
+def coverage_of(relations: DataFrame) -> DataFrame:
+    """The neighbour coverage among the totals of ``relation_totals``: relations
+    with a row that has both levels."""
+    return relations.where("nc_rsrp_count > 0").select(
+        "file_id", F.col("both_starttime").alias("starttime"), F.col("both_enbid").alias("enbid"), "eci",
         F.col("earfcn").alias("ltencearfcn"),
         F.col("pci").alias("ltencpci"),
         "nc_rsrp_count", "nc_rsrp_accumulate", "nc_weakcount_110", "nc_weakcount_113",
@@ -158,6 +162,17 @@ def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "es
     )
 
 
+def neighbour_counters(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
+    """Per file, cell and neighbour relation: level sums and counts of rows
+    within 3, 6, 10 and 12 dB of the serving level."""
+    return closeness_of(relation_totals(samples, unique, mode))
+
+
+def neighbour_coverage(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
+    """Per file, cell and relation, over rows where both levels are present."""
+    return coverage_of(relation_totals(samples, unique, mode, with_levels=True))
+
+
 def frequency_coverage(samples: DataFrame, unique: bool = False, mode: str = "established") -> DataFrame:
     """Per file, cell and neighbour EARFCN: the best neighbour level of each
     sample on that frequency, counted and summed.

@@ -67,19 +67,24 @@ def stage_samples(parsed: DataFrame, expanded: DataFrame, out: str) -> tuple[Dat
     return spark.read.parquet(_join(out, "samples")), spark.read.parquet(_join(out, "quarantine"))
 
 
-def counter_tables(sample_df: DataFrame, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+def counter_tables(sample_df: DataFrame, out: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """The five per-file counter tables of assembled samples (one row per
     sample key, so no counter deduplicates again).
 
-    Retention (``as_of``) applies to every table but the frequency counters,
-    as it always has.
+    Both neighbour tables come from one aggregate, kept in a stage folder of
+    this run, so the neighbour rows are exploded and shuffled once. Retention
+    (``as_of``) applies to every table but the frequency counters, as it always
+    has.
     """
     kept = samples.retention_filter(sample_df, as_of).drop("dw_end_date") if as_of else sample_df
+    stage = _join(out, "_stages", uuid.uuid4().hex[:12], "relations")
+    counters.relation_totals(kept, unique=True).write.parquet(stage)
+    relations = sample_df.sparkSession.read.parquet(stage)
     return {
         "sccounter": counters.serving_counters(kept, unique=True),
-        "nccounter": counters.neighbour_counters(kept, unique=True),
+        "nccounter": counters.closeness_of(relations),
         "cmpcounter": counters.competitor_counters(kept, unique=True),
-        "nccmpcounter": counters.neighbour_coverage(kept, unique=True),
+        "nccmpcounter": counters.coverage_of(relations),
         "freqcounter": counters.frequency_coverage(sample_df, unique=True),
     }
 
@@ -114,7 +119,7 @@ def archive_to_counters(
     parsed, expanded = stage_documents(archives, out)
     sample_df, _ = stage_samples(parsed, expanded, out)
     written = ["samples", "quarantine"]
-    for name, df in counter_tables(sample_df, as_of).items():
+    for name, df in counter_tables(sample_df, out, as_of).items():
         df.write.mode("overwrite").parquet(_join(out, name))
         written.append(name)
     if csv_folder:

@@ -98,7 +98,7 @@ def _ingest_batch(out: str, watchlist: DataFrame | None):
     def work_on(archives: DataFrame, _: int, name: str, work: str) -> None:
         begun = dt.datetime.now()
         samples, quarantine = flows.stage_samples(*flows.stage_documents(archives, work), work)
-        tables = {**flows.counter_tables(samples), "quarantine": quarantine}
+        tables = {**flows.counter_tables(samples, work), "quarantine": quarantine}
         if watchlist is not None:
             tables["scinfo"] = serving_detail(samples, watchlist)
         runs.write_tables(tables, out, name)
@@ -240,7 +240,9 @@ def _rollup_batch(out: str):
         staged, partials = _join(out, "staged"), _join(out, "file_totals")
         rows = batch.select(*SAMPLE_COLUMNS[:-1], F.struct(F.col("serving.rsrp").alias("rsrp")).alias("serving"))
         rows = rows.withColumn("day", F.to_date("starttime"))
-        rows.write.mode("overwrite").partitionBy("day").parquet(_join(staged, f"batch_id={batch_id}"))
+        mine = _join(staged, f"batch_id={batch_id}")
+        rows.write.mode("overwrite").partitionBy("day").parquet(mine)
+        rows = spark.read.schema(rows.schema).parquet(mine)  # the source is read once
         # The days and files this batch touched: a handful of days, bounded
         # by the time span of one batch.
         days = [r["day"] for r in rows.select("day").distinct().collect()]

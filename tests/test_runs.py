@@ -47,7 +47,7 @@ def test_a_batch_broken_off_between_two_tables_is_counted_once(spark, archives,
     start()
     ingest._ingest_batch(out, watchlist)(archives, 0)  # the same batch again
     ingest._ingest_batch(out, watchlist)(archives, 7)  # the same files in a later one
-    for table, want in flows.counter_tables(samples).items():
+    for table, want in flows.counter_tables(samples, str(tmp_path / "counters")).items():
         assert bag(ingest.read_ingested(spark, out, table).select(*want.columns).collect()) == bag(want.collect()), table
     events = ingest.status_events(spark, out)
     assert events.count() == 2 * archives.count() and events.where("at is null").count() == 0

@@ -153,7 +153,7 @@ def test_incremental_ingest_counts_each_file_once_across_restarts(spark, tmp_pat
     assert bag(got.collect()) == bag(want.collect())
     assert got.count() == 5
     samples = assemble.sample_assemble(archives.bundle_expand(spark.createDataFrame(rows, ingest.ARCHIVE_SCHEMA)))
-    for table, want in flows.counter_tables(samples).items():
+    for table, want in flows.counter_tables(samples, str(tmp_path / "counters")).items():
         assert bag(ingest.read_ingested(spark, out, table).select(*want.columns).collect()) == bag(want.collect()), table
 
 
