@@ -27,6 +27,7 @@ from cellcover.plans import flows
 from cellcover.sinks import files as sinks
 from cellcover.sinks import runs
 from cellcover.sources import mro_xml
+from cellcover.sources.tables import table_path
 
 ARCHIVE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 HOURLY = {"processingTime": "1 hour"}  # Spark starts it on the full hour
@@ -42,10 +43,14 @@ def archive_stream(
 ) -> DataFrame:
     """Stored archive rows (path, modification_time, length, content) as a
     stream over the Parquet files of ``folder`` that match ``glob``."""
-    r = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return sample_stream(spark, folder, ARCHIVE_SCHEMA, glob, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A stored table of a data folder as a stream, be it one file or a folder
+    of files; files that wait together are read together."""
+    # The stream source takes a single file only if a pattern names it.
+    return sample_stream(spark, table_path(folder, f"{{{name}}}"), schema, "*")
 
 
 def landed_file_stream(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
@@ -286,6 +291,9 @@ def start_tumbling_rollup(stream: DataFrame, out: str, trigger: dict | None = No
 
 
 def read_rollup(spark: SparkSession, out: str) -> DataFrame:
+    """The daily totals; none before the first samples have arrived."""
+    if not sinks.exists(spark, _join(out, "daily")):
+        return spark.createDataFrame([], DAY_TOTALS)
     return spark.read.parquet(_join(out, "daily")).select(
         "day", "enbid", "eci", "samples", "sc_count", "weak", "sc_sum"
     )

@@ -198,6 +198,20 @@ def test_tumbling_rollup_equals_batch_across_batches(spark, odd_dir, tmp_path):
     assert_same(ingest.read_rollup(spark, out), odd_dir, ingest.TUMBLING_ROLLUP_SQL)
 
 
+def test_streams_read_tables_of_one_or_many_files(spark, odd_dir, small_dir, tmp_path):
+    read_table(spark, odd_dir, "mr_samples").repartition(3).write.parquet(str(tmp_path / "mr_samples.parquet"))
+    read_table(spark, small_dir, "mr_archives").repartition(3).write.parquet(str(tmp_path / "mr_archives.parquet"))
+    assert_same(jobs.tumbling_rollup(spark, str(tmp_path)), odd_dir, ingest.TUMBLING_ROLLUP_SQL)
+    assert_same(jobs.tumbling_rollup(spark, odd_dir), odd_dir, ingest.TUMBLING_ROLLUP_SQL)
+    ingested = bag(jobs.incremental_ingest(spark, str(tmp_path)).collect())
+    assert ingested and ingested == bag(jobs.incremental_ingest(spark, small_dir).collect())
+
+
+def test_rollup_of_no_samples_is_empty(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "mr_samples").limit(0).write.parquet(str(tmp_path / "mr_samples.parquet"))
+    assert jobs.tumbling_rollup(spark, str(tmp_path)).collect() == []
+
+
 def test_archive_flow_publishes_five_counter_tables(spark, odd_dir, tmp_path):
     out, csv = str(tmp_path / "out"), str(tmp_path / "csv")
     summary = {r.table: r.rows for r in flows.archive_to_counters(
