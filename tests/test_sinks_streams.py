@@ -180,6 +180,16 @@ def test_one_busy_period_compacts_in_several_files(spark, tmp_path):
     assert len(names) > 1  # written by several tasks
 
 
+def test_rows_kept_together_are_counted_without_a_shuffle(spark, odd_dir, tmp_path):
+    samples = read_table(spark, odd_dir, "mr_samples")
+    with sinks.kept_together(samples, "file_id", str(tmp_path / "kept"), 4) as kept:
+        found = counters.serving_counters(kept)
+        assert bag(found.collect()) == bag(counters.serving_counters(samples).collect())
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("kept_together")]
+    assert spark.read.parquet(str(tmp_path / "kept")).count() == samples.count()
+
+
 def test_report_export_writes_three_reports(spark, sf_dir, tmp_path):
     got = jobs.report_export(spark, sf_dir, out=str(tmp_path))
     assert bag(got.collect()) == bag(jobs.cell_kpis(spark, sf_dir).collect())
