@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ from cellcover.llm.staging import read_table, stage
 BREAK = b"\xff"  # a byte that no text has
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 LONGEST = 4
-#: Bits of a table of phrases, and words that a counting pass adds up at once.
-BITS, AT_ONCE = 1 << 24, 1_000_000
+#: Bits of a table of phrases, and words that a counting pass adds up at once,
+#: or up to twice as many.
+BITS, AT_ONCE = 1 << 24, 250_000
 
 
 def numbered_words(documents: DataFrame) -> DataFrame:
@@ -51,13 +52,15 @@ def numbered_words(documents: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = defaultdict(list), 0
-            for lang, text in [*zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True), (None, None)]:
+            slices = (batch.slice(i, 500) for i in range(0, batch.num_rows, 500))
+            rows = (row for part in slices for row in zip(part[0].to_pylist(), part[1].to_pylist(), strict=True))
+            for lang, text in chain(rows, [(None, None)]):
                 if text is not None:
                     held[lang].append(text.encode())
                     size += len(text)
                 if held and (text is None or size > 4_000_000):
-                    rows = list(zip(*(number(*x) for x in held.items()), strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (
+                    blocks = list(zip(*(number(*x) for x in held.items()), strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(blocks, (
                         pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()), strict=True)],
                         ["lang", "vocabulary", "hashes", "times", "words"])
                     held, size = defaultdict(list), 0
@@ -92,16 +95,25 @@ def bit_table(phrases: DataFrame, size: int, first: int = 1) -> np.ndarray:
     return table
 
 
+def parts(words: np.ndarray, length: int, size: int) -> Iterator[np.ndarray]:
+    """The words in parts of about that length, such that each run of `size`
+    words is whole in just one of them."""
+    for i in range(0, len(words), length):
+        yield words[i : i + length + size - 1]
+
+
 def phrase_counts(
     blocks: DataFrame, size: int, least: int, inside: tuple[int, np.ndarray], any_of: list[tuple[int, int, np.ndarray]],
 ) -> DataFrame:
     """w1, w2, ... and a, the number of occurrences, of phrases of `size` words
     with at least `least` of them.
 
+    Words are added up in parts, so memory doesn't follow the size of a block.
+
     Every run of `inside` words in a phrase has to be in that table, and one of
     the runs named by `any_of` (its length, its first word, its table).
     """
-    tables = blocks.sparkSession.sparkContext.broadcast((inside, any_of))
+    tables, at_once = blocks.sparkSession.sparkContext.broadcast((inside, any_of)), AT_ONCE
 
     def add_up(blocks: list[np.ndarray]) -> pa.RecordBatch:
         words = np.concatenate(blocks)
@@ -132,11 +144,12 @@ def phrase_counts(
         for batch in batches:
             for hashes, words in zip(batch["hashes"], batch["words"], strict=True):
                 of_word = np.append(np.uint64(0), np.asarray(hashes.values).view(np.uint64))
-                held += [of_word[np.frombuffer(words.as_buffer(), np.uint32)], np.zeros(1, np.uint64)]
-                total += len(held[-2])
-                if total >= AT_ONCE:
-                    yield add_up(held)
-                    held, total = [], 0
+                for part in parts(np.frombuffer(words.as_buffer(), np.uint32), at_once, size):
+                    held += [of_word[part], np.zeros(1, np.uint64)]
+                    total += len(held[-2])
+                    if total >= at_once:
+                        yield add_up(held)
+                        held, total = [], 0
         if held:
             yield add_up(held)
 

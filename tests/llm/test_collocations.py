@@ -60,5 +60,13 @@ def test_counts_past_64_bits_give_exact_scores(spark):
     assert row[0] == 2000000 * a // parts
 
 
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_words_are_added_up_in_bounded_parts(size):
+    found = [list(x) for x in collocations.parts(list(range(95)), 10, size)]
+    assert max(map(len, found)) == 10 + size - 1
+    runs = [tuple(x[i : i + size]) for x in found for i in range(len(x) - size + 1)]
+    assert sorted(runs) == [tuple(range(i, i + size)) for i in range(95 - size + 1)]
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
