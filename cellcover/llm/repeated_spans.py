@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -126,11 +126,12 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 25) -> DataFram
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     anchor = stage(document_anchors(texts, min_words), "anchors")
     met = anchor.groupBy("anchor").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
-    shared = anchor.join(met.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    found = stage(shared_runs(texts.join(shared, "doc_id"), min_words), "shared-runs")
-    first = found.groupBy("run").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last").drop("_last")
-    copied = found.join(first, "run").where("doc_id > _first").groupBy(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.collect_set("at").alias("_copied"))
+    shared = stage(anchor.join(met.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "shared-anchors")
+    # Runs are many: they are moved once, and only the copied ones are written.
+    first = F.min("doc_id").over(Window.partitionBy("run"))
+    found = shared_runs(texts.join(shared, "doc_id"), min_words).withColumn("_first", first)
+    copied = stage(found.where("doc_id > _first").groupBy(
+        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(F.collect_set("at").alias("_copied")), "copied-runs")
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, copied: pd.Series) -> pd.Series:

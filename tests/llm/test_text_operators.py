@@ -60,6 +60,21 @@ def test_repeated_passages_stay_only_where_they_stand_first(spark):
     assert repeated_spans.remove_repeated_spans(documents.where("false")).count() == 0
 
 
+def test_runs_of_words_are_moved_once(spark, monkeypatch):
+    plans, write = [], repeated_spans.stage
+
+    def stage(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(repeated_spans, "stage", stage)
+    documents = spark.createDataFrame([(1, "a b c d e f"), (2, "x a b c d e f")], "doc_id long, text string")
+    found = repeated_spans.remove_repeated_spans(documents, min_words=5)
+    plans.append(found._jdf.queryExecution().toString())
+    assert sum(plan.count("hashpartitioning(run") for plan in plans) == 1
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "a b c d e f", 2: "x "}
+
+
 def test_passages_inside_sentences_are_cut_to_the_word(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
